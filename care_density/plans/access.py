@@ -14,8 +14,10 @@ from care_density import schemas
 from care_density.functions.cleaning import people_per_doctor
 from care_density.functions.geo import grid_cell
 from care_density.operators.ranking import global_row_number, top_n
-from care_density.plans.loads import clean_census, clean_hospitals, clean_providers
-from care_density.plans.reports import doctors_by_zip, pop_doctor_ratio, taxonomy_count
+from care_density.plans.loads import (PROVIDER_ORDER_SQL, PROVIDER_VALID_SQL, clean_census,
+                                      clean_hospitals, clean_providers)
+from care_density.plans.reports import (REPORTS_SQL_BASE, doctors_by_zip, pop_doctor_ratio,
+                                        taxonomy_count)
 from care_density.sources.deliveries import read_delivery
 from care_density.sources.store import TableStore
 
@@ -351,3 +353,151 @@ def all_taxonomy_count_job(spark, source_dir):
     return all_taxonomy_count(_load(spark, source_dir, "census_file"),
                               _load(spark, source_dir, "provider_file",
                                     carry=schemas.TAXONOMY_COLUMNS[1:]))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_B = REPORTS_SQL_BASE
+_PZ = "businesspracticelocationpostalcode"
+_PROVIDER_ZIP_STATS = f"""pz AS (SELECT {_PZ} AS zipcode, count(*) AS providers,
+                        count(DISTINCT taxonomycode1) AS specialties FROM providers GROUP BY 1)"""
+
+ZIPS_WITHOUT_HOSPITAL_SQL = f"""{_B}, {_PROVIDER_ZIP_STATS}
+SELECT c.zipcode, c.pop, c.meanincome, coalesce(pz.providers, 0) AS providers
+FROM census c LEFT JOIN pz USING (zipcode)
+WHERE c.zipcode NOT IN (SELECT zipcode FROM hospitals WHERE zipcode IS NOT NULL)"""
+
+PROVIDERS_PER_10K_BY_ZIP_SQL = f"""{_B}, {_PROVIDER_ZIP_STATS}
+SELECT c.zipcode, c.pop, coalesce(pz.providers, 0) AS providers,
+       coalesce(pz.providers, 0) * 10000.0 / c.pop AS per_10k
+FROM census c LEFT JOIN pz USING (zipcode) WHERE c.pop > 0"""
+
+TOP_UNDERSERVED_ZIPS_SQL = f"""{_B}
+SELECT CAST(row_number() OVER (ORDER BY ratio DESC, zipcode) AS INTEGER) AS rank,
+       zipcode, pop, numberofdoctors, ratio
+FROM r1 WHERE ratio IS NOT NULL QUALIFY rank <= 100"""
+
+SPECIALTY_RANK_IN_ZIP_SQL = f"""{_B}
+SELECT zipcode, taxonomycode1, count,
+       CAST(dense_rank() OVER (PARTITION BY zipcode ORDER BY count DESC) AS INTEGER) AS rank,
+       CAST(count AS DOUBLE) / CAST(sum(count) OVER (PARTITION BY zipcode) AS DOUBLE) AS share
+FROM r3"""
+
+TOP_SPECIALTIES_OVERALL_SQL = f"""{_B}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, taxonomycode1) AS INTEGER) AS rank,
+       taxonomycode1, count(*) AS providers
+FROM providers GROUP BY taxonomycode1 QUALIFY rank <= 20"""
+
+SPECIALTY_COUNT_BY_STATE_SQL = f"""{_B}
+SELECT businesspracticelocationstate AS state, taxonomycode1, count(*) AS providers
+FROM providers GROUP BY ALL"""
+
+DOCTORS_BY_STATE_COUNTY_SQL = f"""{_B}
+SELECT CASE grouping(state, countyname) WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END
+         AS level, state, countyname, count(*) AS hospitals,
+       CAST(sum(numberofdoctors) AS BIGINT) AS numberofdoctors
+FROM hospitals GROUP BY ROLLUP (state, countyname)"""
+
+INCOME_BAND_ACCESS_SQL = f"""{_B},
+ranked AS (SELECT *, row_number() OVER (ORDER BY meanincome, zipcode) AS i, count(*) OVER () AS total
+           FROM census WHERE meanincome IS NOT NULL)
+SELECT CAST((10 * i + total - 1) // total AS INTEGER) AS decile, count(*) AS zips,
+       min(meanincome) AS min_income, max(meanincome) AS max_income,
+       CAST(sum(pop) AS BIGINT) AS pop, CAST(coalesce(sum(z.d), 0) AS BIGINT) AS doctors,
+       CAST(sum(pop) AS DOUBLE) / NULLIF(CAST(coalesce(sum(z.d), 0) AS DOUBLE), 0) AS ratio
+FROM ranked LEFT JOIN zip_counts z USING (zipcode) GROUP BY 1"""
+
+POP_DOCTOR_RATIO_BY_ZIP3_SQL = f"""{_B},
+p3 AS (SELECT substr(zipcode, 1, 3) AS zip3, CAST(sum(pop) AS BIGINT) AS pop FROM census GROUP BY 1),
+h3 AS (SELECT substr(zipcode, 1, 3) AS zip3, CAST(sum(numberofdoctors) AS BIGINT) AS numberofdoctors
+       FROM hospitals WHERE zipcode IS NOT NULL GROUP BY 1)
+SELECT zip3, pop, numberofdoctors,
+       CAST(pop AS DOUBLE) / NULLIF(CAST(numberofdoctors AS DOUBLE), 0) AS ratio
+FROM p3 JOIN h3 USING (zip3)"""
+
+HOSPITAL_DENSITY_GRID_SQL = f"""{_B}
+SELECT CAST(floor(x) AS INTEGER) AS cell_x, CAST(floor(y) AS INTEGER) AS cell_y,
+       count(*) AS hospitals, CAST(sum(numberofdoctors) AS BIGINT) AS numberofdoctors
+FROM hospitals WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2"""
+
+CREDENTIAL_MIX_BY_ZIP_SQL = f"""{_B}
+SELECT {_PZ} AS zipcode, credential, count(*) AS providers FROM providers GROUP BY ALL"""
+
+AFFILIATED_PROVIDERS_PER_HOSPITAL_SQL = f"""{_B},
+links AS (SELECT DISTINCT npi, ccn FROM (
+  SELECT npi, unnest([hospitalaffiliationccn1, hospitalaffiliationccn2, hospitalaffiliationccn3,
+                      hospitalaffiliationccn4, hospitalaffiliationccn5]) AS ccn
+  FROM provider_file WHERE npi IS NOT NULL AND npi <> '') WHERE ccn IS NOT NULL),
+a AS (SELECT ccn AS providernumber, count(*) AS n FROM links GROUP BY 1)
+SELECT h.providernumber, h.hospitalname, h.numberofdoctors, coalesce(a.n, 0) AS affiliated,
+       CAST(h.numberofdoctors - coalesce(a.n, 0) AS BIGINT) AS gap
+FROM hospitals h LEFT JOIN a USING (providernumber)"""
+
+SPECIALTY_COVERAGE_BY_ZIP_SQL = f"""{_B}, {_PROVIDER_ZIP_STATS}
+SELECT c.zipcode, c.pop, coalesce(pz.providers, 0) AS providers,
+       coalesce(pz.specialties, 0) AS specialties
+FROM census c LEFT JOIN pz USING (zipcode)"""
+
+SPECIALTY_DESERTS_SQL = f"""{_B},
+top10 AS (SELECT taxonomycode1 FROM providers GROUP BY 1 ORDER BY count(*) DESC, taxonomycode1
+          LIMIT 10)
+SELECT c.zipcode, t.taxonomycode1, c.pop FROM census c, top10 t
+WHERE c.pop > 0 AND NOT EXISTS (SELECT 1 FROM providers p WHERE p.{_PZ} = c.zipcode
+                                AND p.taxonomycode1 = t.taxonomycode1)"""
+
+ZIP_ACCESS_PROFILE_SQL = f"""{_B}, {_PROVIDER_ZIP_STATS}
+SELECT c.zipcode, c.pop, c.meanincome, coalesce(z.n, 0) AS hospitals,
+       CAST(coalesce(z.d, 0) AS BIGINT) AS doctors, r1.ratio,
+       coalesce(pz.providers, 0) AS providers, coalesce(pz.specialties, 0) AS specialties
+FROM census c LEFT JOIN zip_counts z USING (zipcode) LEFT JOIN r1 USING (zipcode)
+LEFT JOIN pz USING (zipcode)"""
+
+POPULATION_WITHOUT_HOSPITAL_SHARE_SQL = f"""{_B},
+flagged AS (SELECT c.pop, c.zipcode IN (SELECT zipcode FROM zip_counts) AS served FROM census c)
+SELECT count(*) AS zips, CAST(coalesce(sum(pop), 0) AS BIGINT) AS pop,
+       count(*) FILTER (WHERE NOT served) AS zips_without,
+       CAST(coalesce(sum(pop) FILTER (WHERE NOT served), 0) AS BIGINT) AS pop_without,
+       CAST(coalesce(sum(pop) FILTER (WHERE NOT served), 0) AS DOUBLE)
+         / NULLIF(CAST(coalesce(sum(pop), 0) AS DOUBLE), 0) AS share
+FROM flagged"""
+
+
+def _kept_with(extra: list[str]) -> str:
+    """Loaded providers carrying ``extra`` raw columns of the kept row."""
+    cols = ", ".join(extra)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in extra)
+    return f"""
+kept_narrow AS (
+  SELECT NULLIF(npi, '') AS npi, NULLIF(credential, '') AS credential,
+         NULLIF(businesspracticelocationline1, '') AS businesspracticelocationline1,
+         NULLIF(businesspracticelocationline2, '') AS businesspracticelocationline2,
+         NULLIF(businesspracticelocationcity, '') AS businesspracticelocationcity,
+         NULLIF(businesspracticelocationstate, '') AS businesspracticelocationstate,
+         substr(NULLIF({_PZ}, ''), 1, 5) AS {_PZ},
+         NULLIF(businesspracticelocationtelephonenumber, '')
+             AS businesspracticelocationtelephonenumber,
+         NULLIF(taxonomycode1, '') AS taxonomycode1, {cols}
+  FROM provider_file),
+kept AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY npi ORDER BY {PROVIDER_ORDER_SQL}, {order}) AS rn
+  FROM kept_narrow WHERE {PROVIDER_VALID_SQL}) WHERE rn = 1)"""
+
+
+ALL_TAXONOMY_COUNT_SQL = f"""{_B}, {_kept_with(schemas.TAXONOMY_COLUMNS[1:])},
+codes AS (SELECT DISTINCT npi, {_PZ} AS zipcode, code FROM (
+  SELECT npi, {_PZ}, unnest([taxonomycode1, NULLIF(taxonomycode2, ''), NULLIF(taxonomycode3, ''),
+                             NULLIF(taxonomycode4, ''), NULLIF(taxonomycode5, ''),
+                             NULLIF(taxonomycode6, ''), NULLIF(taxonomycode7, '')]) AS code
+  FROM kept) WHERE code IS NOT NULL)
+SELECT zipcode, code AS taxonomy, count(*) AS providers FROM codes
+WHERE zipcode IN (SELECT zipcode FROM census) GROUP BY ALL"""
+
+PROVIDER_PRACTICE_GRID_SQL = f"""{_B},
+{_kept_with(["businesspracticelocationx", "businesspracticelocationy"])},
+xy AS (SELECT trim(businesspracticelocationx) AS tx, trim(businesspracticelocationy) AS ty FROM kept),
+num AS (SELECT TRY_CAST(tx AS DOUBLE) AS x, TRY_CAST(ty AS DOUBLE) AS y FROM xy
+        WHERE regexp_full_match(tx, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+          AND regexp_full_match(ty, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+SELECT CAST(floor(x) AS INTEGER) AS cell_x, CAST(floor(y) AS INTEGER) AS cell_y,
+       count(*) AS providers
+FROM num WHERE isfinite(x) AND isfinite(y) GROUP BY 1, 2"""

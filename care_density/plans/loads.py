@@ -186,22 +186,27 @@ def quarantine_hospitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # other reference queries build on.
 
 _WS = r"[\x09-\x0D ]"
-CENSUS_SQL_CTE = """
-census AS (
+
+
+def census_sql_cte(name: str = "census", source: str = "census_file") -> str:
+    return f"""
+{name} AS (
   SELECT zipcode, meanincome, pop FROM (
     SELECT *, row_number() OVER (PARTITION BY zipcode
       ORDER BY meanincome DESC NULLS LAST, pop DESC NULLS LAST) AS rn
-    FROM census_file WHERE zipcode IS NOT NULL AND zipcode <> '') WHERE rn = 1)"""
+    FROM {source} WHERE zipcode IS NOT NULL AND zipcode <> '') WHERE rn = 1)"""
 
-HOSPITALS_SQL_CTE = rf"""
-hospitals_parsed AS (
+
+def hospitals_sql_cte(name: str = "hospitals", source: str = "hospital_file") -> str:
+    return rf"""
+{name}_parsed AS (
   SELECT providernumber, hospitalname, address, city, state, zipcode, countyname, x, y,
          phonenumber,
          CASE WHEN regexp_full_match(numberofdoctors, '{_WS}*[+-]?[0-9]+{_WS}*')
               THEN TRY_CAST(ltrim(regexp_replace(numberofdoctors, '{_WS}', '', 'g'), '+') AS HUGEINT)
          END AS nd
-  FROM hospital_file),
-hospitals AS (
+  FROM {source}),
+{name} AS (
   SELECT providernumber, hospitalname, address, city, state, zipcode, countyname, x, y,
          phonenumber, CAST(nd AS INTEGER) AS numberofdoctors FROM (
     SELECT *, row_number() OVER (PARTITION BY providernumber ORDER BY
@@ -209,12 +214,30 @@ hospitals AS (
         state DESC NULLS LAST, zipcode DESC NULLS LAST, countyname DESC NULLS LAST,
         x DESC NULLS LAST, y DESC NULLS LAST, phonenumber DESC NULLS LAST,
         nd DESC NULLS LAST) AS rn
-    FROM hospitals_parsed
+    FROM {name}_parsed
     WHERE providernumber IS NOT NULL AND providernumber <> ''
       AND nd BETWEEN -2147483648 AND 2147483647) WHERE rn = 1)"""
 
-PROVIDERS_SQL_CTE = """
-providers_narrow AS (
+
+PROVIDER_VALID_SQL = """npi IS NOT NULL AND credential IS NOT NULL
+      AND businesspracticelocationline1 IS NOT NULL AND businesspracticelocationcity IS NOT NULL
+      AND businesspracticelocationstate IS NOT NULL
+      AND businesspracticelocationpostalcode IS NOT NULL
+      AND businesspracticelocationtelephonenumber IS NOT NULL AND taxonomycode1 IS NOT NULL
+      AND regexp_matches(taxonomycode1, '^[A-Za-z]')
+      AND regexp_matches(businesspracticelocationpostalcode, '^[0-9]')"""
+
+PROVIDER_ORDER_SQL = """credential DESC NULLS LAST, businesspracticelocationline1 DESC NULLS LAST,
+        businesspracticelocationline2 DESC NULLS LAST, businesspracticelocationcity DESC NULLS LAST,
+        businesspracticelocationstate DESC NULLS LAST,
+        businesspracticelocationpostalcode DESC NULLS LAST,
+        businesspracticelocationtelephonenumber DESC NULLS LAST,
+        taxonomycode1 DESC NULLS LAST"""
+
+
+def providers_sql_cte(name: str = "providers", source: str = "provider_file") -> str:
+    return f"""
+{name}_narrow AS (
   SELECT NULLIF(npi, '') AS npi, NULLIF(credential, '') AS credential,
          NULLIF(businesspracticelocationline1, '') AS businesspracticelocationline1,
          NULLIF(businesspracticelocationline2, '') AS businesspracticelocationline2,
@@ -225,24 +248,16 @@ providers_narrow AS (
          NULLIF(businesspracticelocationtelephonenumber, '')
              AS businesspracticelocationtelephonenumber,
          NULLIF(taxonomycode1, '') AS taxonomycode1
-  FROM provider_file),
-providers AS (
+  FROM {source}),
+{name} AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY npi ORDER BY
-        credential DESC NULLS LAST, businesspracticelocationline1 DESC NULLS LAST,
-        businesspracticelocationline2 DESC NULLS LAST, businesspracticelocationcity DESC NULLS LAST,
-        businesspracticelocationstate DESC NULLS LAST,
-        businesspracticelocationpostalcode DESC NULLS LAST,
-        businesspracticelocationtelephonenumber DESC NULLS LAST,
-        taxonomycode1 DESC NULLS LAST) AS rn
-    FROM providers_narrow
-    WHERE npi IS NOT NULL AND credential IS NOT NULL
-      AND businesspracticelocationline1 IS NOT NULL AND businesspracticelocationcity IS NOT NULL
-      AND businesspracticelocationstate IS NOT NULL
-      AND businesspracticelocationpostalcode IS NOT NULL
-      AND businesspracticelocationtelephonenumber IS NOT NULL AND taxonomycode1 IS NOT NULL
-      AND regexp_matches(taxonomycode1, '^[A-Za-z]')
-      AND regexp_matches(businesspracticelocationpostalcode, '^[0-9]')) WHERE rn = 1)"""
+    SELECT *, row_number() OVER (PARTITION BY npi ORDER BY {PROVIDER_ORDER_SQL}) AS rn
+    FROM {name}_narrow WHERE {PROVIDER_VALID_SQL}) WHERE rn = 1)"""
+
+
+CENSUS_SQL_CTE = census_sql_cte()
+HOSPITALS_SQL_CTE = hospitals_sql_cte()
+PROVIDERS_SQL_CTE = providers_sql_cte()
 
 LOADED_CENSUS_SQL = f"WITH {CENSUS_SQL_CTE} SELECT * FROM census"
 LOADED_HOSPITALS_SQL = f"WITH {HOSPITALS_SQL_CTE} SELECT * FROM hospitals"
@@ -260,13 +275,31 @@ SELECT 'hospital_file', (SELECT count(*) FROM hospital_file),
        (SELECT count(*) FROM hospitals)
 UNION ALL
 SELECT 'provider_file', (SELECT count(*) FROM provider_file),
-       (SELECT count(*) FROM providers_narrow
-        WHERE npi IS NOT NULL AND credential IS NOT NULL
-          AND businesspracticelocationline1 IS NOT NULL AND businesspracticelocationcity IS NOT NULL
-          AND businesspracticelocationstate IS NOT NULL
-          AND businesspracticelocationpostalcode IS NOT NULL
-          AND businesspracticelocationtelephonenumber IS NOT NULL AND taxonomycode1 IS NOT NULL
-          AND regexp_matches(taxonomycode1, '^[A-Za-z]')
-          AND regexp_matches(businesspracticelocationpostalcode, '^[0-9]')),
+       (SELECT count(*) FROM providers_narrow WHERE {PROVIDER_VALID_SQL}),
        (SELECT count(*) FROM providers)
 """
+
+QUARANTINE_PROVIDERS_SQL = f"""WITH {PROVIDERS_SQL_CTE}
+SELECT *, CASE
+    WHEN npi IS NULL OR credential IS NULL OR businesspracticelocationline1 IS NULL
+      OR businesspracticelocationcity IS NULL OR businesspracticelocationstate IS NULL
+      OR businesspracticelocationpostalcode IS NULL
+      OR businesspracticelocationtelephonenumber IS NULL OR taxonomycode1 IS NULL
+      THEN 'missing_field'
+    WHEN NOT regexp_matches(taxonomycode1, '^[A-Za-z]') THEN 'specialty_not_letter'
+    WHEN NOT regexp_matches(businesspracticelocationpostalcode, '^[0-9]') THEN 'postal_not_digit'
+  END AS reason
+FROM providers_narrow WHERE NOT ({PROVIDER_VALID_SQL})
+"""
+
+QUARANTINE_HOSPITALS_SQL = rf"""
+SELECT *, CASE
+    WHEN providernumber IS NULL OR providernumber = '' THEN 'no_key'
+    WHEN numberofdoctors IS NULL OR numberofdoctors = '' THEN 'no_doctor_count'
+    ELSE 'bad_doctor_count' END AS reason
+FROM hospital_file
+WHERE providernumber IS NULL OR providernumber = ''
+   OR NOT coalesce(regexp_full_match(numberofdoctors, '{_WS}*[+-]?[0-9]+{_WS}*')
+                   AND TRY_CAST(ltrim(regexp_replace(numberofdoctors, '{_WS}', '', 'g'), '+') AS HUGEINT)
+                       BETWEEN -2147483648 AND 2147483647, false)
+"""

@@ -14,6 +14,7 @@ from care_density import schemas
 from care_density.operators.components import connected_components
 from care_density.operators.keyed import keep_greatest
 from care_density.operators.nearest import nearest_neighbour
+from care_density.plans.reports import REPORTS_SQL_BASE
 from care_density.plans.loads import (clean_census, clean_hospitals, clean_providers,
                                       narrow_providers, providers_valid, quarantine_providers)
 from care_density.sources.deliveries import read_delivery
@@ -61,7 +62,7 @@ def postal_code_form(c) -> F.Column:
             .when(c.rlike("^[0-9]{9}$"), "nine_digit")
             .when(c.rlike("^[0-9]{5}-[0-9]{4}$"), "hyphen_plus4")
             .when(c.rlike("^[0-9]{1,4}$"), "short_digits")
-            .when(c.rlike(r"^\s"), "leading_space")
+            .when(c.rlike(r"^[\x09-\x0D\x20]"), "leading_space")
             .otherwise("other"))
 
 
@@ -250,3 +251,101 @@ def nearest_hospital_distance_job(spark, source_dir):
 def impute_missing_doctor_counts_job(spark, source_dir):
     return impute_missing_doctor_counts(_raw(spark, source_dir, "hospital_file"),
                                         _raw(spark, source_dir, "provider_file"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_B = REPORTS_SQL_BASE
+_PZ = "businesspracticelocationpostalcode"
+_WS_SQL = r"[\x09-\x0D ]"
+
+
+def _duplicates_sql(table: str, key: str, compared: str, name: str) -> str:
+    return f"""
+dup AS (SELECT {key}, count(*) AS rows FROM {table} WHERE {key} IS NOT NULL
+        GROUP BY 1 HAVING count(*) >= 2),
+dist AS (SELECT {key}, count(*) AS {name} FROM (SELECT DISTINCT {compared} FROM {table})
+         WHERE {key} IS NOT NULL GROUP BY 1)"""
+
+
+DUPLICATE_HOSPITAL_NUMBERS_SQL = f"""{_B}, {_duplicates_sql("hospital_file", "providernumber", "*", "distinct_rows")}
+SELECT providernumber, rows, distinct_rows, h.numberofdoctors AS kept_numberofdoctors
+FROM dup JOIN dist USING (providernumber) LEFT JOIN hospitals h USING (providernumber)"""
+
+DUPLICATE_NPIS_SQL = f"""WITH {_duplicates_sql("provider_file", "npi", "*", "distinct_rows")}
+SELECT npi, rows, distinct_rows FROM dup JOIN dist USING (npi)"""
+
+DUPLICATE_CENSUS_ZIPS_SQL = f"""{_B}, {_duplicates_sql("census_file", "zipcode", "zipcode, meanincome, pop", "distinct_values")}
+SELECT zipcode, rows, distinct_values, c.meanincome AS kept_meanincome, c.pop AS kept_pop
+FROM dup JOIN dist USING (zipcode) LEFT JOIN census c USING (zipcode)"""
+
+POSTAL_CODE_FORMS_SQL = rf"""
+SELECT CASE
+    WHEN {_PZ} IS NULL OR {_PZ} = '' THEN 'missing'
+    WHEN regexp_full_match({_PZ}, '[0-9]{{5}}') THEN 'five_digit'
+    WHEN regexp_full_match({_PZ}, '[0-9]{{9}}') THEN 'nine_digit'
+    WHEN regexp_full_match({_PZ}, '[0-9]{{5}}-[0-9]{{4}}') THEN 'hyphen_plus4'
+    WHEN regexp_full_match({_PZ}, '[0-9]{{1,4}}') THEN 'short_digits'
+    WHEN regexp_matches({_PZ}, '^{_WS_SQL}') THEN 'leading_space'
+    ELSE 'other' END AS form, count(*) AS rows
+FROM provider_file GROUP BY 1"""
+
+TAXONOMY_SPELLING_VARIANTS_SQL = r"""
+WITH s AS (
+  SELECT lower(regexp_replace(taxonomycode1, '^[ \t]+|[ \t]+$', '', 'g')) AS normalized,
+         taxonomycode1 AS spelling, count(*) AS providers
+  FROM provider_file WHERE taxonomycode1 IS NOT NULL GROUP BY ALL)
+SELECT * FROM s WHERE normalized IN (SELECT normalized FROM s GROUP BY 1 HAVING count(*) >= 2)"""
+
+NAMESAKE_HOSPITALS_SQL = f"""{_B}
+SELECT hospitalname, count(*) AS hospitals, count(DISTINCT zipcode) AS zipcodes,
+       CAST(sum(numberofdoctors) AS BIGINT) AS numberofdoctors
+FROM hospitals WHERE hospitalname IS NOT NULL GROUP BY 1 HAVING count(DISTINCT zipcode) >= 2"""
+
+HOSPITALS_OUTSIDE_CENSUS_SQL = f"""{_B}
+SELECT providernumber, hospitalname, zipcode, numberofdoctors FROM hospitals h
+WHERE NOT EXISTS (SELECT 1 FROM census c WHERE c.zipcode = h.zipcode)"""
+
+PROVIDERS_OUTSIDE_CENSUS_SQL = f"""{_B}
+SELECT {_PZ} AS zipcode, count(*) AS providers FROM providers p
+WHERE NOT EXISTS (SELECT 1 FROM census c WHERE c.zipcode = p.{_PZ}) GROUP BY 1"""
+
+PROVIDER_REJECTS_BY_RULE_SQL = f"""{_B},
+q AS (SELECT CASE
+    WHEN npi IS NULL OR credential IS NULL OR businesspracticelocationline1 IS NULL
+      OR businesspracticelocationcity IS NULL OR businesspracticelocationstate IS NULL
+      OR {_PZ} IS NULL OR businesspracticelocationtelephonenumber IS NULL OR taxonomycode1 IS NULL
+      THEN 'missing_field'
+    WHEN NOT regexp_matches(taxonomycode1, '^[A-Za-z]') THEN 'specialty_not_letter'
+    WHEN NOT regexp_matches({_PZ}, '^[0-9]') THEN 'postal_not_digit' END AS reason
+  FROM providers_narrow),
+d AS (SELECT (SELECT count(*) FROM q WHERE reason IS NULL) - (SELECT count(*) FROM providers) AS n)
+SELECT reason, count(*) AS rows FROM q WHERE reason IS NOT NULL GROUP BY 1
+UNION ALL SELECT 'duplicate_npi', n FROM d WHERE n > 0"""
+
+HOSPITAL_RECORD_CLUSTERS_SQL = f"""{_B},
+links AS (
+  SELECT a.providernumber AS a, b.providernumber AS b FROM hospitals a JOIN hospitals b
+    ON a.providernumber <> b.providernumber AND (
+       (a.phonenumber IS NOT NULL AND a.phonenumber <> '' AND a.phonenumber = b.phonenumber)
+    OR (a.hospitalname = b.hospitalname AND a.zipcode = b.zipcode))),
+reach AS (SELECT providernumber AS node, providernumber AS other FROM hospitals),
+label AS (
+  WITH RECURSIVE r(node, other) AS (
+    SELECT node, other FROM reach
+    UNION SELECT r.node, l.b FROM r JOIN links l ON l.a = r.other)
+  SELECT node, min(other) AS cluster_id FROM r GROUP BY node)
+SELECT node AS providernumber, cluster_id,
+       count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM label"""
+
+NEAREST_HOSPITAL_DISTANCE_SQL = f"""{_B},
+p AS (SELECT providernumber, CAST(x AS DOUBLE) AS lon, CAST(y AS DOUBLE) AS lat FROM hospitals
+      WHERE x IS NOT NULL AND y IS NOT NULL),
+d AS (SELECT a.providernumber, b.providernumber AS other,
+        2 * 6371.0 * asin(sqrt(least(1.0,
+          pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+          + cos(radians(a.lat)) * cos(radians(b.lat))
+            * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) AS dist
+      FROM p a JOIN p b ON a.providernumber <> b.providernumber)
+SELECT providernumber, other AS nearest_providernumber, dist AS distance_km FROM d
+QUALIFY row_number() OVER (PARTITION BY providernumber ORDER BY dist, other) = 1"""

@@ -176,43 +176,47 @@ def doctors_by_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 _BASE = f"WITH {CENSUS_SQL_CTE}, {HOSPITALS_SQL_CTE}, {PROVIDERS_SQL_CTE}"
 
-POP_DOCTOR_RATIO_SQL = f"""{_BASE}
-SELECT c.zipcode, c.pop, c.meanincome, CAST(h.d AS INTEGER) AS numberofdoctors,
-       CAST(CAST(c.pop AS DOUBLE) / NULLIF(CAST(h.d AS DOUBLE), 0) AS FLOAT) AS ratio
-FROM census c JOIN (SELECT zipcode, sum(numberofdoctors) AS d FROM hospitals
-                    WHERE zipcode IS NOT NULL GROUP BY zipcode) h USING (zipcode)
-"""
-
-POP_DOCTOR_RATIO_HOSPITAL_SQL = f"""{_BASE},
-counts AS (SELECT zipcode, count(*) AS n FROM hospitals WHERE zipcode IS NOT NULL GROUP BY zipcode)
-SELECT h.zipcode, h.providernumber, CAST(k.n AS INTEGER) AS numberofhospitals, h.hospitalname,
-       CAST(h.x AS VARCHAR) AS x, CAST(h.y AS VARCHAR) AS y, h.numberofdoctors, c.pop,
-       c.meanincome,
-       CAST(CAST(c.pop AS DOUBLE) / NULLIF(CAST(k.n AS DOUBLE) * h.numberofdoctors, 0) AS FLOAT)
-           AS ratio
-FROM hospitals h JOIN counts k USING (zipcode) JOIN census c USING (zipcode)
-"""
 
-TAXONOMY_COUNT_SQL = f"""{_BASE}
-SELECT c.zipcode, p.taxonomycode1, c.pop, c.meanincome, CAST(count(*) AS INTEGER) AS count
-FROM census c JOIN providers p ON p.businesspracticelocationpostalcode = c.zipcode
-GROUP BY c.zipcode, c.pop, c.meanincome, p.taxonomycode1
-"""
-
-TAXONOMY_COUNT_HOSPITAL_SQL = f"""{_BASE},
-counts AS (SELECT zipcode, count(*) AS n FROM hospitals WHERE zipcode IS NOT NULL GROUP BY zipcode),
-pairs AS (
+def report_sql_ctes(census: str = "census", hospitals: str = "hospitals",
+                    providers: str = "providers", prefix: str = "") -> str:
+    """CTEs r1..r4 (the four reports) over the named loaded relations."""
+    return f"""
+{prefix}zip_counts AS (SELECT zipcode, count(*) AS n, sum(numberofdoctors) AS d FROM {hospitals}
+               WHERE zipcode IS NOT NULL GROUP BY zipcode),
+{prefix}r1 AS (
+  SELECT c.zipcode, c.pop, c.meanincome, CAST(h.d AS INTEGER) AS numberofdoctors,
+         CAST(CAST(c.pop AS DOUBLE) / NULLIF(CAST(h.d AS DOUBLE), 0) AS FLOAT) AS ratio
+  FROM {census} c JOIN {prefix}zip_counts h USING (zipcode)),
+{prefix}r2 AS (
+  SELECT h.zipcode, h.providernumber, CAST(k.n AS INTEGER) AS numberofhospitals, h.hospitalname,
+         CAST(h.x AS VARCHAR) AS x, CAST(h.y AS VARCHAR) AS y, h.numberofdoctors, c.pop,
+         c.meanincome,
+         CAST(CAST(c.pop AS DOUBLE) / NULLIF(CAST(k.n AS DOUBLE) * h.numberofdoctors, 0) AS FLOAT)
+             AS ratio
+  FROM {hospitals} h JOIN {prefix}zip_counts k USING (zipcode) JOIN {census} c USING (zipcode)),
+{prefix}r3 AS (
+  SELECT c.zipcode, p.taxonomycode1, c.pop, c.meanincome, CAST(count(*) AS INTEGER) AS count
+  FROM {census} c JOIN {providers} p ON p.businesspracticelocationpostalcode = c.zipcode
+  GROUP BY c.zipcode, c.pop, c.meanincome, p.taxonomycode1),
+{prefix}pairs AS (
   SELECT c.zipcode, c.pop, c.meanincome, h.providernumber, h.hospitalname, h.x, h.y,
          p.taxonomycode1
-  FROM census c JOIN hospitals h USING (zipcode)
-  JOIN providers p ON p.businesspracticelocationpostalcode = c.zipcode)
-SELECT a.zipcode, a.taxonomycode1, a.providernumber, a.pop, a.meanincome, a.hospitalname,
-       CAST(a.x AS VARCHAR) AS x, CAST(a.y AS VARCHAR) AS y, CAST(a.cnt AS INTEGER) AS count,
-       CAST(k.n AS INTEGER) AS numberofhospitals
-FROM (SELECT zipcode, pop, meanincome, providernumber, hospitalname, x, y, taxonomycode1,
-             count(*) AS cnt FROM pairs
-      GROUP BY ALL) a JOIN counts k USING (zipcode)
-"""
+  FROM {census} c JOIN {hospitals} h USING (zipcode)
+  JOIN {providers} p ON p.businesspracticelocationpostalcode = c.zipcode),
+{prefix}r4 AS (
+  SELECT a.zipcode, a.taxonomycode1, a.providernumber, a.pop, a.meanincome, a.hospitalname,
+         CAST(a.x AS VARCHAR) AS x, CAST(a.y AS VARCHAR) AS y, CAST(a.cnt AS INTEGER) AS count,
+         CAST(k.n AS INTEGER) AS numberofhospitals
+  FROM (SELECT zipcode, pop, meanincome, providernumber, hospitalname, x, y, taxonomycode1,
+               count(*) AS cnt FROM {prefix}pairs GROUP BY ALL) a
+  JOIN {prefix}zip_counts k USING (zipcode))"""
+
+
+REPORTS_SQL_BASE = f"{_BASE}, {report_sql_ctes()}"
+POP_DOCTOR_RATIO_SQL = f"{REPORTS_SQL_BASE} SELECT * FROM r1"
+POP_DOCTOR_RATIO_HOSPITAL_SQL = f"{REPORTS_SQL_BASE} SELECT * FROM r2"
+TAXONOMY_COUNT_SQL = f"{REPORTS_SQL_BASE} SELECT * FROM r3"
+TAXONOMY_COUNT_HOSPITAL_SQL = f"{REPORTS_SQL_BASE} SELECT * FROM r4"
 
 HOSPITAL_NUMBEROFDOCTORS_SQL = f"""{_BASE}
 SELECT hospitalname, CAST(sum(numberofdoctors) AS INTEGER) AS numberofdoctors

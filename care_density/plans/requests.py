@@ -22,7 +22,8 @@ from care_density.functions.requests import SPECIALTY_ROUTES, ZIP_ROUTES, percen
 from care_density.operators.lookups import bulk_lookup
 from care_density.operators.ranking import top_n
 from care_density.plans.loads import clean_census, clean_hospitals, clean_providers
-from care_density.plans.reports import (pop_doctor_ratio, pop_doctor_ratio_hospital,
+from care_density.plans.reports import (REPORTS_SQL_BASE, pop_doctor_ratio,
+                                        pop_doctor_ratio_hospital,
                                         provider_zip, taxonomy_count, taxonomy_count_hospital)
 from care_density.sources.deliveries import read_delivery
 
@@ -209,3 +210,69 @@ def approx_top_requested_specialties(requests: DataFrame, support: float = 0.01)
 
 def approx_top_requested_specialties_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_top_requested_specialties(_requests(spark, source_dir))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+REQUESTS_SQL_CTE = """
+req AS (SELECT DISTINCT ON (request_id) * FROM lookup_requests),
+req_split AS (
+  SELECT request_id, requested_at, logged_at,
+         CASE WHEN regexp_matches(path, '^/(1a|1b|2a|2b)&') THEN substr(path, 2, 2) END AS route,
+         substr(path, 5) AS rest
+  FROM req),
+parsed AS (
+  SELECT request_id, requested_at, logged_at, route,
+         CASE WHEN route IN ('1a', '1b') THEN rest
+              WHEN route IN ('2a', '2b') AND strpos(rest, '&') > 0
+                THEN substr(rest, 1, strpos(rest, '&') - 1) END AS zipcode,
+         CASE WHEN route IN ('2a', '2b') AND strpos(rest, '&') > 0
+                THEN substr(rest, strpos(rest, '&') + 1) END AS specialty
+  FROM req_split)"""
+
+_RQ = f"{REPORTS_SQL_BASE}, {REQUESTS_SQL_CTE}"
+_POSTAL_SQL = "businesspracticelocationpostalcode"
+
+PARSE_LOOKUP_REQUESTS_SQL = f"""WITH {REQUESTS_SQL_CTE}
+SELECT request_id, requested_at, logged_at, route, zipcode, specialty FROM parsed"""
+
+LOOKUP_ZIP_RATIO_SQL = f"""{_RQ}
+SELECT zipcode, pop, numberofdoctors, ratio FROM r1
+WHERE zipcode IN (SELECT zipcode FROM parsed WHERE route = '1a' AND zipcode IS NOT NULL)"""
+
+LOOKUP_HOSPITAL_RATIOS_SQL = f"""{_RQ}
+SELECT zipcode, x, y, hospitalname, providernumber, pop, numberofdoctors, numberofhospitals, ratio
+FROM r2 WHERE zipcode IN (SELECT zipcode FROM parsed WHERE route = '1b' AND zipcode IS NOT NULL)"""
+
+LOOKUP_SPECIALTY_COUNT_SQL = f"""{_RQ}
+SELECT zipcode, taxonomycode1, count FROM r3
+WHERE EXISTS (SELECT 1 FROM parsed q WHERE q.route = '2a' AND q.zipcode = r3.zipcode
+              AND q.specialty = r3.taxonomycode1)"""
+
+LOOKUP_SPECIALTY_HOSPITALS_SQL = f"""{_RQ}
+SELECT zipcode, taxonomycode1, x, y, hospitalname, count FROM r4
+WHERE EXISTS (SELECT 1 FROM parsed q WHERE q.route = '2b' AND q.zipcode = r4.zipcode
+              AND q.specialty = r4.taxonomycode1)"""
+
+LOOKUP_PROVIDERS_BY_ZIP_SQL = f"""{_RQ}
+SELECT * FROM providers WHERE {_POSTAL_SQL} IN
+  (SELECT zipcode FROM parsed WHERE route IS NOT NULL AND zipcode IS NOT NULL)"""
+
+LOOKUP_MISS_RATE_SQL = f"""{_RQ},
+answered AS (
+  SELECT route, CASE route
+    WHEN '1a' THEN EXISTS (SELECT 1 FROM r1 WHERE r1.zipcode = q.zipcode)
+    WHEN '1b' THEN EXISTS (SELECT 1 FROM r2 WHERE r2.zipcode = q.zipcode)
+    WHEN '2a' THEN EXISTS (SELECT 1 FROM r3 WHERE r3.zipcode = q.zipcode
+                           AND r3.taxonomycode1 = q.specialty)
+    ELSE EXISTS (SELECT 1 FROM r4 WHERE r4.zipcode = q.zipcode AND r4.taxonomycode1 = q.specialty)
+  END AS hit
+  FROM parsed q WHERE route IS NOT NULL)
+SELECT route, count(*) AS requests, count(*) FILTER (WHERE NOT hit) AS misses,
+       CAST(count(*) FILTER (WHERE NOT hit) AS DOUBLE) / count(*) AS miss_share
+FROM answered GROUP BY route"""
+
+HOT_LOOKUP_ZIPS_SQL = f"""WITH {REQUESTS_SQL_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, zipcode) AS INTEGER) AS rank, zipcode,
+       count(*) AS requests
+FROM parsed WHERE zipcode IS NOT NULL GROUP BY zipcode QUALIFY rank <= 20"""

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from care_density import schemas
 from care_density.operators.keyed import upsert
-from care_density.plans.loads import clean_census, clean_hospitals, clean_providers
-from care_density.plans.reports import pop_doctor_ratio, publish_report, taxonomy_count
+from care_density.plans.loads import (census_sql_cte, clean_census, clean_hospitals,
+                                      clean_providers, hospitals_sql_cte, providers_sql_cte)
+from care_density.plans.reports import (pop_doctor_ratio, publish_report, report_sql_ctes,
+                                        taxonomy_count)
 from care_density.sources.deliveries import read_delivery
 from care_density.sources.sinks import export_folder, export_json, read_json_export
 from care_density.sources.store import TableStore
@@ -145,3 +147,61 @@ def report_changes_after_update_job(spark: SparkSession, source_dir: str) -> Dat
     after = taxonomy_count(upsert(census, census_batch, ["zipcode"]),
                            upsert(providers, provider_batch, ["npi"]))
     return report_changes(before, after)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_UPDATE_BASE = "WITH " + ", ".join([
+    census_sql_cte(), census_sql_cte("census_batch", "census_update"),
+    hospitals_sql_cte(), hospitals_sql_cte("hospitals_batch", "hospital_update"),
+    providers_sql_cte(), providers_sql_cte("providers_batch", "provider_update"),
+    """census_after AS (SELECT * FROM census_batch UNION ALL
+      SELECT * FROM census WHERE zipcode NOT IN (SELECT zipcode FROM census_batch))""",
+    """hospitals_after AS (SELECT * FROM hospitals_batch UNION ALL
+      SELECT * FROM hospitals WHERE providernumber NOT IN (SELECT providernumber FROM hospitals_batch))""",
+    """providers_after AS (SELECT * FROM providers_batch UNION ALL
+      SELECT * FROM providers WHERE npi NOT IN (SELECT npi FROM providers_batch))""",
+    report_sql_ctes(),
+    report_sql_ctes("census_after", "hospitals_after", "providers_after", prefix="after_"),
+])
+
+UPSERT_CENSUS_SQL = f"{_UPDATE_BASE} SELECT * FROM census_after"
+UPSERT_HOSPITALS_SQL = f"{_UPDATE_BASE} SELECT * FROM hospitals_after"
+UPSERT_PROVIDERS_SQL = f"{_UPDATE_BASE} SELECT * FROM providers_after"
+POP_DOCTOR_RATIO_AFTER_UPDATE_SQL = f"{_UPDATE_BASE} SELECT * FROM after_r1"
+EXPORT_POP_DOCTOR_RATIO_JSON_SQL = f"""{_UPDATE_BASE}
+SELECT zipcode AS ZipCode, pop AS Pop, meanincome AS MeanIncome,
+       numberofdoctors AS NumberOfDoctors, ratio AS Ratio FROM r1"""
+
+_P = "businesspracticelocation"
+PROVIDER_CHANGES_SQL = f"""{_UPDATE_BASE}
+SELECT o.npi, o.{_P}postalcode AS old_zipcode, n.{_P}postalcode AS new_zipcode,
+       o.taxonomycode1 AS old_taxonomycode1, n.taxonomycode1 AS new_taxonomycode1,
+       o.{_P}postalcode IS DISTINCT FROM n.{_P}postalcode AS moved,
+       o.taxonomycode1 IS DISTINCT FROM n.taxonomycode1 AS respecialized
+FROM providers o JOIN providers_batch n USING (npi)
+WHERE o.credential IS DISTINCT FROM n.credential
+   OR o.{_P}line1 IS DISTINCT FROM n.{_P}line1 OR o.{_P}line2 IS DISTINCT FROM n.{_P}line2
+   OR o.{_P}city IS DISTINCT FROM n.{_P}city OR o.{_P}state IS DISTINCT FROM n.{_P}state
+   OR o.{_P}postalcode IS DISTINCT FROM n.{_P}postalcode
+   OR o.{_P}telephonenumber IS DISTINCT FROM n.{_P}telephonenumber
+   OR o.taxonomycode1 IS DISTINCT FROM n.taxonomycode1"""
+
+PROVIDER_MOVES_BY_ZIP_SQL = f"""{_UPDATE_BASE},
+b AS (SELECT {_P}postalcode AS zipcode, count(*) AS before FROM providers GROUP BY 1),
+a AS (SELECT {_P}postalcode AS zipcode, count(*) AS after FROM providers_after GROUP BY 1)
+SELECT coalesce(b.zipcode, a.zipcode) AS zipcode, coalesce(before, 0) AS before,
+       coalesce(after, 0) AS after, coalesce(after, 0) - coalesce(before, 0) AS delta
+FROM b FULL OUTER JOIN a ON a.zipcode = b.zipcode"""
+
+REPORT_CHANGES_AFTER_UPDATE_SQL = f"""{_UPDATE_BASE},
+after_r3b AS (SELECT * FROM after_r3)
+SELECT coalesce(o.zipcode, n.zipcode) AS zipcode,
+       coalesce(o.taxonomycode1, n.taxonomycode1) AS taxonomycode1,
+       o.pop AS old_pop, n.pop AS new_pop, o.meanincome AS old_meanincome,
+       n.meanincome AS new_meanincome, o.count AS old_count, n.count AS new_count
+FROM r3 o FULL OUTER JOIN after_r3b n
+  ON o.zipcode = n.zipcode AND o.taxonomycode1 = n.taxonomycode1
+WHERE o.zipcode IS NULL OR n.zipcode IS NULL
+   OR o.pop IS DISTINCT FROM n.pop OR o.meanincome IS DISTINCT FROM n.meanincome
+   OR o.count IS DISTINCT FROM n.count"""

@@ -151,7 +151,7 @@ def report_changes_after_update_job(spark: SparkSession, source_dir: str) -> Dat
 
 # ------------------------------------------------- reference SQL (DuckDB)
 
-_UPDATE_BASE = "WITH " + ", ".join([
+UPDATE_SQL_BASE = "WITH " + ", ".join([
     census_sql_cte(), census_sql_cte("census_batch", "census_update"),
     hospitals_sql_cte(), hospitals_sql_cte("hospitals_batch", "hospital_update"),
     providers_sql_cte(), providers_sql_cte("providers_batch", "provider_update"),
@@ -165,16 +165,16 @@ _UPDATE_BASE = "WITH " + ", ".join([
     report_sql_ctes("census_after", "hospitals_after", "providers_after", prefix="after_"),
 ])
 
-UPSERT_CENSUS_SQL = f"{_UPDATE_BASE} SELECT * FROM census_after"
-UPSERT_HOSPITALS_SQL = f"{_UPDATE_BASE} SELECT * FROM hospitals_after"
-UPSERT_PROVIDERS_SQL = f"{_UPDATE_BASE} SELECT * FROM providers_after"
-POP_DOCTOR_RATIO_AFTER_UPDATE_SQL = f"{_UPDATE_BASE} SELECT * FROM after_r1"
-EXPORT_POP_DOCTOR_RATIO_JSON_SQL = f"""{_UPDATE_BASE}
+UPSERT_CENSUS_SQL = f"{UPDATE_SQL_BASE} SELECT * FROM census_after"
+UPSERT_HOSPITALS_SQL = f"{UPDATE_SQL_BASE} SELECT * FROM hospitals_after"
+UPSERT_PROVIDERS_SQL = f"{UPDATE_SQL_BASE} SELECT * FROM providers_after"
+POP_DOCTOR_RATIO_AFTER_UPDATE_SQL = f"{UPDATE_SQL_BASE} SELECT * FROM after_r1"
+EXPORT_POP_DOCTOR_RATIO_JSON_SQL = f"""{UPDATE_SQL_BASE}
 SELECT zipcode AS ZipCode, pop AS Pop, meanincome AS MeanIncome,
        numberofdoctors AS NumberOfDoctors, ratio AS Ratio FROM r1"""
 
 _P = "businesspracticelocation"
-PROVIDER_CHANGES_SQL = f"""{_UPDATE_BASE}
+PROVIDER_CHANGES_SQL = f"""{UPDATE_SQL_BASE}
 SELECT o.npi, o.{_P}postalcode AS old_zipcode, n.{_P}postalcode AS new_zipcode,
        o.taxonomycode1 AS old_taxonomycode1, n.taxonomycode1 AS new_taxonomycode1,
        o.{_P}postalcode IS DISTINCT FROM n.{_P}postalcode AS moved,
@@ -187,14 +187,14 @@ WHERE o.credential IS DISTINCT FROM n.credential
    OR o.{_P}telephonenumber IS DISTINCT FROM n.{_P}telephonenumber
    OR o.taxonomycode1 IS DISTINCT FROM n.taxonomycode1"""
 
-PROVIDER_MOVES_BY_ZIP_SQL = f"""{_UPDATE_BASE},
+PROVIDER_MOVES_BY_ZIP_SQL = f"""{UPDATE_SQL_BASE},
 b AS (SELECT {_P}postalcode AS zipcode, count(*) AS before FROM providers GROUP BY 1),
 a AS (SELECT {_P}postalcode AS zipcode, count(*) AS after FROM providers_after GROUP BY 1)
 SELECT coalesce(b.zipcode, a.zipcode) AS zipcode, coalesce(before, 0) AS before,
        coalesce(after, 0) AS after, coalesce(after, 0) - coalesce(before, 0) AS delta
 FROM b FULL OUTER JOIN a ON a.zipcode = b.zipcode"""
 
-REPORT_CHANGES_AFTER_UPDATE_SQL = f"""{_UPDATE_BASE},
+REPORT_CHANGES_AFTER_UPDATE_SQL = f"""{UPDATE_SQL_BASE},
 after_r3b AS (SELECT * FROM after_r3)
 SELECT coalesce(o.zipcode, n.zipcode) AS zipcode,
        coalesce(o.taxonomycode1, n.taxonomycode1) AS taxonomycode1,

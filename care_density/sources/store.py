@@ -22,6 +22,7 @@ from care_density.session import work_root
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
+    T.StructField("tag", T.LongType(), True),
 ])
 
 
@@ -41,13 +42,22 @@ class TableStore:
                 return None
             raise
 
-    def current(self, name: str) -> tuple[int, str] | None:
-        """(version, folder) of the newest committed version, or None."""
+    def _newest(self, name: str):
         log = self._log(name)
         if log is None:
             return None
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return (row[0]["version"], row[0]["path"]) if row else None
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def current(self, name: str) -> tuple[int, str] | None:
+        """(version, folder) of the newest committed version, or None."""
+        row = self._newest(name)
+        return (row["version"], row["path"]) if row else None
+
+    def current_tag(self, name: str) -> int | None:
+        """The tag written with the newest version (a streaming batch id)."""
+        row = self._newest(name)
+        return row["tag"] if row else None
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -58,18 +68,21 @@ class TableStore:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
         return self.spark.read.parquet(cur[1])
 
-    def write(self, df: DataFrame, name: str, sort_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, name: str, sort_by: list[str] | None = None,
+              tag: int | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and make it current.
 
         ``sort_by`` clusters rows by those columns inside each file, so a
-        Parquet reader skips row groups for key lookups.
+        Parquet reader skips row groups for key lookups.  ``tag`` is stored
+        with the version; streaming jobs record their batch id there so a
+        batch replayed after a failure is recognised.
         """
         cur = self.current(name)
         version = (cur[0] + 1) if cur else 1
         path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(version, path)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version, path, tag)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self._log_path(name))
         return path
 

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from care_density.functions.requests import SPECIALTY_ROUTES, ZIP_ROUTES, percent_decode, target_fields
+from care_density.functions.requests import (SPECIALTY_ROUTES, ZIP_ROUTES, percent_decode,
+                                             target_fields)
 from care_density.operators.lookups import bulk_lookup
 from care_density.operators.ranking import top_n
 from care_density.plans.loads import clean_census, clean_hospitals, clean_providers
@@ -29,9 +30,13 @@ from care_density.sources.deliveries import read_delivery
 
 
 def parse_lookup_requests(raw: DataFrame) -> DataFrame:
-    """One row per request_id with route, zipcode and specialty as the server reads them."""
+    """One row per request_id with route, zipcode and specialty as the server reads them.
+
+    Log rows that share a request_id are exact copies, so ``distinct`` over
+    the whole row removes them; grouping on keys alone runs as a hash
+    aggregation, combined map-side."""
     route, zipcode, specialty = target_fields(F.col("path"))
-    return (raw.dropDuplicates(["request_id"])
+    return (raw.select("request_id", "requested_at", "logged_at", "path").distinct()
             .select("request_id", "requested_at", "logged_at", route.alias("route"),
                     zipcode.alias("zipcode"), specialty.alias("specialty")))
 
@@ -77,6 +82,20 @@ def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_lookup_requests(read_delivery(spark, source_dir, "lookup_requests"))
 
 
+def request_keys(raw: DataFrame) -> DataFrame:
+    """(route, zipcode, specialty) of every raw log row, repeats included.
+
+    A repeated log row cannot change a set of keys, so key lookups skip the
+    de-duplication by request_id (a shuffle of the whole log) and only
+    de-duplicate the keys themselves."""
+    route, zipcode, specialty = target_fields(F.col("path"))
+    return raw.select(route.alias("route"), zipcode.alias("zipcode"), specialty.alias("specialty"))
+
+
+def _raw_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return request_keys(read_delivery(spark, source_dir, "lookup_requests").select("path"))
+
+
 def _keys(requests: DataFrame, route: str, cols: dict[str, str]) -> DataFrame:
     return requests.where(F.col("route") == route).select(
         *[F.col(src).alias(dst) for src, dst in cols.items()])
@@ -91,13 +110,13 @@ def parse_lookup_requests_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def lookup_zip_ratio_job(spark: SparkSession, source_dir: str) -> DataFrame:
     rep = Reports(spark, source_dir)
-    keys = _keys(_requests(spark, source_dir), "1a", {"zipcode": "zipcode"})
+    keys = _keys(_raw_keys(spark, source_dir), "1a", {"zipcode": "zipcode"})
     return bulk_lookup(rep.r1, keys, ["zipcode"]).select("zipcode", "pop", "numberofdoctors", "ratio")
 
 
 def lookup_hospital_ratios_job(spark: SparkSession, source_dir: str) -> DataFrame:
     rep = Reports(spark, source_dir)
-    keys = _keys(_requests(spark, source_dir), "1b", {"zipcode": "zipcode"})
+    keys = _keys(_raw_keys(spark, source_dir), "1b", {"zipcode": "zipcode"})
     return bulk_lookup(rep.r2, keys, ["zipcode"]).select(
         "zipcode", "x", "y", "hospitalname", "providernumber", "pop", "numberofdoctors",
         "numberofhospitals", "ratio")
@@ -105,7 +124,7 @@ def lookup_hospital_ratios_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def lookup_specialty_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
     rep = Reports(spark, source_dir)
-    keys = _keys(_requests(spark, source_dir), "2a",
+    keys = _keys(_raw_keys(spark, source_dir), "2a",
                  {"zipcode": "zipcode", "specialty": "taxonomycode1"})
     return bulk_lookup(rep.r3, keys, ["zipcode", "taxonomycode1"]).select(
         "zipcode", "taxonomycode1", "count")
@@ -113,7 +132,7 @@ def lookup_specialty_count_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def lookup_specialty_hospitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     rep = Reports(spark, source_dir)
-    keys = _keys(_requests(spark, source_dir), "2b",
+    keys = _keys(_raw_keys(spark, source_dir), "2b",
                  {"zipcode": "zipcode", "specialty": "taxonomycode1"})
     return bulk_lookup(rep.r4, keys, ["zipcode", "taxonomycode1"]).select(
         "zipcode", "taxonomycode1", "x", "y", "hospitalname", "count")
@@ -121,7 +140,7 @@ def lookup_specialty_hospitals_job(spark: SparkSession, source_dir: str) -> Data
 
 def lookup_providers_by_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     providers = clean_providers(read_delivery(spark, source_dir, "provider_file"))
-    keys = _requests(spark, source_dir).where(F.col("route").isNotNull()).select("zipcode")
+    keys = _raw_keys(spark, source_dir).where(F.col("route").isNotNull()).select("zipcode")
     found = bulk_lookup(provider_zip(providers), keys, ["zipcode"])
     return found.withColumnRenamed("zipcode", "businesspracticelocationpostalcode").select(
         *providers.columns)

@@ -22,6 +22,7 @@ from care_density.functions.requests import target_fields
 from care_density.plans.reports import REPORTS_SQL_BASE
 from care_density.plans.requests import REQUESTS_SQL_CTE, specialty_key
 from care_density.sources.deliveries import LOOKUP_REQUESTS
+from care_density.session import work_root
 from care_density.sources.store import TableStore
 
 DEDUP_WINDOW = "1 hour"
@@ -46,9 +47,16 @@ def answer_requests(spark: SparkSession, landing_dir: str, answer_index: DataFra
     per key that finds rows.  Results go to a Parquet file sink, which with
     its checkpoint commits each batch exactly once.  Returns the answers
     written so far."""
+    keys = ["route", "zipcode", "spec_key"]
+    # The reports are static: compute the index once into the shared folder
+    # instead of re-deriving the four reports in every micro-batch.  Spark
+    # broadcasts it when it is under the broadcast threshold and otherwise
+    # shuffles it with each batch.
+    work_root(spark)
+    index = answer_index.checkpoint()
     requests = request_stream(spark, landing_dir).where(F.col("route").isNotNull())
     keyed = requests.withColumn("spec_key", specialty_key(F.col("route"), F.col("specialty")))
-    answered = (keyed.join(answer_index, ["route", "zipcode", "spec_key"], "left")
+    answered = (keyed.join(index, keys, "left")
                 .select("request_id", "route", "zipcode", "specialty",
                         F.coalesce("rows_found", F.lit(0)).cast("bigint").alias("rows_found")))
     query = (answered.writeStream.format("parquet").outputMode("append")

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from care_density import schemas
@@ -22,6 +24,7 @@ from care_density.sources.deliveries import read_delivery
 from care_density.sources.store import TableStore
 
 POSTAL = schemas.POSTAL
+log = logging.getLogger(__name__)
 
 # ------------------------------------------------------------------ census
 
@@ -92,6 +95,13 @@ def providers_valid(narrow: DataFrame) -> Column:
             & starts_with_ascii_digit(narrow[POSTAL]))
 
 
+def reduce_providers(narrow: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Valid narrowed providers, one row per npi."""
+    valid = narrow.where(providers_valid(narrow))
+    order = [c for c in schemas.PROVIDER_COLUMNS if c != "npi"] + list(carry or [])
+    return keep_greatest(valid, ["npi"], order)
+
+
 def clean_providers(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Valid providers, one row per npi.
 
@@ -99,10 +109,7 @@ def clean_providers(raw: DataFrame, carry: list[str] | None = None) -> DataFrame
     along; they only break ties between rows equal on the nine columns, so the
     nine columns are exactly those of the plain load.
     """
-    narrow = narrow_providers(raw, carry)
-    valid = narrow.where(providers_valid(narrow))
-    order = [c for c in schemas.PROVIDER_COLUMNS if c != "npi"] + list(carry or [])
-    return keep_greatest(valid, ["npi"], order)
+    return reduce_providers(narrow_providers(raw, carry), carry)
 
 
 # --------------------------------------------------------------- audits
@@ -144,22 +151,47 @@ def load_row_counts(census_raw: DataFrame, hospital_raw: DataFrame,
 # ------------------------------------------------------------------ jobs
 
 
+def load_with_audit(spark: SparkSession, raw: DataFrame, valid: Column, source: str,
+                    clean, table: str, key: list[str]) -> DataFrame:
+    """Clean ``raw``, store it as ``table``, and record the load's counts.
+
+    Rows read and rows passing the filters are observed while the table is
+    written (``DataFrame.observe``), so counting costs no second scan.  The
+    counts, with the rows stored, go to ``<table>_load_audit`` beside the
+    table and to the log."""
+    counts = Observation(f"{table}_load")
+    observed = raw.observe(counts, F.count(F.lit(1)).alias("rows_read"),
+                           F.count_if(valid).alias("rows_valid"))
+    store = TableStore(spark)
+    stored = store.replace(clean(observed), table, sort_by=key)
+    seen = counts.get
+    audit = (stored.agg(F.count(F.lit(1)).alias("rows_stored"))
+             .select(F.lit(source).alias("source"), F.lit(seen["rows_read"]).alias("rows_read"),
+                     F.lit(seen["rows_valid"]).alias("rows_valid"), "rows_stored"))
+    store.write(audit, f"{table}_load_audit")
+    log.info("%s: %s rows read, %s valid", source, seen["rows_read"], seen["rows_valid"])
+    return stored
+
+
 def load_census_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load census_file into the stored census table and return it."""
-    clean = clean_census(read_delivery(spark, source_dir, "census_file"))
-    return TableStore(spark).replace(clean, "census", sort_by=["zipcode"])
+    raw = read_delivery(spark, source_dir, "census_file")
+    return load_with_audit(spark, raw, census_valid(raw), "census_file", clean_census,
+                           "census", ["zipcode"])
 
 
 def load_hospitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load hospital_file into the stored hospital table and return it."""
-    clean = clean_hospitals(read_delivery(spark, source_dir, "hospital_file"))
-    return TableStore(spark).replace(clean, "hospitals", sort_by=["providernumber"])
+    raw = read_delivery(spark, source_dir, "hospital_file")
+    return load_with_audit(spark, raw, hospitals_valid(raw), "hospital_file", clean_hospitals,
+                           "hospitals", ["providernumber"])
 
 
 def load_providers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load provider_file into the stored provider table and return it."""
-    clean = clean_providers(read_delivery(spark, source_dir, "provider_file"))
-    return TableStore(spark).replace(clean, "providers", sort_by=["npi"])
+    narrow = narrow_providers(read_delivery(spark, source_dir, "provider_file"))
+    return load_with_audit(spark, narrow, providers_valid(narrow), "provider_file",
+                           reduce_providers, "providers", ["npi"])
 
 
 def load_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,52 +1,49 @@
 """Versioned Parquet tables in the shared working folder.
 
-A table ``name`` is a series of version folders under ``root/tables/name``.
-A write goes to a fresh folder; only after Spark has committed it is the
-version appended to the table's commit log (``_log``, small JSON files also
-written by Spark).  Readers open the newest logged version, so a failed write
-leaves the previous version current and a reader never sees half a table.
-This is how stored tables are replaced without losing the old one, and it
-works on any file system Spark writes to.
+A table ``name`` is a series of version folders under ``root/name``.  A
+write goes to a fresh folder; only after Spark has committed it is the
+version appended to the store's commit log (``root/_log``, small JSON files
+also written by Spark).  Readers open the newest logged version of a table,
+so a failed write leaves the previous version current and a reader never
+sees half a table.  This is how stored tables are replaced without losing
+the old one, and it works on any file system Spark writes to.  One job
+writes a given table at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from care_density.session import work_root
 
 _LOG_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("tag", T.LongType(), True),
 ])
 
+_STARTED: set[str] = set()
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{work_root(spark)}/tables").rstrip("/")
-
-    def _log_path(self, name: str) -> str:
-        return f"{self.root}/{name}/_log"
-
-    def _log(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(name))
-        except Exception as err:  # no log yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def _newest(self, name: str):
-        log = self._log(name)
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+        self.log_path = f"{self.root}/_log"
+        if self.log_path not in _STARTED:
+            # An empty append creates the log folder (or leaves it as it is).
+            spark.createDataFrame([], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+            _STARTED.add(self.log_path)
+
+    def _newest(self, name: str) -> Row | None:
+        rows = (self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+                .where(F.col("name") == name)
+                .orderBy(F.col("version").desc()).limit(1).collect())
         return rows[0] if rows else None
 
     def current(self, name: str) -> tuple[int, str] | None:
@@ -60,7 +57,7 @@ class TableStore:
         return row["tag"] if row else None
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return self._newest(name) is not None
 
     def read(self, name: str) -> DataFrame:
         cur = self.current(name)
@@ -82,8 +79,8 @@ class TableStore:
         path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(version, path, tag)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._log_path(name))
+        entry = self.spark.createDataFrame([(name, version, path, tag)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self.log_path)
         return path
 
     def replace(self, df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:

@@ -3,14 +3,14 @@
 Points become unit vectors; the straight-line (chord) distance between unit
 vectors grows with the great-circle distance, so both have the same nearest
 point.  Space is cut into cubes of side ``s``.  A point's candidates are the
-points in its own and the 26 surrounding cubes; any point outside that block
-differs by more than ``s`` on some axis, so when the best candidate lies
-within ``s`` it is the true nearest, ties included.  Points not settled are
-retried with cubes three times larger, until a cube spans the whole sphere.
-Each round is one equi-join on the cube key.
-
-Points sharing one coordinate are settled first by aggregation (distance 0,
-the least other id), so a crowd at one spot never meets itself in a join.
+targets in its own and the 26 surrounding cubes; any target outside that
+block differs by more than ``s`` on some axis, so when the best candidate
+lies within ``s`` it is the true nearest, ties included.  Points not settled
+are retried with cubes three times larger, until a cube spans the whole
+sphere.  Each round is one equi-join on the cube key.
+
+Work is done per distinct coordinate: many points at one spot search once,
+and targets at one spot are represented by their least id (the tie winner).
 """
 
 from __future__ import annotations
@@ -24,62 +24,56 @@ from care_density.functions.geo import haversine_km, unit_vector
 from care_density.session import work_root
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
+_AXES = ("ux", "uy", "uz")
 
 
-def _cells(df: DataFrame, side: float) -> DataFrame:
-    return df.select("*", *[F.floor(F.col(a) / side).alias(f"c{a}") for a in ("ux", "uy", "uz")])
+def _with_unit(df: DataFrame) -> DataFrame:
+    ux, uy, uz = unit_vector(F.col("lon"), F.col("lat"))
+    return df.withColumn("ux", ux).withColumn("uy", uy).withColumn("uz", uz)
 
 
-def nearest_neighbour(points: DataFrame, first_side: float = 0.0016) -> DataFrame:
-    """(id, nearest_id, distance_km) for points (id, lon, lat) in degrees.
+def _cells(df: DataFrame, side: float, prefix: str = "") -> DataFrame:
+    return df.select("*", *[F.floor(F.col(f"{prefix}{a}") / side).alias(f"c{a}") for a in _AXES])
+
+
+def _first_side(targets: DataFrame) -> float:
+    """A starting cube side giving about one target per cell: the square root
+    of the targets' extent (the two widest axes of their bounding box) per
+    target.  One small aggregate."""
+    row = targets.agg(F.count(F.lit(1)).alias("n"),
+                      *[(F.max(f"t{a}") - F.min(f"t{a}")).alias(a) for a in _AXES]).first()
+    if not row["n"]:
+        return 2.0
+    widths = sorted((row[a] or 0.0 for a in _AXES), reverse=True)
+    area = max(widths[0] * widths[1], 1e-12)
+    return min(2.0, max(1e-4, (area / row["n"]) ** 0.5))
 
-    Ties in distance go to the least id.  A point gets a row when at least
-    one other point exists.  ``first_side`` is the first cube side in
-    Earth radii (0.0016 is about 10 km)."""
-    work_root(points.sparkSession)
-    ux, uy, uz = unit_vector(F.col("lon"), F.col("lat"))
-    spots = (points.groupBy("lon", "lat")
-             .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-             .withColumn("ux", ux).withColumn("uy", uy).withColumn("uz", uz)
-             .checkpoint())
-
-    # Shared spots: the least id's nearest is the second least, others' the least.
-    shared = spots.where(F.col("n") >= 2)
-    second = (points.join(shared.select("lon", "lat", "first_id"), ["lon", "lat"])
-              .where(F.col("id") != F.col("first_id"))
-              .groupBy("lon", "lat").agg(F.min("id").alias("second_id")))
-    at_shared = (points.join(shared.select("lon", "lat", "first_id"), ["lon", "lat"])
-                 .join(second, ["lon", "lat"])
-                 .select("id", F.when(F.col("id") == F.col("first_id"), F.col("second_id"))
-                         .otherwise(F.col("first_id")).alias("nearest_id"),
-                         F.lit(0.0).alias("distance_km")))
 
-    # Lone spots search the other spots (each represented by its least id).
-    targets = spots.select(F.col("lon").alias("tlon"), F.col("lat").alias("tlat"),
-                           F.col("first_id").alias("tid"), F.col("ux").alias("tx"),
-                           F.col("uy").alias("ty"), F.col("uz").alias("tz"))
-    pending = spots.where(F.col("n") == 1).select("lon", "lat", "ux", "uy", "uz")
+def _search(spots: DataFrame, targets: DataFrame, first_side: float | None,
+            skip_same_spot: bool) -> DataFrame:
+    """(lon, lat, nearest_id, distance_km) for every spot (lon, lat, ux, uy, uz)
+    that has a target; targets are (tlon, tlat, tid, tux, tuy, tuz).
+
+    Each target is copied into the 27 cells around its own, so the query
+    side joins on its own cell without being multiplied; the copied target
+    side is the one Spark broadcasts when it is small."""
     found = []
-    side = first_side
+    pending = spots
+    side = first_side if first_side is not None else _first_side(targets)
     while True:
         whole = side >= 2.0
-        q = _cells(pending, side)
-        t = (_cells(targets.withColumnRenamed("tx", "ux").withColumnRenamed("ty", "uy")
-                    .withColumnRenamed("tz", "uz"), side)
-             .withColumnRenamed("ux", "tx").withColumnRenamed("uy", "ty").withColumnRenamed("uz", "tz"))
-        around = q.select("*", F.explode(F.array(*[F.array(*[F.lit(v) for v in o])
-                                                    for o in _OFFSETS])).alias("_o"))
-        around = around.select("lon", "lat", "ux", "uy", "uz",
-                               *[(F.col(f"c{a}") + F.col("_o")[i]).alias(f"c{a}")
-                                 for i, a in enumerate(("ux", "uy", "uz"))])
-        pairs = (around.join(t, ["cux", "cuy", "cuz"])
-                 .where((F.col("lon") != F.col("tlon")) | (F.col("lat") != F.col("tlat"))))
+        near = _cells(targets, side, prefix="t").select(
+            "*", F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])).alias("_o"))
+        near = near.select("tlon", "tlat", "tid", *[f"t{a}" for a in _AXES],
+                           *[(F.col(f"c{a}") + F.col("_o")[i]).alias(f"c{a}")
+                             for i, a in enumerate(_AXES)])
+        pairs = _cells(pending, side).join(near, [f"c{a}" for a in _AXES])
+        if skip_same_spot:
+            pairs = pairs.where((F.col("lon") != F.col("tlon")) | (F.col("lat") != F.col("tlat")))
         dist = haversine_km(F.col("lon"), F.col("lat"), F.col("tlon"), F.col("tlat"))
-        chord = F.sqrt(F.pow(F.col("ux") - F.col("tx"), 2) + F.pow(F.col("uy") - F.col("ty"), 2)
-                       + F.pow(F.col("uz") - F.col("tz"), 2))
-        best = (pairs.groupBy("lon", "lat")
-                .agg(F.min(F.struct(dist.alias("d"), F.col("tid").alias("tid"),
-                                    chord.alias("c"))).alias("_b")))
+        chord = F.sqrt(sum(F.pow(F.col(a) - F.col(f"t{a}"), 2) for a in _AXES))
+        best = pairs.groupBy("lon", "lat").agg(
+            F.min(F.struct(dist.alias("d"), F.col("tid").alias("tid"), chord.alias("c"))).alias("_b"))
         settled = best.where(F.lit(whole) | (F.col("_b.c") <= F.lit(side))).checkpoint()
         found.append(settled.select("lon", "lat", F.col("_b.tid").alias("nearest_id"),
                                     F.col("_b.d").alias("distance_km")))
@@ -88,10 +82,60 @@ def nearest_neighbour(points: DataFrame, first_side: float = 0.0016) -> DataFram
         pending = pending.join(settled.select("lon", "lat"), ["lon", "lat"], "left_anti").checkpoint()
         if pending.limit(1).count() == 0:
             break
-        side *= 3.0
-    lone = found[0]
+        side = min(2.0, side * 3.0)
+    out = found[0]
     for f in found[1:]:
-        lone = lone.unionByName(f)
-    at_lone = (points.join(spots.where(F.col("n") == 1).select("lon", "lat"), ["lon", "lat"])
-               .join(lone, ["lon", "lat"]).select("id", "nearest_id", "distance_km"))
+        out = out.unionByName(f)
+    return out
+
+
+def _target_spots(targets: DataFrame) -> DataFrame:
+    spots = (targets.groupBy("lon", "lat")
+             .agg(F.min("id").alias("tid"), F.count(F.lit(1)).alias("n")))
+    return _with_unit(spots)
+
+
+def _as_targets(spots: DataFrame) -> DataFrame:
+    return spots.select(F.col("lon").alias("tlon"), F.col("lat").alias("tlat"), "tid",
+                        *[F.col(a).alias(f"t{a}") for a in _AXES])
+
+
+def nearest_neighbour(points: DataFrame, first_side: float | None = None) -> DataFrame:
+    """(id, nearest_id, distance_km) for points (id, lon, lat) in degrees,
+    the nearest being another point of the same set.
+
+    Ties in distance go to the least id.  A point gets a row when at least
+    one other point exists.  ``first_side`` is the first cube side in
+    Earth radii (0.0016 is about 10 km); by default it is chosen from the
+    points' spread.  Points sharing a coordinate are
+    settled by aggregation (distance 0, the least other id), so a crowd at
+    one spot never meets itself in a join."""
+    work_root(points.sparkSession)
+    spots = _target_spots(points).checkpoint()
+
+    shared = spots.where(F.col("n") >= 2).select("lon", "lat", F.col("tid").alias("first_id"))
+    second = (points.join(shared, ["lon", "lat"]).where(F.col("id") != F.col("first_id"))
+              .groupBy("lon", "lat").agg(F.min("id").alias("second_id")))
+    at_shared = (points.join(shared, ["lon", "lat"]).join(second, ["lon", "lat"])
+                 .select("id", F.when(F.col("id") == F.col("first_id"), F.col("second_id"))
+                         .otherwise(F.col("first_id")).alias("nearest_id"),
+                         F.lit(0.0).alias("distance_km")))
+
+    lone = spots.where(F.col("n") == 1).select("lon", "lat", *_AXES)
+    found = _search(lone, _as_targets(spots), first_side, skip_same_spot=True)
+    at_lone = points.join(found, ["lon", "lat"]).select("id", "nearest_id", "distance_km")
     return at_shared.unionByName(at_lone)
+
+
+def nearest_target(queries: DataFrame, targets: DataFrame,
+                   first_side: float | None = None) -> DataFrame:
+    """Each query row (any columns with lon, lat) with ``nearest_id`` and
+    ``distance_km``: the nearest target point (id, lon, lat), ties to the
+    least target id.  Each distinct query coordinate is searched once;
+    queries are never paired with each other, and with no target there is
+    no row."""
+    work_root(queries.sparkSession)
+    spots = _with_unit(queries.select("lon", "lat").distinct()).checkpoint()
+    target_spots = _as_targets(_target_spots(targets)).checkpoint()
+    found = _search(spots, target_spots, first_side, skip_same_spot=False)
+    return queries.join(found, ["lon", "lat"])

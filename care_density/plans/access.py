@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from care_density import schemas
 from care_density.functions.cleaning import people_per_doctor
 from care_density.functions.geo import grid_cell
+from care_density.operators.nearest import nearest_target
 from care_density.operators.ranking import global_row_number, top_n
 from care_density.plans.loads import (PROVIDER_ORDER_SQL, PROVIDER_VALID_SQL, clean_census,
                                       clean_hospitals, clean_providers)
@@ -166,15 +167,33 @@ def specialty_deserts(census: DataFrame, providers: DataFrame, top: int = 10) ->
 
 def provider_practice_grid(providers_with_xy: DataFrame) -> DataFrame:
     """Providers per one-degree cell of their practice coordinates (text)."""
+    return (practice_coordinates(providers_with_xy)
+            .groupBy(F.floor("lon").cast("int").alias("cell_x"), F.floor("lat").cast("int").alias("cell_y"))
+            .agg(F.count(F.lit(1)).alias("providers")))
+
+
+def practice_coordinates(providers_with_xy: DataFrame) -> DataFrame:
+    """Loaded providers whose practice x and y (text) read, after trimming
+    spaces, as finite decimal numbers: (npi, zipcode, lon, lat)."""
     number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     x = F.trim(F.col("businesspracticelocationx"))
     y = F.trim(F.col("businesspracticelocationy"))
     xd, yd = x.try_cast("double"), y.try_cast("double")
     finite = (x.rlike(number) & y.rlike(number) & ~F.isnan(xd) & ~F.isnan(yd)
               & (F.abs(xd) < float("inf")) & (F.abs(yd) < float("inf")))
-    return (providers_with_xy.where(finite)
-            .groupBy(F.floor(xd).cast("int").alias("cell_x"), F.floor(yd).cast("int").alias("cell_y"))
-            .agg(F.count(F.lit(1)).alias("providers")))
+    return providers_with_xy.where(finite).select(
+        "npi", F.col(POSTAL).alias("zipcode"), xd.alias("lon"), yd.alias("lat"))
+
+
+def provider_distance_to_hospital(providers_with_xy: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Great-circle distance from each provider's practice to the nearest
+    loaded hospital (ties to the least hospital number)."""
+    practices = practice_coordinates(providers_with_xy)
+    sites = hospitals.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+        F.col("providernumber").alias("id"), F.col("x").cast("double").alias("lon"),
+        F.col("y").cast("double").alias("lat"))
+    return nearest_target(practices, sites).select(
+        "npi", "zipcode", F.col("nearest_id").alias("nearest_providernumber"), "distance_km")
 
 
 def zip_access_profile(census: DataFrame, hospitals: DataFrame, providers: DataFrame) -> DataFrame:
@@ -349,6 +368,12 @@ def approx_distinct_providers_by_state_job(spark, source_dir):
     return approx_distinct_providers_by_state(read_delivery(spark, source_dir, "provider_file"))
 
 
+def provider_distance_to_hospital_job(spark, source_dir):
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    return provider_distance_to_hospital(_load(spark, source_dir, "provider_file", carry=carry),
+                                         _load(spark, source_dir, "hospital_file"))
+
+
 def all_taxonomy_count_job(spark, source_dir):
     return all_taxonomy_count(_load(spark, source_dir, "census_file"),
                               _load(spark, source_dir, "provider_file",
@@ -501,3 +526,21 @@ num AS (SELECT TRY_CAST(tx AS DOUBLE) AS x, TRY_CAST(ty AS DOUBLE) AS y FROM xy
 SELECT CAST(floor(x) AS INTEGER) AS cell_x, CAST(floor(y) AS INTEGER) AS cell_y,
        count(*) AS providers
 FROM num WHERE isfinite(x) AND isfinite(y) GROUP BY 1, 2"""
+
+PROVIDER_DISTANCE_TO_HOSPITAL_SQL = f"""{_B},
+{_kept_with(["businesspracticelocationx", "businesspracticelocationy"])},
+xy AS (SELECT npi, {_PZ} AS zipcode, trim(businesspracticelocationx) AS tx,
+              trim(businesspracticelocationy) AS ty FROM kept),
+pr AS (SELECT npi, zipcode, TRY_CAST(tx AS DOUBLE) AS lon, TRY_CAST(ty AS DOUBLE) AS lat FROM xy
+       WHERE regexp_full_match(tx, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         AND regexp_full_match(ty, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')),
+h AS (SELECT providernumber, CAST(x AS DOUBLE) AS lon, CAST(y AS DOUBLE) AS lat FROM hospitals
+      WHERE x IS NOT NULL AND y IS NOT NULL),
+d AS (SELECT pr.npi, pr.zipcode, h.providernumber,
+        2 * 6371.0 * asin(sqrt(least(1.0,
+          pow(sin((radians(h.lat) - radians(pr.lat)) / 2), 2)
+          + cos(radians(pr.lat)) * cos(radians(h.lat))
+            * pow(sin((radians(h.lon) - radians(pr.lon)) / 2), 2)))) AS dist
+      FROM pr, h WHERE isfinite(pr.lon) AND isfinite(pr.lat))
+SELECT npi, zipcode, providernumber AS nearest_providernumber, dist AS distance_km FROM d
+QUALIFY row_number() OVER (PARTITION BY npi ORDER BY dist, providernumber) = 1"""

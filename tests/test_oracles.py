@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from care_density.plans import access, loads, quality, reports, requests, updates
+from care_density.plans import access, loads, quality, reports, requests, steps, updates
 from tests.compare import assert_same
 
 CASES = {
@@ -96,8 +96,41 @@ CASES = {
                                  quality.HOSPITAL_RECORD_CLUSTERS_SQL),
     "nearest_hospital_distance": (quality.nearest_hospital_distance_job,
                                   quality.NEAREST_HOSPITAL_DISTANCE_SQL),
+    "provider_distance_to_hospital": (access.provider_distance_to_hospital_job,
+                                      access.PROVIDER_DISTANCE_TO_HOSPITAL_SQL),
+    "scan_table": (steps.scan_table_job, steps.SCAN_TABLE_SQL),
+    "export_lines": (steps.export_lines_job, steps.EXPORT_LINES_SQL),
+    "project_provider_columns": (steps.project_provider_columns_job,
+                                 steps.PROJECT_PROVIDER_COLUMNS_SQL),
+    "filter_reported_doctors": (steps.filter_reported_doctors_job,
+                                steps.FILTER_REPORTED_DOCTORS_SQL),
+    "filter_required_fields": (steps.filter_required_fields_job, steps.FILTER_REQUIRED_FIELDS_SQL),
+    "filter_starts_with_letter": (steps.filter_starts_with_letter_job,
+                                  steps.FILTER_STARTS_WITH_LETTER_SQL),
+    "filter_starts_with_digit": (steps.filter_starts_with_digit_job,
+                                 steps.FILTER_STARTS_WITH_DIGIT_SQL),
+    "truncate_postal_code": (steps.truncate_postal_code_job, steps.TRUNCATE_POSTAL_CODE_SQL),
+    "people_per_doctor": (steps.people_per_doctor_job, steps.PEOPLE_PER_DOCTOR_SQL),
+    "apportioned_people_per_doctor": (steps.apportioned_people_per_doctor_job,
+                                      steps.APPORTIONED_PEOPLE_PER_DOCTOR_SQL),
+    "join_census_doctors": (steps.join_census_doctors_job, steps.JOIN_CENSUS_DOCTORS_SQL),
+    "join_census_providers": (steps.join_census_providers_job, steps.JOIN_CENSUS_PROVIDERS_SQL),
+    "sum_doctors_by_zip": (steps.sum_doctors_by_zip_job, steps.SUM_DOCTORS_BY_ZIP_SQL),
+    "count_hospitals_by_zip": (steps.count_hospitals_by_zip_job, steps.COUNT_HOSPITALS_BY_ZIP_SQL),
+    "count_providers_by_zip_taxonomy": (steps.count_providers_by_zip_taxonomy_job,
+                                        steps.COUNT_PROVIDERS_BY_ZIP_TAXONOMY_SQL),
+    "count_providers_by_hospital_taxonomy": (steps.count_providers_by_hospital_taxonomy_job,
+                                             steps.COUNT_PROVIDERS_BY_HOSPITAL_TAXONOMY_SQL),
 }
 
+# The odd-rows run covers the queries; the single steps run on one folder.
+ODD = sorted(n for n in CASES if n not in {
+    "scan_table", "export_lines", "project_provider_columns", "filter_reported_doctors",
+    "filter_required_fields", "filter_starts_with_letter", "filter_starts_with_digit",
+    "truncate_postal_code", "people_per_doctor", "apportioned_people_per_doctor",
+    "join_census_doctors", "join_census_providers", "sum_doctors_by_zip", "count_hospitals_by_zip",
+    "count_providers_by_zip_taxonomy", "count_providers_by_hospital_taxonomy"})
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, name):
@@ -105,7 +138,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", ODD)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), sql, odd_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from care_density.operators.components import connected_components
 from care_density.operators.keyed import keep_greatest, upsert
-from care_density.operators.nearest import nearest_neighbour
+from care_density.operators.nearest import nearest_neighbour, nearest_target
 from care_density.operators.ranking import global_row_number
 from care_density.plans import access, loads, quality, reports, updates
 from care_density.plans.requests import Reports
@@ -106,6 +106,24 @@ def test_nearest_neighbour_matches_brute_force(spark, coords):
         assert math.isclose(got[pid][1], best[0], abs_tol=1e-6)
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.floats(-125, -65), st.floats(25, 49)), min_size=1, max_size=8),
+       st.lists(st.tuples(st.floats(-125, -65), st.floats(25, 49)), min_size=1, max_size=6))
+def test_nearest_target_matches_brute_force(spark, queries, targets):
+    q = [(f"q{i}", lon, lat) for i, (lon, lat) in enumerate(queries)]
+    t = [(f"t{i}", lon, lat) for i, (lon, lat) in enumerate(targets)]
+    got = {r["id"]: (r["nearest_id"], r["distance_km"]) for r in nearest_target(
+        spark.createDataFrame(q, "id string, lon double, lat double"),
+        spark.createDataFrame(t, "id string, lon double, lat double")).collect()}
+    assert set(got) == {i for i, _, _ in q}
+    for qid, lon, lat in q:
+        best = min((_haversine(lon, lat, tl, ta), tid) for tid, tl, ta in t)
+        assert math.isclose(got[qid][1], best[0], abs_tol=1e-6)
+        assert got[qid][0] == best[1] or math.isclose(
+            _haversine(lon, lat, *[(tl, ta) for tid, tl, ta in t if tid == got[qid][0]][0]),
+            best[0], abs_tol=1e-9)
+
+
 def test_nearest_neighbour_with_a_crowd_at_one_point(spark):
     pts = [(f"c{i:03d}", -90.0, 30.0) for i in range(40)] + [("far", 10.0, 50.0)]
     got = {r["id"]: (r["nearest_id"], r["distance_km"]) for r in

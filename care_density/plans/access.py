@@ -161,7 +161,9 @@ def specialty_deserts(census: DataFrame, providers: DataFrame, top: int = 10) ->
     wanted = (census.where(F.col("pop") > 0)
               .select("zipcode", F.explode(F.array(*[F.lit(s) for s in leaders])).alias("taxonomycode1"),
                       "pop"))
-    practised = providers.select(F.col(POSTAL).alias("zipcode"), "taxonomycode1")
+    # Distinct pairs first: combined map-side, so the busiest ZIP and
+    # specialty reaches the anti-join as one row.
+    practised = providers.select(F.col(POSTAL).alias("zipcode"), "taxonomycode1").distinct()
     return wanted.join(practised, ["zipcode", "taxonomycode1"], "left_anti")
 
 

@@ -87,12 +87,27 @@ def _merge_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, ta
     return store.read(table)
 
 
+MICROS_PER_HOUR = 3600 * 1000000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def utc_hour(ts: str) -> F.Column:
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+
+
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
 def hourly_route_traffic(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                          store: TableStore | None = None) -> DataFrame:
     """Distinct requests per (route, hour made), kept current as files arrive."""
     def count(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("route").isNotNull())
-                .groupBy("route", F.date_trunc("hour", "requested_at").alias("hour"))
+                .groupBy("route", utc_hour("requested_at").alias("hour"))
                 .agg(F.count(F.lit(1)).alias("requests")))
     return _merge_counts(spark, landing_dir, checkpoint_dir, "requests_per_route_hourly",
                          ["route", "hour"], count, store or TableStore(spark))
@@ -102,8 +117,8 @@ def daily_late_share(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                      store: TableStore | None = None) -> DataFrame:
     """Requests per day made, and those logged more than an hour late."""
     def count(batch: DataFrame) -> DataFrame:
-        late = (F.unix_micros("logged_at") - F.unix_micros("requested_at")) > 3600 * 1000000
-        return (batch.groupBy(F.to_date("requested_at").alias("day"))
+        late = (F.unix_micros("logged_at") - F.unix_micros("requested_at")) > MICROS_PER_HOUR
+        return (batch.groupBy(utc_day("requested_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late")))
     totals = _merge_counts(spark, landing_dir, checkpoint_dir, "late_request_share_daily",
                            ["day"], count, store or TableStore(spark))

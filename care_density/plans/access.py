@@ -198,6 +198,36 @@ def provider_distance_to_hospital(providers_with_xy: DataFrame, hospitals: DataF
         "npi", "zipcode", F.col("nearest_id").alias("nearest_providernumber"), "distance_km")
 
 
+def zip_centroids(providers_with_xy: DataFrame) -> DataFrame:
+    """Where each ZIP is: the approximate median longitude and latitude of its
+    providers' practices (sketch-based, so a busy ZIP never gathers its
+    coordinates in one place)."""
+    return (practice_coordinates(providers_with_xy).groupBy("zipcode")
+            .agg(F.percentile_approx("lon", 0.5, 10000).alias("lon"),
+                 F.percentile_approx("lat", 0.5, 10000).alias("lat"),
+                 F.count(F.lit(1)).alias("located_providers")))
+
+
+def population_density_grid(census: DataFrame, providers_with_xy: DataFrame) -> DataFrame:
+    """People and providers per one-degree map cell, for the heat map.
+
+    A census ZIP's people are placed at its centroid (``zip_centroids``); ZIPs
+    without a located provider cannot be placed and are left out.  Providers
+    count in the cell of their own practice.  people_per_provider is null
+    where a cell has no provider."""
+    placed = census.join(zip_centroids(providers_with_xy), "zipcode")
+    people = (placed.groupBy(grid_cell(F.col("lon")).alias("cell_x"),
+                             grid_cell(F.col("lat")).alias("cell_y"))
+              .agg(F.count(F.lit(1)).alias("zips"),
+                   F.coalesce(F.sum(F.col("pop").cast("bigint")), F.lit(0)).alias("pop")))
+    return (people.join(provider_practice_grid(providers_with_xy), ["cell_x", "cell_y"], "full_outer")
+            .select("cell_x", "cell_y", F.coalesce("zips", F.lit(0)).alias("zips"),
+                    F.coalesce("pop", F.lit(0)).alias("pop"),
+                    F.coalesce("providers", F.lit(0)).alias("providers"))
+            .withColumn("people_per_provider",
+                        F.try_divide(F.col("pop").cast("double"), F.col("providers").cast("double"))))
+
+
 def zip_access_profile(census: DataFrame, hospitals: DataFrame, providers: DataFrame) -> DataFrame:
     """One wide row per census ZIP.  ``ratio`` is the flagship report's value:
     it exists exactly where the ZIP has a loaded hospital."""
@@ -376,6 +406,12 @@ def provider_distance_to_hospital_job(spark, source_dir):
                                          _load(spark, source_dir, "hospital_file"))
 
 
+def population_density_grid_job(spark, source_dir):
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    return population_density_grid(_load(spark, source_dir, "census_file"),
+                                   _load(spark, source_dir, "provider_file", carry=carry))
+
+
 def all_taxonomy_count_job(spark, source_dir):
     return all_taxonomy_count(_load(spark, source_dir, "census_file"),
                               _load(spark, source_dir, "provider_file",

@@ -102,3 +102,27 @@ def test_encoding_misses_against_python_decoding(spark, sf001):
         if (r["zipcode"], r["specialty"]) not in keys and (r["zipcode"], decoded) in keys:
             want[(r["route"], decoded)] = want.get((r["route"], decoded), 0) + 1
     assert got == want
+
+
+def test_density_grid_places_each_located_zip_once(spark, sf001):
+    census = loads.clean_census(read_delivery(spark, sf001, "census_file"))
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    providers = loads.clean_providers(read_delivery(spark, sf001, "provider_file"), carry=carry)
+    practices = access.practice_coordinates(providers)
+    coords = {}
+    for r in practices.collect():
+        coords.setdefault(r["zipcode"], []).append((r["lon"], r["lat"]))
+    centroids = {r["zipcode"]: r for r in access.zip_centroids(providers).collect()}
+    assert set(centroids) == set(coords)
+    for z, pts in coords.items():
+        n = len(pts)
+        for axis, name in [(0, "lon"), (1, "lat")]:
+            values = sorted(p[axis] for p in pts)
+            lo = values[max(0, math.floor(0.49 * n) - 1)]
+            hi = values[min(n - 1, math.ceil(0.51 * n) - 1)]
+            assert lo <= centroids[z][name] <= hi
+    grid = access.population_density_grid(census, providers).collect()
+    placed = {r["zipcode"]: r["pop"] for r in census.collect() if r["zipcode"] in coords}
+    assert sum(r["zips"] for r in grid) == len(placed)
+    assert sum(r["pop"] for r in grid) == sum(p or 0 for p in placed.values())
+    assert sum(r["providers"] for r in grid) == practices.count()

@@ -295,3 +295,16 @@ HOT_LOOKUP_ZIPS_SQL = f"""WITH {REQUESTS_SQL_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, zipcode) AS INTEGER) AS rank, zipcode,
        count(*) AS requests
 FROM parsed WHERE zipcode IS NOT NULL GROUP BY zipcode QUALIFY rank <= 20"""
+
+LOOKUP_MISSES_FROM_ENCODING_SQL = f"""{_RQ},
+asked AS (SELECT route, zipcode, specialty, try(url_decode(specialty)) AS decoded FROM parsed
+          WHERE route IN ('2a', '2b') AND specialty IS NOT NULL),
+hits AS (SELECT '2a' AS route, zipcode, taxonomycode1 FROM r3
+         UNION SELECT '2b', zipcode, taxonomycode1 FROM r4)
+SELECT a.route, a.decoded, count(*) AS requests FROM asked a
+WHERE a.decoded IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM hits h WHERE h.route = a.route AND h.zipcode = a.zipcode
+                  AND h.taxonomycode1 = a.specialty)
+  AND EXISTS (SELECT 1 FROM hits h WHERE h.route = a.route AND h.zipcode = a.zipcode
+              AND h.taxonomycode1 = a.decoded)
+GROUP BY a.route, a.decoded"""

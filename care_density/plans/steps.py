@@ -219,3 +219,17 @@ COUNT_PROVIDERS_BY_ZIP_TAXONOMY_SQL = f"""{_B}
 SELECT zipcode, pop, meanincome, taxonomycode1, CAST(count AS BIGINT) AS count FROM r3"""
 COUNT_PROVIDERS_BY_HOSPITAL_TAXONOMY_SQL = f"""{_B}
 SELECT zipcode, pop, meanincome, taxonomycode1, providernumber, hospitalname, x, y, count FROM r4"""
+JOIN_HOSPITAL_COUNTS_SQL = f"""{_B}
+SELECT h.zipcode, h.providernumber, h.hospitalname, h.address, h.city, h.state, h.countyname,
+       h.x, h.y, h.phonenumber, h.numberofdoctors, z.n AS numberofhospitals
+FROM hospitals h JOIN zip_counts z USING (zipcode)"""
+JOIN_COUNTED_HOSPITALS_CENSUS_SQL = f"""{_B}
+SELECT h.zipcode, h.providernumber, h.hospitalname, h.address, h.city, h.state, h.countyname,
+       h.x, h.y, h.phonenumber, h.numberofdoctors, z.n AS numberofhospitals, c.meanincome, c.pop
+FROM hospitals h JOIN zip_counts z USING (zipcode) JOIN census c USING (zipcode)"""
+JOIN_CENSUS_HOSPITALS_SQL = f"""{_B}
+SELECT c.zipcode, c.meanincome, c.pop, h.providernumber, h.hospitalname, h.address, h.city,
+       h.state, h.countyname, h.x, h.y, h.phonenumber, h.numberofdoctors
+FROM census c JOIN hospitals h USING (zipcode)"""
+JOIN_TAXONOMY_HOSPITAL_COUNTS_SQL = f"""{_B}
+SELECT zipcode, providernumber, taxonomycode1, count, numberofhospitals FROM r4"""

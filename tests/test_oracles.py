@@ -98,6 +98,14 @@ CASES = {
                                   quality.NEAREST_HOSPITAL_DISTANCE_SQL),
     "provider_distance_to_hospital": (access.provider_distance_to_hospital_job,
                                       access.PROVIDER_DISTANCE_TO_HOSPITAL_SQL),
+    "lookup_misses_from_encoding": (requests.lookup_misses_from_encoding_job,
+                                    requests.LOOKUP_MISSES_FROM_ENCODING_SQL),
+    "join_hospital_counts": (steps.join_hospital_counts_job, steps.JOIN_HOSPITAL_COUNTS_SQL),
+    "join_counted_hospitals_census": (steps.join_counted_hospitals_census_job,
+                                      steps.JOIN_COUNTED_HOSPITALS_CENSUS_SQL),
+    "join_census_hospitals": (steps.join_census_hospitals_job, steps.JOIN_CENSUS_HOSPITALS_SQL),
+    "join_taxonomy_hospital_counts": (steps.join_taxonomy_hospital_counts_job,
+                                      steps.JOIN_TAXONOMY_HOSPITAL_COUNTS_SQL),
     "scan_table": (steps.scan_table_job, steps.SCAN_TABLE_SQL),
     "export_lines": (steps.export_lines_job, steps.EXPORT_LINES_SQL),
     "project_provider_columns": (steps.project_provider_columns_job,
@@ -129,7 +137,9 @@ ODD = sorted(n for n in CASES if n not in {
     "filter_required_fields", "filter_starts_with_letter", "filter_starts_with_digit",
     "truncate_postal_code", "people_per_doctor", "apportioned_people_per_doctor",
     "join_census_doctors", "join_census_providers", "sum_doctors_by_zip", "count_hospitals_by_zip",
-    "count_providers_by_zip_taxonomy", "count_providers_by_hospital_taxonomy"})
+    "count_providers_by_zip_taxonomy", "count_providers_by_hospital_taxonomy",
+    "join_hospital_counts", "join_counted_hospitals_census", "join_census_hospitals",
+    "join_taxonomy_hospital_counts"})
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

@@ -3,7 +3,8 @@
 A table ``name`` is a series of version folders under ``root/name``.  A
 write goes to a fresh folder; only after Spark has committed it is the
 version appended to the store's commit log (``root/_log``, small JSON files
-also written by Spark).  Readers open the newest logged version of a table,
+also written by Spark).  Versions are numbered by write time.  Readers open
+the newest logged version of a table,
 so a failed write leaves the previous version current and a reader never
 sees half a table.  This is how stored tables are replaced without losing
 the old one, and it works on any file system Spark writes to.  One job
@@ -12,6 +13,7 @@ writes a given table at a time.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,6 +30,14 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 _STARTED: set[str] = set()
+_LAST_VERSION = [0]
+
+
+def _next_version() -> int:
+    """Microseconds since the epoch, strictly increasing within the process,
+    so a write needs no look at the log to number its version."""
+    _LAST_VERSION[0] = max(time.time_ns() // 1000, _LAST_VERSION[0] + 1)
+    return _LAST_VERSION[0]
 
 
 class TableStore:
@@ -74,9 +84,8 @@ class TableStore:
         with the version; streaming jobs record their batch id there so a
         batch replayed after a failure is recognised.
         """
-        cur = self.current(name)
-        version = (cur[0] + 1) if cur else 1
-        path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        version = _next_version()
+        path = f"{self.root}/{name}/v{version:d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(name, version, path, tag)], _LOG_SCHEMA)

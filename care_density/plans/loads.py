@@ -155,21 +155,23 @@ def load_with_audit(spark: SparkSession, raw: DataFrame, valid: Column, source:
                     clean, table: str, key: list[str]) -> DataFrame:
     """Clean ``raw``, store it as ``table``, and record the load's counts.
 
-    Rows read and rows passing the filters are observed while the table is
-    written (``DataFrame.observe``), so counting costs no second scan.  The
-    counts, with the rows stored, go to ``<table>_load_audit`` beside the
-    table and to the log."""
-    counts = Observation(f"{table}_load")
-    observed = raw.observe(counts, F.count(F.lit(1)).alias("rows_read"),
+    Rows read, rows passing the filters and rows stored are observed while
+    the table is written (``DataFrame.observe``), so counting costs no extra
+    scan.  The counts go to ``<table>_load_audit`` beside the table and to
+    the log."""
+    read_counts, stored_counts = Observation(f"{table}_read"), Observation(f"{table}_stored")
+    observed = raw.observe(read_counts, F.count(F.lit(1)).alias("rows_read"),
                            F.count_if(valid).alias("rows_valid"))
+    cleaned = clean(observed).observe(stored_counts, F.count(F.lit(1)).alias("rows_stored"))
     store = TableStore(spark)
-    stored = store.replace(clean(observed), table, sort_by=key)
-    seen = counts.get
-    audit = (stored.agg(F.count(F.lit(1)).alias("rows_stored"))
-             .select(F.lit(source).alias("source"), F.lit(seen["rows_read"]).alias("rows_read"),
-                     F.lit(seen["rows_valid"]).alias("rows_valid"), "rows_stored"))
-    store.write(audit, f"{table}_load_audit")
-    log.info("%s: %s rows read, %s valid", source, seen["rows_read"], seen["rows_valid"])
+    stored = store.replace(cleaned, table, sort_by=key)
+    seen = {**read_counts.get, **stored_counts.get}
+    audit = spark.createDataFrame(
+        [(source, seen["rows_read"], seen["rows_valid"], seen["rows_stored"])],
+        "source string, rows_read bigint, rows_valid bigint, rows_stored bigint")
+    store.write(audit.coalesce(1), f"{table}_load_audit")
+    log.info("%s: %s rows read, %s valid, %s stored", source, seen["rows_read"],
+             seen["rows_valid"], seen["rows_stored"])
     return stored
 
 

@@ -24,13 +24,16 @@ POSTAL = schemas.POSTAL
 
 def duplicate_keys(raw: DataFrame, key: str, compared: list[str]) -> DataFrame:
     """Keys on two or more raw rows: their row count and distinct ``compared``
-    tuples (nulls equal).  Counted with partial aggregation, so a key on a
-    third of all rows is reduced map-side."""
-    return (raw.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(F.struct(*compared)).alias("_distinct"))
-            .where(F.col("rows") >= 2))
+    tuples (nulls equal).
+
+    Keys are counted first (combined map-side, so a key on a third of all
+    rows is reduced before the shuffle); only the rows of repeated keys then
+    move whole for the distinct count, not every row of the table."""
+    counts = (raw.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2))
+    repeated = raw.join(counts.select(key), key, "left_semi")
+    distinct = repeated.groupBy(key).agg(F.count_distinct(F.struct(*compared)).alias("_distinct"))
+    return counts.join(distinct, key)
 
 
 def duplicate_hospital_numbers(raw: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def income_band_access(census: DataFrame, hospitals: DataFrame) -> DataFrame:
     n = with_income.count()
     doctors = doctors_by_zip(hospitals).select("zipcode", "numberofdoctors")
     banded = (numbered.join(doctors, "zipcode", "left")
-              .withColumn("decile", F.ceil(F.col("_i") * 10 / F.lit(n)).cast("int")))
+              # ceil(10 i / n) in exact integer arithmetic.
+              .withColumn("decile", F.expr(f"CAST((_i * 10 + {n - 1}) DIV {n} AS INT)")))
     return (banded.groupBy("decile")
             .agg(F.count(F.lit(1)).alias("zips"), F.min("meanincome").alias("min_income"),
                  F.max("meanincome").alias("max_income"),

@@ -29,6 +29,7 @@ from care_density.functions.cleaning import (apportioned_people_per_doctor,
 from care_density.plans.loads import (CENSUS_SQL_CTE, HOSPITALS_SQL_CTE,
                                       PROVIDERS_SQL_CTE, clean_census,
                                       clean_hospitals, clean_providers)
+from care_density.operators.keyed import upsert
 from care_density.sources.deliveries import read_delivery
 from care_density.sources.sinks import export_folder, export_json, export_lines
 from care_density.sources.store import TableStore
@@ -118,10 +119,21 @@ def _loaded(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame
     return [cleaners[n][1](read_delivery(spark, source_dir, cleaners[n][0])) for n in names]
 
 
-def publish_report(spark: SparkSession, report: DataFrame, name: str, schema) -> DataFrame:
-    """Replace the stored report table, export it as JSON lines from the
-    stored copy (no recomputation), and return the stored table."""
-    stored = TableStore(spark).replace(report, name, sort_by=schemas.KEYS[name])
+def publish_report(spark: SparkSession, report: DataFrame, name: str, schema,
+                   mode: str = "replace") -> DataFrame:
+    """Store the report, export it as JSON lines from the stored copy (no
+    recomputation), and return the stored table.
+
+    ``mode="replace"`` (the default) makes the new rows the whole table, so
+    no stale group survives a rerun; ``mode="upsert"`` replaces rows by the
+    report's key and keeps stored rows whose key the new report lacks."""
+    store = TableStore(spark)
+    key = schemas.KEYS[name]
+    if mode == "upsert" and store.exists(name):
+        report = upsert(store.read(name), report, key)
+    elif mode not in ("replace", "upsert"):
+        raise ValueError(f"mode must be 'replace' or 'upsert', not {mode!r}")
+    stored = store.replace(report, name, sort_by=key)
     export_json(stored, export_folder(spark, name), schema)
     return stored
 

@@ -194,3 +194,15 @@ def test_json_export_round_trip(spark, loaded):
     assert back.columns == ["ZipCode", "Pop", "MeanIncome", "NumberOfDoctors", "Ratio"]
     assert _rows(back, "ZipCode", "Pop", "NumberOfDoctors", "Ratio") == \
         _rows(r1, "zipcode", "pop", "numberofdoctors", "ratio")
+
+
+def test_report_upsert_mode_keeps_other_keys(spark, loaded):
+    r1 = reports.pop_doctor_ratio(loaded["census"], loaded["hospitals"])
+    reports.publish_report(spark, r1, "pop_doctor_ratio", schemas.POP_DOCTOR_RATIO)
+    one = r1.where(F.col("zipcode") == "00501").withColumn("pop", F.lit(1))
+    merged = reports.publish_report(spark, one, "pop_doctor_ratio", schemas.POP_DOCTOR_RATIO,
+                                    mode="upsert")
+    got = dict(_rows(merged, "zipcode", "pop"))
+    assert got["00501"] == 1 and got["92521"] == 12000 and len(got) == 4
+    replaced = reports.publish_report(spark, one, "pop_doctor_ratio", schemas.POP_DOCTOR_RATIO)
+    assert _rows(replaced, "zipcode", "pop") == [("00501", 1)]

@@ -38,6 +38,8 @@ def _apply_deliveries(spark: SparkSession, landing_dir: str, checkpoint_dir: str
         if after is not None:
             after(store, store.read(table), batch_id)
 
+    # No state is kept in the stream itself, so the partition count only
+    # shapes each batch's own shuffles.
     query = (spark.readStream.schema(layout).option("maxFilesPerTrigger", 1)
              .parquet(landing_dir)
              .writeStream.foreachBatch(apply)

@@ -5,6 +5,9 @@ copies (same request_id and times), so they are dropped with
 ``dropDuplicatesWithinWatermark`` on a short ``logged_at`` watermark; the
 de-duplication state stays bounded by that window.
 
+``partitions`` sets the state and shuffle partitions of a stream on its
+first start (later restarts keep what the checkpoint recorded).
+
 Traffic measures are additive, so each micro-batch's counts are merged into
 a stored table (a new version per batch, tagged with the batch id).  A
 request logged days late simply adds to the hour or day it was made; no
@@ -24,6 +27,7 @@ from care_density.plans.requests import REQUESTS_SQL_CTE, specialty_key
 from care_density.sources.deliveries import LOOKUP_REQUESTS
 from care_density.session import work_root
 from care_density.sources.store import TableStore
+from care_density.streaming import state_partitions
 
 DEDUP_WINDOW = "1 hour"
 
@@ -40,7 +44,8 @@ def request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 
 def answer_requests(spark: SparkSession, landing_dir: str, answer_index: DataFrame,
-                    output_dir: str, checkpoint_dir: str) -> DataFrame:
+                    output_dir: str, checkpoint_dir: str,
+                    partitions: int | None = None) -> DataFrame:
     """Answer each arrived request with a route against the static reports.
 
     ``answer_index`` has (route, zipcode, spec_key, rows_found) with one row
@@ -59,16 +64,17 @@ def answer_requests(spark: SparkSession, landing_dir: str, answer_index: DataFra
     answered = (keyed.join(index, keys, "left")
                 .select("request_id", "route", "zipcode", "specialty",
                         F.coalesce("rows_found", F.lit(0)).cast("bigint").alias("rows_found")))
-    query = (answered.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
-             .trigger(availableNow=True).start())
+    with state_partitions(spark, partitions):
+        query = (answered.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(output_dir)
 
 
 def _merge_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table: str,
                   keys: list[str], count: Callable[[DataFrame], DataFrame],
-                  store: TableStore) -> DataFrame:
+                  store: TableStore, partitions: int | None) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         done = store.current_tag(table)
         if done is not None and done >= batch_id:
@@ -80,9 +86,10 @@ def _merge_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, ta
             fresh = current.unionByName(fresh).groupBy(*keys).agg(*sums)
         store.write(fresh, table, sort_by=keys, tag=batch_id)
 
-    query = (request_stream(spark, landing_dir).writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+    with state_partitions(spark, partitions):
+        query = (request_stream(spark, landing_dir).writeStream.foreachBatch(apply)
+                 .option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
     return store.read(table)
 
@@ -103,25 +110,27 @@ def utc_day(ts: str) -> F.Column:
 
 
 def hourly_route_traffic(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-                         store: TableStore | None = None) -> DataFrame:
+                         store: TableStore | None = None,
+                         partitions: int | None = None) -> DataFrame:
     """Distinct requests per (route, hour made), kept current as files arrive."""
     def count(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("route").isNotNull())
                 .groupBy("route", utc_hour("requested_at").alias("hour"))
                 .agg(F.count(F.lit(1)).alias("requests")))
     return _merge_counts(spark, landing_dir, checkpoint_dir, "requests_per_route_hourly",
-                         ["route", "hour"], count, store or TableStore(spark))
+                         ["route", "hour"], count, store or TableStore(spark), partitions)
 
 
 def daily_late_share(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-                     store: TableStore | None = None) -> DataFrame:
+                     store: TableStore | None = None,
+                     partitions: int | None = None) -> DataFrame:
     """Requests per day made, and those logged more than an hour late."""
     def count(batch: DataFrame) -> DataFrame:
         late = (F.unix_micros("logged_at") - F.unix_micros("requested_at")) > MICROS_PER_HOUR
         return (batch.groupBy(utc_day("requested_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late")))
     totals = _merge_counts(spark, landing_dir, checkpoint_dir, "late_request_share_daily",
-                           ["day"], count, store or TableStore(spark))
+                           ["day"], count, store or TableStore(spark), partitions)
     return totals.withColumn("late_share", F.col("late") / F.col("requests"))
 
 

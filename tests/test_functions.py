@@ -1,4 +1,8 @@
-"""Column functions on hand-picked edge values."""
+"""Column functions on hand-picked edge values.
+
+The values are made up for these tests: dirty doctor counts, postal codes,
+specialties and request targets of the shapes the deliveries contain.
+"""
 
 from __future__ import annotations
 

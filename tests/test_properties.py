@@ -218,3 +218,15 @@ def test_one_shared_phone_makes_one_cluster(spark):
               "phonenumber string, numberofdoctors int")
     out = quality.hospital_record_clusters(hospitals)
     assert {(r["cluster_id"], r["cluster_size"]) for r in out.collect()} == {("000000", 60)}
+
+
+def test_imputation_covers_every_unreported_hospital(spark, odd_dir):
+    raw = read_delivery(spark, odd_dir, "hospital_file")
+    out = quality.impute_missing_doctor_counts(raw, read_delivery(spark, odd_dir, "provider_file"))
+    rows = out.collect()
+    reported = {r[0] for r in loads.clean_hospitals(raw).select("providernumber").collect()}
+    numbers = {r[0] for r in raw.select("providernumber").collect() if r[0]}
+    assert sorted(r["providernumber"] for r in rows) == sorted(numbers - reported)
+    for r in rows:
+        assert (r["method"] is None) == (r["estimated_doctors"] is None)
+        assert r["method"] in (None, "affiliations", "state_median", "all_median")

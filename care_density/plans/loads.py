@@ -152,7 +152,8 @@ def load_row_counts(census_raw: DataFrame, hospital_raw: DataFrame,
 
 
 def load_with_audit(spark: SparkSession, raw: DataFrame, valid: Column, source: str,
-                    clean, table: str, key: list[str]) -> DataFrame:
+                    clean, table: str, key: list[str],
+                    store: TableStore | None = None) -> DataFrame:
     """Clean ``raw``, store it as ``table``, and record the load's counts.
 
     Rows read, rows passing the filters and rows stored are observed while
@@ -163,7 +164,7 @@ def load_with_audit(spark: SparkSession, raw: DataFrame, valid: Column, source:
     observed = raw.observe(read_counts, F.count(F.lit(1)).alias("rows_read"),
                            F.count_if(valid).alias("rows_valid"))
     cleaned = clean(observed).observe(stored_counts, F.count(F.lit(1)).alias("rows_stored"))
-    store = TableStore(spark)
+    store = store or TableStore(spark)
     stored = store.replace(cleaned, table, sort_by=key)
     seen = {**read_counts.get, **stored_counts.get}
     audit = spark.createDataFrame(

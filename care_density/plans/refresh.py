@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from care_density import schemas
-from care_density.plans.loads import clean_census, clean_hospitals, clean_providers
+from care_density.plans.loads import (census_valid, clean_census, clean_hospitals,
+                                      hospitals_valid, load_with_audit, narrow_providers,
+                                      providers_valid, reduce_providers)
 from care_density.plans.reports import (pop_doctor_ratio, pop_doctor_ratio_hospital,
                                         publish_report, taxonomy_count, taxonomy_count_hospital)
 from care_density.sources.deliveries import read_delivery
@@ -27,20 +29,24 @@ TABLES = ["census", "hospitals", "providers", "pop_doctor_ratio", "pop_doctor_ra
 def refresh_all(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load, report, and return (table, rows) for the seven written tables."""
     store = store or TableStore(spark)
-    census = store.replace(clean_census(read_delivery(spark, source_dir, "census_file")),
-                           "census", sort_by=schemas.KEYS["census"])
-    hospitals = store.replace(clean_hospitals(read_delivery(spark, source_dir, "hospital_file")),
-                              "hospitals", sort_by=schemas.KEYS["hospitals"])
-    providers = store.replace(clean_providers(read_delivery(spark, source_dir, "provider_file")),
-                              "providers", sort_by=schemas.KEYS["providers"])
+    census_raw = read_delivery(spark, source_dir, "census_file")
+    census = load_with_audit(spark, census_raw, census_valid(census_raw), "census_file",
+                             clean_census, "census", schemas.KEYS["census"], store)
+    hospital_raw = read_delivery(spark, source_dir, "hospital_file")
+    hospitals = load_with_audit(spark, hospital_raw, hospitals_valid(hospital_raw),
+                                "hospital_file", clean_hospitals, "hospitals",
+                                schemas.KEYS["hospitals"], store)
+    narrow = narrow_providers(read_delivery(spark, source_dir, "provider_file"))
+    providers = load_with_audit(spark, narrow, providers_valid(narrow), "provider_file",
+                                reduce_providers, "providers", schemas.KEYS["providers"], store)
     publish_report(spark, pop_doctor_ratio(census, hospitals), "pop_doctor_ratio",
-                   schemas.POP_DOCTOR_RATIO)
+                   schemas.POP_DOCTOR_RATIO, store=store)
     publish_report(spark, pop_doctor_ratio_hospital(census, hospitals),
-                   "pop_doctor_ratio_hospital", schemas.POP_DOCTOR_RATIO_HOSPITAL)
+                   "pop_doctor_ratio_hospital", schemas.POP_DOCTOR_RATIO_HOSPITAL, store=store)
     counts = publish_report(spark, taxonomy_count(census, providers), "taxonomy_count",
-                            schemas.TAXONOMY_COUNT)
+                            schemas.TAXONOMY_COUNT, store=store)
     publish_report(spark, taxonomy_count_hospital(census, hospitals, providers, counts=counts),
-                   "taxonomy_count_hospital", schemas.TAXONOMY_COUNT_HOSPITAL)
+                   "taxonomy_count_hospital", schemas.TAXONOMY_COUNT_HOSPITAL, store=store)
     sizes = [store.read(t).agg(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows"))
              for t in TABLES]
     return reduce(DataFrame.unionByName, sizes)

@@ -120,14 +120,14 @@ def _loaded(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame
 
 
 def publish_report(spark: SparkSession, report: DataFrame, name: str, schema,
-                   mode: str = "replace") -> DataFrame:
+                   mode: str = "replace", store: TableStore | None = None) -> DataFrame:
     """Store the report, export it as JSON lines from the stored copy (no
     recomputation), and return the stored table.
 
     ``mode="replace"`` (the default) makes the new rows the whole table, so
     no stale group survives a rerun; ``mode="upsert"`` replaces rows by the
     report's key and keeps stored rows whose key the new report lacks."""
-    store = TableStore(spark)
+    store = store or TableStore(spark)
     key = schemas.KEYS[name]
     if mode == "upsert" and store.exists(name):
         report = upsert(store.read(name), report, key)

@@ -43,6 +43,22 @@ def request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
                     zipcode.alias("zipcode"), specialty.alias("specialty")))
 
 
+INDEX_ROW_BYTES = 256
+
+
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30,
+          "gb": 1 << 30}
+
+
+def broadcast_row_limit(spark: SparkSession, row_bytes: int = INDEX_ROW_BYTES) -> int:
+    """Rows of ``row_bytes`` that fit the session's broadcast threshold
+    (0 when broadcasting is switched off)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number = text.rstrip("kmgb")
+    size = int(number) * _UNITS.get(text[len(number):], 1)
+    return max(0, size // row_bytes)
+
+
 def answer_requests(spark: SparkSession, landing_dir: str, answer_index: DataFrame,
                     output_dir: str, checkpoint_dir: str,
                     partitions: int | None = None) -> DataFrame:
@@ -54,11 +70,14 @@ def answer_requests(spark: SparkSession, landing_dir: str, answer_index: DataFra
     written so far."""
     keys = ["route", "zipcode", "spec_key"]
     # The reports are static: compute the index once into the shared folder
-    # instead of re-deriving the four reports in every micro-batch.  Spark
-    # broadcasts it when it is under the broadcast threshold and otherwise
-    # shuffles it with each batch.
+    # instead of re-deriving the four reports in every micro-batch.  It is
+    # broadcast only when its counted rows fit the session's broadcast
+    # threshold at a generous size per row; otherwise each batch joins it
+    # with a shuffle.
     work_root(spark)
     index = answer_index.checkpoint()
+    if index.count() <= broadcast_row_limit(spark):
+        index = F.broadcast(index)
     requests = request_stream(spark, landing_dir).where(F.col("route").isNotNull())
     keyed = requests.withColumn("spec_key", specialty_key(F.col("route"), F.col("specialty")))
     answered = (keyed.join(index, keys, "left")

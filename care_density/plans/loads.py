@@ -167,10 +167,10 @@ def load_with_audit(spark: SparkSession, raw: DataFrame, valid: Column, source:
     store = store or TableStore(spark)
     stored = store.replace(cleaned, table, sort_by=key)
     seen = {**read_counts.get, **stored_counts.get}
-    audit = spark.createDataFrame(
-        [(source, seen["rows_read"], seen["rows_valid"], seen["rows_stored"])],
-        "source string, rows_read bigint, rows_valid bigint, rows_stored bigint")
-    store.write(audit.coalesce(1), f"{table}_load_audit")
+    audit = spark.range(0, 1, 1, 1).select(
+        F.lit(source).alias("source"),
+        *[F.lit(seen[c]).cast("bigint").alias(c) for c in ("rows_read", "rows_valid", "rows_stored")])
+    store.write(audit, f"{table}_load_audit")
     log.info("%s: %s rows read, %s valid, %s stored", source, seen["rows_read"],
              seen["rows_valid"], seen["rows_stored"])
     return stored

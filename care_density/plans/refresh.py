@@ -39,16 +39,17 @@ def refresh_all(spark: SparkSession, source_dir: str, store: TableStore | None =
     narrow = narrow_providers(read_delivery(spark, source_dir, "provider_file"))
     providers = load_with_audit(spark, narrow, providers_valid(narrow), "provider_file",
                                 reduce_providers, "providers", schemas.KEYS["providers"], store)
-    publish_report(spark, pop_doctor_ratio(census, hospitals), "pop_doctor_ratio",
-                   schemas.POP_DOCTOR_RATIO, store=store)
-    publish_report(spark, pop_doctor_ratio_hospital(census, hospitals),
-                   "pop_doctor_ratio_hospital", schemas.POP_DOCTOR_RATIO_HOSPITAL, store=store)
-    counts = publish_report(spark, taxonomy_count(census, providers), "taxonomy_count",
-                            schemas.TAXONOMY_COUNT, store=store)
-    publish_report(spark, taxonomy_count_hospital(census, hospitals, providers, counts=counts),
-                   "taxonomy_count_hospital", schemas.TAXONOMY_COUNT_HOSPITAL, store=store)
-    sizes = [store.read(t).agg(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows"))
-             for t in TABLES]
+    r1 = publish_report(spark, pop_doctor_ratio(census, hospitals), "pop_doctor_ratio",
+                        schemas.POP_DOCTOR_RATIO, store=store)
+    r2 = publish_report(spark, pop_doctor_ratio_hospital(census, hospitals),
+                        "pop_doctor_ratio_hospital", schemas.POP_DOCTOR_RATIO_HOSPITAL, store=store)
+    r3 = publish_report(spark, taxonomy_count(census, providers), "taxonomy_count",
+                        schemas.TAXONOMY_COUNT, store=store)
+    r4 = publish_report(spark, taxonomy_count_hospital(census, hospitals, providers, counts=r3),
+                        "taxonomy_count_hospital", schemas.TAXONOMY_COUNT_HOSPITAL, store=store)
+    written = [census, hospitals, providers, r1, r2, r3, r4]
+    sizes = [df.agg(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows"))
+             for t, df in zip(TABLES, written)]
     return reduce(DataFrame.unionByName, sizes)
 
 

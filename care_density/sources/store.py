@@ -4,7 +4,8 @@ A table ``name`` is a series of version folders under ``root/name``.  A
 write goes to a fresh folder; only after Spark has committed it is the
 version appended to the store's commit log (``root/_log``, small JSON files
 also written by Spark).  Versions are numbered by write time.  Readers open
-the newest logged version of a table,
+the newest logged version of a table (the log is partitioned by table name,
+so a lookup reads only that table's entries),
 so a failed write leaves the previous version current and a reader never
 sees half a table.  This is how stored tables are replaced without losing
 the old one, and it works on any file system Spark writes to.  One job
@@ -40,6 +41,14 @@ def _next_version() -> int:
     return _LAST_VERSION[0]
 
 
+def _log_entry(spark: SparkSession, name: str, version: int, path: str,
+               tag: int | None) -> DataFrame:
+    """One log row, built in the JVM (no Python worker for a single row)."""
+    return spark.range(0, 1, 1, 1).select(F.lit(name).alias("name"),
+                                 F.lit(version).cast("long").alias("version"),
+                                 F.lit(path).alias("path"), F.lit(tag).cast("long").alias("tag"))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -47,7 +56,8 @@ class TableStore:
         self.log_path = f"{self.root}/_log"
         if self.log_path not in _STARTED:
             # An empty append creates the log folder (or leaves it as it is).
-            spark.createDataFrame([], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+            (_log_entry(spark, "", 0, "", None).where(F.lit(False)).write.mode("append")
+             .partitionBy("name").json(self.log_path))
             _STARTED.add(self.log_path)
 
     def _newest(self, name: str) -> Row | None:
@@ -88,8 +98,8 @@ class TableStore:
         path = f"{self.root}/{name}/v{version:d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(name, version, path, tag)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_path)
+        (_log_entry(self.spark, name, version, path, tag)
+         .write.mode("append").partitionBy("name").json(self.log_path))
         return path
 
     def replace(self, df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:

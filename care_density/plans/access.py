@@ -76,6 +76,46 @@ def specialty_count_by_state(providers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("providers")))
 
 
+def zip_states(zip_state_counts: DataFrame) -> DataFrame:
+    """(zipcode, state): the practice state named by most loaded providers of
+    each ZIP, ties to the least state.  Takes providers counted per (ZIP,
+    state), so the busiest ZIP reaches this reduction as a handful of rows."""
+    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("state")))
+    return (zip_state_counts.groupBy("zipcode").agg(best.alias("_best"))
+            .select("zipcode", F.col("_best.state").alias("state")))
+
+
+def specialty_access_by_state(census: DataFrame, providers: DataFrame, top: int = 10) -> DataFrame:
+    """People per provider of each of the ``top`` most common primary
+    specialties in each practice state.
+
+    Providers count in the state where they practise.  The census has no
+    state, so each census ZIP is placed in the state most of its providers
+    name (``zip_states``); ZIPs without any loaded provider have no known
+    state and add to no state's people.  A state with providers but no
+    placed census ZIP has null ``pop`` and null ``people_per_provider``.
+
+    Providers are counted once per (ZIP, state, specialty) with map-side
+    partial aggregation; the specialty ranking, the state counts and the
+    ZIP placement all read that one aggregate, so the provider table is
+    scanned and shuffled once.  Only the ``top``-row leader list is
+    broadcast."""
+    base = (providers.groupBy(F.col(POSTAL).alias("zipcode"),
+                              F.col("businesspracticelocationstate").alias("state"), "taxonomycode1")
+            .agg(F.count(F.lit(1)).alias("n")))
+    per_specialty = base.groupBy("taxonomycode1").agg(F.sum("n").alias("providers"))
+    leaders = top_n(per_specialty, top, [F.col("providers").desc(), F.col("taxonomycode1").asc()])
+    counts = (base.join(F.broadcast(leaders.select("taxonomycode1")), "taxonomycode1", "left_semi")
+              .groupBy("state", "taxonomycode1").agg(F.sum("n").alias("providers")))
+    placed = zip_states(base.groupBy("zipcode", "state").agg(F.sum("n").alias("n")))
+    state_pop = (census.join(placed, "zipcode", "inner")
+                 .groupBy("state").agg(F.sum(F.col("pop").cast("bigint")).alias("pop")))
+    return (counts.join(state_pop, "state", "left")
+            .select("state", "taxonomycode1", "providers", "pop",
+                    F.try_divide(F.col("pop").cast("double"),
+                                 F.col("providers").cast("double")).alias("people_per_provider")))
+
+
 def doctors_by_state_county(hospitals: DataFrame) -> DataFrame:
     """County, state and grand-total rows in one ``rollup`` pass; ``grouping``
     tells a rolled-up level from a real null state or county."""
@@ -331,6 +371,11 @@ def specialty_count_by_state_job(spark, source_dir):
     return specialty_count_by_state(_load(spark, source_dir, "provider_file"))
 
 
+def specialty_access_by_state_job(spark, source_dir):
+    return specialty_access_by_state(_load(spark, source_dir, "census_file"),
+                                     _load(spark, source_dir, "provider_file"))
+
+
 def doctors_by_state_county_job(spark, source_dir):
     return doctors_by_state_county(_load(spark, source_dir, "hospital_file"))
 
@@ -419,7 +464,7 @@ def all_taxonomy_count_job(spark, source_dir):
                                     carry=schemas.TAXONOMY_COLUMNS[1:]))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 
 _B = REPORTS_SQL_BASE
 _PZ = "businesspracticelocationpostalcode"
@@ -456,6 +501,21 @@ SPECIALTY_COUNT_BY_STATE_SQL = f"""{_B}
 SELECT businesspracticelocationstate AS state, taxonomycode1, count(*) AS providers
 FROM providers GROUP BY ALL"""
 
+SPECIALTY_ACCESS_BY_STATE_SQL = f"""{_B},
+zs AS (SELECT zipcode, state FROM (
+         SELECT businesspracticelocationpostalcode AS zipcode,
+                businesspracticelocationstate AS state, count(*) AS n
+         FROM providers GROUP BY ALL)
+       QUALIFY row_number() OVER (PARTITION BY zipcode ORDER BY n DESC, state) = 1),
+sp AS (SELECT zs.state, sum(census.pop) AS pop FROM census JOIN zs USING (zipcode) GROUP BY zs.state),
+lead AS (SELECT taxonomycode1 FROM providers GROUP BY taxonomycode1
+         ORDER BY count(*) DESC, taxonomycode1 LIMIT 10),
+cnt AS (SELECT businesspracticelocationstate AS state, taxonomycode1, count(*) AS providers
+        FROM providers WHERE taxonomycode1 IN (SELECT taxonomycode1 FROM lead) GROUP BY ALL)
+SELECT cnt.state, cnt.taxonomycode1, cnt.providers, sp.pop,
+       CAST(sp.pop AS DOUBLE) / providers AS people_per_provider
+FROM cnt LEFT JOIN sp USING (state)"""
+
 DOCTORS_BY_STATE_COUNTY_SQL = f"""{_B}
 SELECT CASE grouping(state, countyname) WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END
          AS level, state, countyname, count(*) AS hospitals,

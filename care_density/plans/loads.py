@@ -215,10 +215,10 @@ def quarantine_hospitals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableStore(spark).replace(bad, "hospitals_quarantine")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 # The same rules written plainly in SQL over the raw deliveries, used by the
 # tests as an independent statement of each load.  They are CTE fragments
-# other reference queries build on.
+# other plain-SQL statements build on.
 
 _WS = r"[\x09-\x0D ]"
 

@@ -256,7 +256,7 @@ def impute_missing_doctor_counts_job(spark, source_dir):
                                         _raw(spark, source_dir, "provider_file"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 
 _B = REPORTS_SQL_BASE
 _PZ = "businesspracticelocationpostalcode"

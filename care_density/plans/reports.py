@@ -181,7 +181,7 @@ def doctors_by_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return doctors_by_zip(hospitals)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 # Written in the order the original jobs used (join hospitals to providers,
 # then count), so comparing with the count-first plans above checks that
 # rewrite.

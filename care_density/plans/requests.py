@@ -231,7 +231,7 @@ def approx_top_requested_specialties_job(spark: SparkSession, source_dir: str) -
     return approx_top_requested_specialties(_requests(spark, source_dir))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 
 REQUESTS_SQL_CTE = """
 req AS (SELECT DISTINCT ON (request_id) * FROM lookup_requests),

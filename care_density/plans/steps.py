@@ -185,7 +185,7 @@ def count_providers_by_hospital_taxonomy_job(spark: SparkSession, source_dir: st
                          "hospitalname", "x", "y", "count")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 
 _B = REPORTS_SQL_BASE
 _KEPT = ", ".join(schemas.PROVIDER_COLUMNS)

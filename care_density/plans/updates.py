@@ -149,7 +149,7 @@ def report_changes_after_update_job(spark: SparkSession, source_dir: str) -> Dat
     return report_changes(before, after)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 
 UPDATE_SQL_BASE = "WITH " + ", ".join([
     census_sql_cte(), census_sql_cte("census_batch", "census_update"),

@@ -76,7 +76,7 @@ def track_doctor_totals(spark: SparkSession, landing_dir: str, checkpoint_dir: s
     return store.read("doctor_totals")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 # After both deliveries the stream must equal the batch upsert of them.
 
 PROVIDER_DELIVERIES_SQL = UPSERT_PROVIDERS_SQL

@@ -153,7 +153,7 @@ def daily_late_share(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     return totals.withColumn("late_share", F.col("late") / F.col("requests"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ the same results in plain SQL (DuckDB)
 # The streamed results equal these batch statements over the whole log.
 
 REQUEST_ANSWERS_SQL = f"""{REPORTS_SQL_BASE}, {REQUESTS_SQL_CTE}

@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with DuckDB reference SQL."""
+"""Row-set comparison of a Spark result with DuckDB plain SQL."""
 
 from __future__ import annotations
 

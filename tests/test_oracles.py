@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB on that SQL.
+"""Every query with plain SQL gives the same rows as DuckDB on that SQL.
 
 The SQL states each rule plainly (window-based de-duplication, joins in the
 original order, brute-force distances), so agreement checks the Spark plans
@@ -59,6 +59,8 @@ CASES = {
     "specialty_rank_in_zip": (access.specialty_rank_in_zip_job, access.SPECIALTY_RANK_IN_ZIP_SQL),
     "top_specialties_overall": (access.top_specialties_overall_job,
                                 access.TOP_SPECIALTIES_OVERALL_SQL),
+    "specialty_access_by_state": (access.specialty_access_by_state_job,
+                                  access.SPECIALTY_ACCESS_BY_STATE_SQL),
     "specialty_count_by_state": (access.specialty_count_by_state_job,
                                  access.SPECIALTY_COUNT_BY_STATE_SQL),
     "doctors_by_state_county": (access.doctors_by_state_county_job,
@@ -143,12 +145,12 @@ ODD = sorted(n for n in CASES if n not in {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_plain_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_plain_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), sql, odd_dir)

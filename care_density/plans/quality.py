@@ -154,48 +154,94 @@ def affiliation_counts(provider_raw: DataFrame) -> DataFrame:
             .groupBy("providernumber").agg(F.count(F.lit(1)).alias("affiliated")))
 
 
-def _rate() -> F.Column:
-    return F.sum(F.col("numberofdoctors").cast("double")) / F.sum(F.col("affiliated").cast("double"))
-
-
-def _median() -> F.Column:
-    return F.percentile_approx("numberofdoctors", 0.5, 10000)
-
-
-def impute_missing_doctor_counts(hospital_raw: DataFrame, provider_raw: DataFrame) -> DataFrame:
+IMPUTE_METHODS = ("all_median", "state_median", "affiliations")
+
+
+def _fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per (fold, state) and per fold: doctors per affiliated provider (a
+    ratio of sums over hospitals named as an affiliation) and the median
+    reported count."""
+    named = F.col("affiliated") > 0
+    rate = (F.sum(F.when(named, F.col("numberofdoctors").cast("double")))
+            / F.sum(F.when(named, F.col("affiliated").cast("double"))))
+    median = F.percentile_approx("numberofdoctors", 0.5, 10000)
+    by_state = train.groupBy("fold", "state").agg(rate.alias("state_rate"),
+                                                  median.alias("state_median"))
+    pooled = train.groupBy("fold").agg(rate.alias("pooled_rate"), median.alias("pooled_median"))
+    return by_state, pooled
+
+
+def _estimate(rows: DataFrame, by_state: DataFrame, pooled: DataFrame) -> DataFrame:
+    """``rows`` (fold, state, affiliated, ...) with one estimate per method.
+    Each method falls back to the next simpler one where it has no figure."""
+    fitted = rows.join(by_state, ["fold", "state"], "left").join(pooled, "fold", "left")
+    all_median = F.col("pooled_median").cast("double")
+    state_median = F.coalesce(F.col("state_median").cast("double"), all_median)
+    rate = F.coalesce("state_rate", "pooled_rate")
+    by_links = F.when((F.col("affiliated") > 0) & rate.isNotNull(),
+                      F.round(F.col("affiliated") * rate))
+    return fitted.select("*", all_median.alias("est_all_median"),
+                         state_median.alias("est_state_median"),
+                         F.coalesce(by_links, state_median).alias("est_affiliations"),
+                         by_links.isNotNull().alias("_by_links"),
+                         F.col("state_median").isNotNull().alias("_by_state"))
+
+
+def impute_missing_doctor_counts(hospital_raw: DataFrame, provider_raw: DataFrame,
+                                 folds: int = 5) -> DataFrame:
     """Estimated doctors for hospitals with a number but no usable count.
 
-    Hospitals that report a count and are named as an affiliation give a
-    doctors-per-affiliated-provider rate per state (pooled over all states
-    where a state has none).  A hospital without a usable count gets
-    round(affiliated x rate) when providers name it, else the median reported
-    count of its state, else of all hospitals.  ``method`` says which.
+    Three estimators compete: the median reported count of all hospitals,
+    the median of the hospital's state, and round(affiliated x rate), where
+    ``affiliated`` counts providers naming the hospital as an affiliation and
+    ``rate`` is the state's (else the pooled) doctors per affiliated
+    provider.  Each is scored by ``folds``-fold cross-validation on the
+    hospitals that do report a count: a hospital's fold is a hash of its
+    number, and it is estimated from the other folds only.  The estimator
+    with the least mean absolute error is refitted on all reporting
+    hospitals and applied; ``cv_mae`` is its cross-validated error and
+    ``method`` the path that gave each row its value (a row falls back to a
+    simpler estimator where the chosen one has no figure).
+
+    Hospitals are thousands of rows at the largest scale, so copying each
+    reporting hospital into its ``folds - 1`` training folds stays small;
+    the provider side is reduced to one count per hospital number first.
+    Only the three error figures reach the driver.
     """
-    reported = clean_hospitals(hospital_raw)
+    links = affiliation_counts(provider_raw)
+    reported = (clean_hospitals(hospital_raw)
+                .join(links, "providernumber", "left")
+                .select("providernumber", "state", "numberofdoctors",
+                        F.coalesce("affiliated", F.lit(0)).alias("affiliated")))
     unreported = (hospital_raw
                   .where(F.col("providernumber").isNotNull() & (F.col("providernumber") != ""))
                   .join(reported.select("providernumber"), "providernumber", "left_anti"))
-    missing = keep_greatest(unreported.drop("numberofdoctors"), ["providernumber"])
-    links = affiliation_counts(provider_raw)
-    rated = reported.join(links, "providernumber", "inner")
-    state_rate = rated.groupBy("state").agg(_rate().alias("state_rate"))
-    state_median = reported.groupBy("state").agg(_median().alias("state_median"))
-    # Two pooled figures, gathered as scalars.
-    pooled = rated.agg(_rate().alias("r")).first()["r"]
-    pooled_median = reported.agg(_median().alias("m")).first()["m"]
-    base = (missing.join(links, "providernumber", "left")
-            .join(state_rate, "state", "left").join(state_median, "state", "left")
-            .withColumn("affiliated", F.coalesce("affiliated", F.lit(0))))
-    use_rate = F.coalesce("state_rate", F.lit(pooled).cast("double"))
-    use_median = F.coalesce("state_median", F.lit(pooled_median).cast("int"))
-    method = (F.when((F.col("affiliated") > 0) & use_rate.isNotNull(), F.lit("affiliations"))
-              .when(F.col("state_median").isNotNull(), F.lit("state_median"))
-              .when(use_median.isNotNull(), F.lit("all_median")))
-    estimate = (F.when(method == "affiliations",
-                       F.round(F.col("affiliated") * use_rate).cast("int"))
-                .otherwise(use_median))
-    return base.select("providernumber", "hospitalname", "state", "zipcode", "affiliated",
-                       estimate.alias("estimated_doctors"), method.alias("method"))
+    missing = (keep_greatest(unreported.drop("numberofdoctors"), ["providernumber"])
+               .join(links, "providernumber", "left")
+               .withColumn("affiliated", F.coalesce("affiliated", F.lit(0))))
+
+    own = F.pmod(F.xxhash64("providernumber"), F.lit(folds)).cast("int")
+    held = reported.withColumn("fold", own)
+    train = held.withColumn("fold", F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)),
+                                                       lambda f: f != F.col("fold"))))
+    scored = _estimate(held, *_fit(train))
+    truth = F.col("numberofdoctors").cast("double")
+    errors = scored.agg(*[F.avg(F.abs(F.col(f"est_{m}") - truth)).alias(m)
+                          for m in IMPUTE_METHODS]).first()
+    ranked = [(errors[m], i, m) for i, m in enumerate(IMPUTE_METHODS) if errors[m] is not None]
+    cv_mae, _, chosen = min(ranked) if ranked else (None, 0, "all_median")
+
+    everything = reported.withColumn("fold", F.lit(-1))
+    estimated = _estimate(missing.withColumn("fold", F.lit(-1)), *_fit(everything))
+    simpler = F.when(F.col("_by_state"), F.lit("state_median")).otherwise(F.lit("all_median"))
+    path = {"all_median": F.lit("all_median"),
+            "state_median": simpler,
+            "affiliations": F.when(F.col("_by_links"), F.lit("affiliations")).otherwise(simpler)}[chosen]
+    value = F.col(f"est_{chosen}")
+    return estimated.select("providernumber", "hospitalname", "state", "zipcode", "affiliated",
+                            value.cast("int").alias("estimated_doctors"),
+                            F.when(value.isNotNull(), path).alias("method"),
+                            F.lit(cv_mae).cast("double").alias("cv_mae"))
 
 
 # ------------------------------------------------------------------ jobs

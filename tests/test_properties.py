@@ -230,3 +230,53 @@ def test_imputation_covers_every_unreported_hospital(spark, odd_dir):
     for r in rows:
         assert (r["method"] is None) == (r["estimated_doctors"] is None)
         assert r["method"] in (None, "affiliations", "state_median", "all_median")
+
+
+def test_imputation_beats_or_matches_the_median_on_held_out_hospitals(spark, sf001):
+    """Hide the counts of a quarter of the reporting hospitals, impute them,
+    and compare with the true counts.  Choosing by cross-validation may cost
+    a little against the plain median of the other hospitals (selection
+    noise), never much."""
+    raw = read_delivery(spark, sf001, "hospital_file")
+    truth = loads.clean_hospitals(raw).select("providernumber", F.col("numberofdoctors").alias("truth"))
+    held = truth.where(F.pmod(F.xxhash64("providernumber", F.lit("held out")), F.lit(4)) == 0)
+    hidden = set(r[0] for r in held.select("providernumber").collect())
+    masked = raw.withColumn("numberofdoctors", F.when(F.col("providernumber").isin(*hidden), F.lit(""))
+                            .otherwise(F.col("numberofdoctors")))
+    est = {r["providernumber"]: r["estimated_doctors"] for r in quality.impute_missing_doctor_counts(
+        masked, read_delivery(spark, sf001, "provider_file")).collect()}
+    rows = {r[0]: r[1] for r in truth.collect()}
+    train = sorted(v for k, v in rows.items() if k not in hidden)
+    median = train[(len(train) - 1) // 2]
+    assert hidden and all(est[k] is not None for k in hidden)
+    mae = sum(abs(est[k] - rows[k]) for k in hidden) / len(hidden)
+    mae_median = sum(abs(median - rows[k]) for k in hidden) / len(hidden)
+    assert mae <= 1.1 * mae_median + 1e-9
+
+
+def test_imputation_uses_affiliations_when_they_predict_the_count(spark):
+    # Made-up hospitals whose reported doctors are exactly three per
+    # affiliated provider; the selector must find and use that rate.
+    hospital_rows, provider_rows = [], []
+    for i in range(40):
+        number, linked = f"H{i:05d}", 1 + i
+        hospital_rows.append((number, f"hospital {i}", None, None, "AA" if i % 2 else "BB",
+                              f"{10000 + i}", None, None, None, None, str(3 * linked)))
+        provider_rows += [(f"{i:04d}{j:06d}", number) for j in range(linked)]
+    for number, linked in (("M00001", 5), ("M00002", 10), ("M00003", 0)):
+        hospital_rows.append((number, number, None, None, "AA", "20000", None, None, None, None, ""))
+        provider_rows += [(f"9{number[1:]}{j:04d}", number) for j in range(linked)]
+    hospitals = spark.createDataFrame(
+        hospital_rows, "providernumber string, hospitalname string, address string, city string, "
+                       "state string, zipcode string, countyname string, x float, y float, "
+                       "phonenumber string, numberofdoctors string")
+    providers = spark.createDataFrame(provider_rows, "npi string, hospitalaffiliationccn1 string")
+    for c in ("hospitalaffiliationccn2", "hospitalaffiliationccn3", "hospitalaffiliationccn4",
+              "hospitalaffiliationccn5"):
+        providers = providers.withColumn(c, F.lit(None).cast("string"))
+    got = {r["providernumber"]: (r["estimated_doctors"], r["method"], r["cv_mae"])
+           for r in quality.impute_missing_doctor_counts(hospitals, providers).collect()}
+    assert got["M00001"][:2] == (15, "affiliations")
+    assert got["M00002"][:2] == (30, "affiliations")
+    assert got["M00003"][1] == "state_median"
+    assert got["M00001"][2] < 1.0

@@ -171,10 +171,16 @@ def _fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_state, pooled
 
 
-def _estimate(rows: DataFrame, by_state: DataFrame, pooled: DataFrame) -> DataFrame:
+def _estimate(rows: DataFrame, by_state: DataFrame, pooled: DataFrame | dict) -> DataFrame:
     """``rows`` (fold, state, affiliated, ...) with one estimate per method.
-    Each method falls back to the next simpler one where it has no figure."""
-    fitted = rows.join(by_state, ["fold", "state"], "left").join(pooled, "fold", "left")
+    Each method falls back to the next simpler one where it has no figure.
+    ``pooled`` is the per-fold frame, or the two figures of a single fit."""
+    fitted = rows.join(by_state, ["fold", "state"], "left")
+    if isinstance(pooled, dict):
+        fitted = fitted.select("*", F.lit(pooled["pooled_rate"]).cast("double").alias("pooled_rate"),
+                               F.lit(pooled["pooled_median"]).cast("int").alias("pooled_median"))
+    else:
+        fitted = fitted.join(pooled, "fold", "left")
     all_median = F.col("pooled_median").cast("double")
     state_median = F.coalesce(F.col("state_median").cast("double"), all_median)
     rate = F.coalesce("state_rate", "pooled_rate")
@@ -206,7 +212,7 @@ def impute_missing_doctor_counts(hospital_raw: DataFrame, provider_raw: DataFram
     Hospitals are thousands of rows at the largest scale, so copying each
     reporting hospital into its ``folds - 1`` training folds stays small;
     the provider side is reduced to one count per hospital number first.
-    Only the three error figures reach the driver.
+    Only the three error figures and the two pooled figures reach the driver.
     """
     links = affiliation_counts(provider_raw)
     reported = (clean_hospitals(hospital_raw)
@@ -231,8 +237,12 @@ def impute_missing_doctor_counts(hospital_raw: DataFrame, provider_raw: DataFram
     ranked = [(errors[m], i, m) for i, m in enumerate(IMPUTE_METHODS) if errors[m] is not None]
     cv_mae, _, chosen = min(ranked) if ranked else (None, 0, "all_median")
 
-    everything = reported.withColumn("fold", F.lit(-1))
-    estimated = _estimate(missing.withColumn("fold", F.lit(-1)), *_fit(everything))
+    by_state, pooled = _fit(reported.withColumn("fold", F.lit(-1)))
+    # One fold: its two pooled figures are gathered as scalars.
+    figures = pooled.first()
+    estimated = _estimate(missing.withColumn("fold", F.lit(-1)), by_state,
+                          figures.asDict() if figures else {"pooled_rate": None,
+                                                            "pooled_median": None})
     simpler = F.when(F.col("_by_state"), F.lit("state_median")).otherwise(F.lit("all_median"))
     path = {"all_median": F.lit("all_median"),
             "state_median": simpler,

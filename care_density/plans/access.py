@@ -228,14 +228,19 @@ def practice_coordinates(providers_with_xy: DataFrame) -> DataFrame:
         "npi", F.col(POSTAL).alias("zipcode"), xd.alias("lon"), yd.alias("lat"))
 
 
+def hospital_sites(hospitals: DataFrame) -> DataFrame:
+    """Loaded hospitals with both coordinates, as nearest-search targets
+    (id, lon, lat)."""
+    return hospitals.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+        F.col("providernumber").alias("id"), F.col("x").cast("double").alias("lon"),
+        F.col("y").cast("double").alias("lat"))
+
+
 def provider_distance_to_hospital(providers_with_xy: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Great-circle distance from each provider's practice to the nearest
     loaded hospital (ties to the least hospital number)."""
     practices = practice_coordinates(providers_with_xy)
-    sites = hospitals.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
-        F.col("providernumber").alias("id"), F.col("x").cast("double").alias("lon"),
-        F.col("y").cast("double").alias("lat"))
-    return nearest_target(practices, sites).select(
+    return nearest_target(practices, hospital_sites(hospitals)).select(
         "npi", "zipcode", F.col("nearest_id").alias("nearest_providernumber"), "distance_km")
 
 
@@ -269,6 +274,46 @@ def population_density_grid(census: DataFrame, providers_with_xy: DataFrame) ->
                         F.try_divide(F.col("pop").cast("double"), F.col("providers").cast("double"))))
 
 
+# Upper bounds, in km, of the distance bands of population_by_hospital_distance.
+DISTANCE_BANDS_KM = (10, 25, 50, 100)
+
+
+def zip_hospital_distance(census: DataFrame, providers_with_xy: DataFrame,
+                          hospitals: DataFrame) -> DataFrame:
+    """Every census ZIP with its location (``zip_centroids``; null when no
+    provider of the ZIP has readable coordinates) and the great-circle
+    distance to the nearest loaded hospital with coordinates (null when
+    there is none).  Each distinct location is searched once, on the grid."""
+    placed = census.join(zip_centroids(providers_with_xy), "zipcode", "left")
+    located = placed.where(F.col("lon").isNotNull()).select("zipcode", "lon", "lat")
+    near = nearest_target(located, hospital_sites(hospitals)).select(
+        "zipcode", F.col("nearest_id").alias("nearest_providernumber"), "distance_km")
+    return placed.join(near, "zipcode", "left")
+
+
+def population_by_hospital_distance(census: DataFrame, providers_with_xy: DataFrame,
+                                    hospitals: DataFrame) -> DataFrame:
+    """Census ZIPs and people by distance from the ZIP to the nearest loaded
+    hospital, in the bands of ``DISTANCE_BANDS_KM`` (a band holds distances
+    above the previous bound up to its own), beyond the last bound, and two
+    bands for ZIPs that cannot be measured: ``unplaced`` (no located
+    provider) and ``no_located_hospital``.  Every census ZIP is in exactly
+    one band, so the bands add up to the whole census."""
+    dist = F.col("distance_km")
+    band = F.when(F.col("lon").isNull(), F.lit("unplaced")).when(dist.isNull(),
+                                                              F.lit("no_located_hospital"))
+    upper = None
+    for bound in DISTANCE_BANDS_KM:
+        band = band.when(dist <= bound, F.lit(f"within_{bound}km"))
+        upper = (F.when(dist <= bound, F.lit(float(bound))) if upper is None
+                 else upper.when(dist <= bound, F.lit(float(bound))))
+    band = band.otherwise(F.lit(f"over_{DISTANCE_BANDS_KM[-1]}km"))
+    return (zip_hospital_distance(census, providers_with_xy, hospitals)
+            .groupBy(band.alias("band"), upper.alias("upper_km"))
+            .agg(F.count(F.lit(1)).alias("zips"),
+                 F.coalesce(F.sum(F.col("pop").cast("bigint")), F.lit(0)).alias("pop")))
+
+
 def zip_access_profile(census: DataFrame, hospitals: DataFrame, providers: DataFrame) -> DataFrame:
     """One wide row per census ZIP.  ``ratio`` is the flagship report's value:
     it exists exactly where the ZIP has a loaded hospital."""
@@ -458,6 +503,13 @@ def population_density_grid_job(spark, source_dir):
                                    _load(spark, source_dir, "provider_file", carry=carry))
 
 
+def population_by_hospital_distance_job(spark, source_dir):
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    return population_by_hospital_distance(_load(spark, source_dir, "census_file"),
+                                           _load(spark, source_dir, "provider_file", carry=carry),
+                                           _load(spark, source_dir, "hospital_file"))
+
+
 def all_taxonomy_count_job(spark, source_dir):
     return all_taxonomy_count(_load(spark, source_dir, "census_file"),
                               _load(spark, source_dir, "provider_file",

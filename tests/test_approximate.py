@@ -126,3 +126,37 @@ def test_density_grid_places_each_located_zip_once(spark, sf001):
     assert sum(r["zips"] for r in grid) == len(placed)
     assert sum(r["pop"] for r in grid) == sum(p or 0 for p in placed.values())
     assert sum(r["providers"] for r in grid) == practices.count()
+
+
+def test_distance_bands_match_a_brute_force_search(spark, sf001):
+    """Every census ZIP lands in one band; located ZIPs are banded by a
+    direct search over all hospital sites from the same ZIP locations."""
+    census = loads.clean_census(read_delivery(spark, sf001, "census_file"))
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    providers = loads.clean_providers(read_delivery(spark, sf001, "provider_file"), carry=carry)
+    hospitals = loads.clean_hospitals(read_delivery(spark, sf001, "hospital_file"))
+    centroids = {r["zipcode"]: (r["lon"], r["lat"]) for r in access.zip_centroids(providers).collect()}
+    sites = [(r["lon"], r["lat"]) for r in access.hospital_sites(hospitals).collect()]
+
+    def km(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        h = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin((math.radians(b[0]) - math.radians(a[0])) / 2) ** 2)
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    want = {}
+    for r in census.collect():
+        if r["zipcode"] not in centroids:
+            band = "unplaced"
+        elif not sites:
+            band = "no_located_hospital"
+        else:
+            d = min(km(centroids[r["zipcode"]], s) for s in sites)
+            band = next((f"within_{b}km" for b in access.DISTANCE_BANDS_KM if d <= b),
+                        f"over_{access.DISTANCE_BANDS_KM[-1]}km")
+        zips, pop = want.get(band, (0, 0))
+        want[band] = (zips + 1, pop + (r["pop"] or 0))
+    got = {r["band"]: (r["zips"], r["pop"])
+           for r in access.population_by_hospital_distance(census, providers, hospitals).collect()}
+    assert got == want
+    assert sum(z for z, _ in got.values()) == census.count()

@@ -314,6 +314,33 @@ def population_by_hospital_distance(census: DataFrame, providers_with_xy: DataFr
                  F.coalesce(F.sum(F.col("pop").cast("bigint")), F.lit(0)).alias("pop")))
 
 
+def hospital_catchment_ratio(census: DataFrame, providers_with_xy: DataFrame,
+                             hospitals: DataFrame) -> DataFrame:
+    """People per reported doctor in each loaded hospital's catchment: the
+    located census ZIPs whose nearest loaded hospital it is (ties to the
+    least hospital number, so of several hospitals at one spot only the
+    least number has a catchment).  Unlike the ZIP report, ZIPs without a
+    hospital of their own count too.  Every loaded hospital has a row;
+    one without coordinates or nearer ZIPs has zero ZIPs and people.
+
+    The catchment sum is a partial aggregation over ZIPs, so a hospital that
+    is nearest to a third of the country still arrives as one row per map
+    task."""
+    zips = (zip_hospital_distance(census, providers_with_xy, hospitals)
+            .where(F.col("nearest_providernumber").isNotNull())
+            .groupBy(F.col("nearest_providernumber").alias("providernumber"))
+            .agg(F.count(F.lit(1)).alias("catchment_zips"),
+                 F.coalesce(F.sum(F.col("pop").cast("bigint")), F.lit(0)).alias("catchment_pop")))
+    return (hospitals.select("providernumber", "hospitalname", "zipcode", "numberofdoctors")
+            .join(zips, "providernumber", "left")
+            .select("providernumber", "hospitalname", "zipcode", "numberofdoctors",
+                    F.coalesce("catchment_zips", F.lit(0)).alias("catchment_zips"),
+                    F.coalesce("catchment_pop", F.lit(0)).alias("catchment_pop"))
+            .withColumn("people_per_doctor",
+                        F.try_divide(F.col("catchment_pop").cast("double"),
+                                     F.col("numberofdoctors").cast("double"))))
+
+
 def zip_access_profile(census: DataFrame, hospitals: DataFrame, providers: DataFrame) -> DataFrame:
     """One wide row per census ZIP.  ``ratio`` is the flagship report's value:
     it exists exactly where the ZIP has a loaded hospital."""
@@ -510,6 +537,13 @@ def population_by_hospital_distance_job(spark, source_dir):
                                            _load(spark, source_dir, "hospital_file"))
 
 
+def hospital_catchment_ratio_job(spark, source_dir):
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    return hospital_catchment_ratio(_load(spark, source_dir, "census_file"),
+                                    _load(spark, source_dir, "provider_file", carry=carry),
+                                    _load(spark, source_dir, "hospital_file"))
+
+
 def all_taxonomy_count_job(spark, source_dir):
     return all_taxonomy_count(_load(spark, source_dir, "census_file"),
                               _load(spark, source_dir, "provider_file",

@@ -160,3 +160,36 @@ def test_distance_bands_match_a_brute_force_search(spark, sf001):
            for r in access.population_by_hospital_distance(census, providers, hospitals).collect()}
     assert got == want
     assert sum(z for z, _ in got.values()) == census.count()
+
+
+def test_catchments_match_a_brute_force_search(spark, odd_dir):
+    """Each located census ZIP is given to its nearest hospital site by a
+    direct search (ties to the least hospital number), from the same ZIP
+    locations; the catchment sums must agree."""
+    census = loads.clean_census(read_delivery(spark, odd_dir, "census_file"))
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    providers = loads.clean_providers(read_delivery(spark, odd_dir, "provider_file"), carry=carry)
+    hospitals = loads.clean_hospitals(read_delivery(spark, odd_dir, "hospital_file"))
+    centroids = {r["zipcode"]: (r["lon"], r["lat"]) for r in access.zip_centroids(providers).collect()}
+    sites = [(r["id"], r["lon"], r["lat"]) for r in access.hospital_sites(hospitals).collect()]
+
+    def km(lon1, lat1, lon2, lat2):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        h = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin((math.radians(lon2) - math.radians(lon1)) / 2) ** 2)
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    want = {}
+    for r in census.collect():
+        if r["zipcode"] in centroids and sites:
+            lon, lat = centroids[r["zipcode"]]
+            _, best = min((km(lon, lat, s[1], s[2]), s[0]) for s in sites)
+            zips, pop = want.get(best, (0, 0))
+            want[best] = (zips + 1, pop + (r["pop"] or 0))
+    got = access.hospital_catchment_ratio(census, providers, hospitals).collect()
+    assert len(got) == hospitals.count()
+    assert {r["providernumber"]: (r["catchment_zips"], r["catchment_pop"])
+            for r in got if r["catchment_zips"]} == want
+    for r in got:
+        if r["numberofdoctors"]:
+            assert r["people_per_doctor"] == r["catchment_pop"] / r["numberofdoctors"]

@@ -13,6 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from care_density import schemas
 from care_density.operators.components import connected_components
 from care_density.operators.keyed import keep_greatest, upsert
 from care_density.operators.nearest import nearest_neighbour, nearest_target
@@ -280,3 +281,68 @@ def test_imputation_uses_affiliations_when_they_predict_the_count(spark):
     assert got["M00002"][:2] == (30, "affiliations")
     assert got["M00003"][1] == "state_median"
     assert got["M00001"][2] < 1.0
+
+
+def test_hot_keys_give_exact_results(spark):
+    """One NPI and one ZIP each hold a third of all rows, spread over many
+    input partitions; loads and counts must still equal a direct computation.
+    Every row here is made up for the test."""
+    names = schemas.PROVIDER_RAW_NAMES
+    specialties = ["family medicine", "nurse practitioner", "dentist", "pharmacist"]
+    states = ["AA", "BB", "CC"]
+    raw_rows = []
+    for i in range(1800):
+        hot_npi, hot_zip = i % 3 == 0, i % 3 == 1
+        values = dict.fromkeys(names)
+        values.update({
+            "npi": "1000000000" if hot_npi else f"{2000000000 + i}",
+            "credential": "md", "businesspracticelocationline1": f"{i} main st",
+            "businesspracticelocationcity": "town",
+            "businesspracticelocationstate": states[i % 3] if not hot_zip else "AA",
+            schemas.POSTAL: "55555" if hot_zip else f"{10000 + i % 40:05d}",
+            "businesspracticelocationtelephonenumber": f"555{i:07d}",
+            "taxonomycode1": specialties[i % 4]})
+        raw_rows.append(tuple(values[n] for n in names))
+    raw = spark.createDataFrame(raw_rows, schemas.PROVIDERS_RAW).repartition(16)
+    census_rows = [("55555", 1, 90000)] + [(f"{10000 + z:05d}", 2, 1000 * z) for z in range(40)]
+    census = spark.createDataFrame(census_rows, "zipcode string, meanincome int, pop int")
+
+    providers = loads.clean_providers(raw)
+    kept = {}
+    for r in raw_rows:
+        row = dict(zip(names, r))
+        key = row["npi"]
+        cols = tuple(row[c] for c in schemas.PROVIDER_COLUMNS if c != "npi")
+        kept[key] = max(kept.get(key, cols), cols, key=lambda t: [_null_lowest(v) for v in t])
+    assert sorted(tuple(r) for r in providers.select(*schemas.PROVIDER_COLUMNS).collect()) == \
+        sorted((k, *v) for k, v in kept.items())
+
+    loaded = [dict(zip([c for c in schemas.PROVIDER_COLUMNS if c != "npi"], v)) for v in kept.values()]
+    want_counts = {}
+    for p in loaded:
+        key = (p[schemas.POSTAL], p["taxonomycode1"])
+        want_counts[key] = want_counts.get(key, 0) + 1
+    got_counts = {(r["zipcode"], r["taxonomycode1"]): r["count"]
+                  for r in reports.taxonomy_count(census, providers).collect()}
+    assert got_counts == want_counts
+    assert sum(n for (z, _), n in got_counts.items() if z == "55555") == 600
+
+    by_zip_state = {}
+    for p in loaded:
+        key = (p[schemas.POSTAL], p["businesspracticelocationstate"])
+        by_zip_state[key] = by_zip_state.get(key, 0) + 1
+    placed = {}
+    for (z, s), n in by_zip_state.items():
+        if z not in placed or (-n, s) < (-by_zip_state[(z, placed[z])], placed[z]):
+            placed[z] = s
+    state_pop = {}
+    for z, _, pop in census_rows:
+        if z in placed:
+            state_pop[placed[z]] = state_pop.get(placed[z], 0) + pop
+    want_access = {}
+    for p in loaded:
+        key = (p["businesspracticelocationstate"], p["taxonomycode1"])
+        want_access[key] = want_access.get(key, 0) + 1
+    got_access = {(r["state"], r["taxonomycode1"]): (r["providers"], r["pop"])
+                  for r in access.specialty_access_by_state(census, providers).collect()}
+    assert got_access == {k: (n, state_pop.get(k[0])) for k, n in want_access.items()}

@@ -50,13 +50,16 @@ def _first_side(targets: DataFrame) -> float:
 
 
 def _search(spots: DataFrame, targets: DataFrame, first_side: float | None,
-            skip_same_spot: bool) -> DataFrame:
+            skip_same_spot: bool, by: list[str] | None = None) -> DataFrame:
     """(lon, lat, nearest_id, distance_km) for every spot (lon, lat, ux, uy, uz)
-    that has a target; targets are (tlon, tlat, tid, tux, tuy, tuz).
+    that has a target; targets are (tlon, tlat, tid, tux, tuy, tuz).  With
+    ``by``, both sides carry those columns and a spot only meets targets of
+    equal ``by`` values (they join with the cube key).
 
     Each target is copied into the 27 cells around its own, so the query
     side joins on its own cell without being multiplied; the copied target
     side is the one Spark broadcasts when it is small."""
+    by = list(by or [])
     found = []
     pending = spots
     side = first_side if first_side is not None else _first_side(targets)
@@ -64,22 +67,23 @@ def _search(spots: DataFrame, targets: DataFrame, first_side: float | None,
         whole = side >= 2.0
         near = _cells(targets, side, prefix="t").select(
             "*", F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])).alias("_o"))
-        near = near.select("tlon", "tlat", "tid", *[f"t{a}" for a in _AXES],
+        near = near.select(*by, "tlon", "tlat", "tid", *[f"t{a}" for a in _AXES],
                            *[(F.col(f"c{a}") + F.col("_o")[i]).alias(f"c{a}")
                              for i, a in enumerate(_AXES)])
-        pairs = _cells(pending, side).join(near, [f"c{a}" for a in _AXES])
+        pairs = _cells(pending, side).join(near, [*by, *[f"c{a}" for a in _AXES]])
         if skip_same_spot:
             pairs = pairs.where((F.col("lon") != F.col("tlon")) | (F.col("lat") != F.col("tlat")))
         dist = haversine_km(F.col("lon"), F.col("lat"), F.col("tlon"), F.col("tlat"))
         chord = F.sqrt(sum(F.pow(F.col(a) - F.col(f"t{a}"), 2) for a in _AXES))
-        best = pairs.groupBy("lon", "lat").agg(
+        best = pairs.groupBy(*by, "lon", "lat").agg(
             F.min(F.struct(dist.alias("d"), F.col("tid").alias("tid"), chord.alias("c"))).alias("_b"))
         settled = best.where(F.lit(whole) | (F.col("_b.c") <= F.lit(side))).checkpoint()
-        found.append(settled.select("lon", "lat", F.col("_b.tid").alias("nearest_id"),
+        found.append(settled.select(*by, "lon", "lat", F.col("_b.tid").alias("nearest_id"),
                                     F.col("_b.d").alias("distance_km")))
         if whole:
             break
-        pending = pending.join(settled.select("lon", "lat"), ["lon", "lat"], "left_anti").checkpoint()
+        pending = pending.join(settled.select(*by, "lon", "lat"), [*by, "lon", "lat"],
+                               "left_anti").checkpoint()
         if pending.limit(1).count() == 0:
             break
         side = min(2.0, side * 3.0)
@@ -89,14 +93,14 @@ def _search(spots: DataFrame, targets: DataFrame, first_side: float | None,
     return out
 
 
-def _target_spots(targets: DataFrame) -> DataFrame:
-    spots = (targets.groupBy("lon", "lat")
+def _target_spots(targets: DataFrame, by: list[str] | None = None) -> DataFrame:
+    spots = (targets.groupBy(*(by or []), "lon", "lat")
              .agg(F.min("id").alias("tid"), F.count(F.lit(1)).alias("n")))
     return _with_unit(spots)
 
 
-def _as_targets(spots: DataFrame) -> DataFrame:
-    return spots.select(F.col("lon").alias("tlon"), F.col("lat").alias("tlat"), "tid",
+def _as_targets(spots: DataFrame, by: list[str] | None = None) -> DataFrame:
+    return spots.select(*(by or []), F.col("lon").alias("tlon"), F.col("lat").alias("tlat"), "tid",
                         *[F.col(a).alias(f"t{a}") for a in _AXES])
 
 
@@ -128,14 +132,16 @@ def nearest_neighbour(points: DataFrame, first_side: float | None = None) -> Dat
 
 
 def nearest_target(queries: DataFrame, targets: DataFrame,
-                   first_side: float | None = None) -> DataFrame:
+                   first_side: float | None = None, by: list[str] | None = None) -> DataFrame:
     """Each query row (any columns with lon, lat) with ``nearest_id`` and
     ``distance_km``: the nearest target point (id, lon, lat), ties to the
     least target id.  Each distinct query coordinate is searched once;
     queries are never paired with each other, and with no target there is
-    no row."""
+    no row.  With ``by`` (columns on both sides), a query's nearest target
+    is searched among targets with the same non-null ``by`` values only."""
+    by = list(by or [])
     work_root(queries.sparkSession)
-    spots = _with_unit(queries.select("lon", "lat").distinct()).checkpoint()
-    target_spots = _as_targets(_target_spots(targets)).checkpoint()
-    found = _search(spots, target_spots, first_side, skip_same_spot=False)
-    return queries.join(found, ["lon", "lat"])
+    spots = _with_unit(queries.select(*by, "lon", "lat").distinct()).checkpoint()
+    target_spots = _as_targets(_target_spots(targets, by), by).checkpoint()
+    found = _search(spots, target_spots, first_side, skip_same_spot=False, by=by)
+    return queries.join(found, [*by, "lon", "lat"])

@@ -215,9 +215,10 @@ def provider_practice_grid(providers_with_xy: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("providers")))
 
 
-def practice_coordinates(providers_with_xy: DataFrame) -> DataFrame:
+def practice_coordinates(providers_with_xy: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Loaded providers whose practice x and y (text) read, after trimming
-    spaces, as finite decimal numbers: (npi, zipcode, lon, lat)."""
+    spaces, as finite decimal numbers: (npi, zipcode, lon, lat), plus the
+    ``carry`` columns."""
     number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     x = F.trim(F.col("businesspracticelocationx"))
     y = F.trim(F.col("businesspracticelocationy"))
@@ -225,7 +226,7 @@ def practice_coordinates(providers_with_xy: DataFrame) -> DataFrame:
     finite = (x.rlike(number) & y.rlike(number) & ~F.isnan(xd) & ~F.isnan(yd)
               & (F.abs(xd) < float("inf")) & (F.abs(yd) < float("inf")))
     return providers_with_xy.where(finite).select(
-        "npi", F.col(POSTAL).alias("zipcode"), xd.alias("lon"), yd.alias("lat"))
+        "npi", F.col(POSTAL).alias("zipcode"), xd.alias("lon"), yd.alias("lat"), *(carry or []))
 
 
 def hospital_sites(hospitals: DataFrame) -> DataFrame:
@@ -341,6 +342,33 @@ def hospital_catchment_ratio(census: DataFrame, providers_with_xy: DataFrame,
                                      F.col("numberofdoctors").cast("double"))))
 
 
+def specialty_travel_distance(census: DataFrame, providers_with_xy: DataFrame,
+                              top: int = 10) -> DataFrame:
+    """For each located census ZIP and each of the ``top`` most common
+    primary specialties: the great-circle distance from the ZIP's location
+    (``zip_centroids``) to the nearest practice of that specialty, and its
+    provider (ties to the least NPI).  ZIPs without a located provider have
+    no location and no rows.
+
+    The leader list is a ``top``-row result; each located ZIP is paired with
+    it by exploding a literal array, and the nearest search runs per
+    specialty on the cube grid (the specialty joins with the cube key), so
+    no ZIP is ever compared with all practices."""
+    leaders = [r["taxonomycode1"] for r in top_specialties_overall(providers_with_xy, top).collect()]
+    if not leaders:
+        return census.where(F.lit(False)).select(
+            "zipcode", F.col("zipcode").alias("taxonomycode1"), "pop",
+            F.col("zipcode").alias("nearest_npi"), F.lit(0.0).alias("distance_km"))
+    practices = (practice_coordinates(providers_with_xy, carry=["taxonomycode1"])
+                 .where(F.col("taxonomycode1").isin(*leaders))
+                 .select(F.col("npi").alias("id"), "lon", "lat", "taxonomycode1"))
+    located = census.join(zip_centroids(providers_with_xy), "zipcode").select(
+        "zipcode", "pop", "lon", "lat",
+        F.explode(F.array(*[F.lit(v) for v in leaders])).alias("taxonomycode1"))
+    return nearest_target(located, practices, by=["taxonomycode1"]).select(
+        "zipcode", "taxonomycode1", "pop", F.col("nearest_id").alias("nearest_npi"), "distance_km")
+
+
 def zip_access_profile(census: DataFrame, hospitals: DataFrame, providers: DataFrame) -> DataFrame:
     """One wide row per census ZIP.  ``ratio`` is the flagship report's value:
     it exists exactly where the ZIP has a loaded hospital."""
@@ -544,6 +572,12 @@ def hospital_catchment_ratio_job(spark, source_dir):
                                     _load(spark, source_dir, "hospital_file"))
 
 
+def specialty_travel_distance_job(spark, source_dir):
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    return specialty_travel_distance(_load(spark, source_dir, "census_file"),
+                                     _load(spark, source_dir, "provider_file", carry=carry))
+
+
 def all_taxonomy_count_job(spark, source_dir):
     return all_taxonomy_count(_load(spark, source_dir, "census_file"),
                               _load(spark, source_dir, "provider_file",

@@ -193,3 +193,36 @@ def test_catchments_match_a_brute_force_search(spark, odd_dir):
     for r in got:
         if r["numberofdoctors"]:
             assert r["people_per_doctor"] == r["catchment_pop"] / r["numberofdoctors"]
+
+
+def test_specialty_distances_match_a_brute_force_search(spark, odd_dir):
+    """Nearest practice of each leading specialty from each located ZIP,
+    against a direct search over all practices of that specialty."""
+    census = loads.clean_census(read_delivery(spark, odd_dir, "census_file"))
+    carry = ["businesspracticelocationx", "businesspracticelocationy"]
+    providers = loads.clean_providers(read_delivery(spark, odd_dir, "provider_file"), carry=carry)
+    leaders = [r["taxonomycode1"] for r in access.top_specialties_overall(providers, 3).collect()]
+    centroids = {r["zipcode"]: (r["lon"], r["lat"]) for r in access.zip_centroids(providers).collect()}
+    practices = access.practice_coordinates(providers, carry=["taxonomycode1"]).collect()
+
+    def km(lon1, lat1, lon2, lat2):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        h = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin((math.radians(lon2) - math.radians(lon1)) / 2) ** 2)
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    want = {}
+    for r in census.collect():
+        if r["zipcode"] not in centroids:
+            continue
+        lon, lat = centroids[r["zipcode"]]
+        for s in leaders:
+            cands = [(km(lon, lat, p["lon"], p["lat"]), p["npi"]) for p in practices
+                     if p["taxonomycode1"] == s]
+            if cands:
+                want[(r["zipcode"], s)] = min(cands)
+    got = {(r["zipcode"], r["taxonomycode1"]): (r["distance_km"], r["nearest_npi"])
+           for r in access.specialty_travel_distance(census, providers, top=3).collect()}
+    assert set(got) == set(want)
+    for key, (d, npi) in want.items():
+        assert abs(got[key][0] - d) <= 1e-6 and got[key][1] == npi

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from care_density.functions.geo import haversine_km, unit_vector
@@ -61,7 +61,7 @@ def _search(spots: DataFrame, targets: DataFrame, first_side: float | None,
     side is the one Spark broadcasts when it is small."""
     by = list(by or [])
     found = []
-    pending = spots
+    pending, pending_rows = spots, None
     side = first_side if first_side is not None else _first_side(targets)
     while True:
         whole = side >= 2.0
@@ -77,14 +77,21 @@ def _search(spots: DataFrame, targets: DataFrame, first_side: float | None,
         chord = F.sqrt(sum(F.pow(F.col(a) - F.col(f"t{a}"), 2) for a in _AXES))
         best = pairs.groupBy(*by, "lon", "lat").agg(
             F.min(F.struct(dist.alias("d"), F.col("tid").alias("tid"), chord.alias("c"))).alias("_b"))
-        settled = best.where(F.lit(whole) | (F.col("_b.c") <= F.lit(side))).checkpoint()
+        # Settled spots are pending spots, so the search is over when as
+        # many settle as were pending; both counts are observed while the
+        # checkpoints are written, costing no extra job.
+        settled_rows = Observation()
+        settled = (best.where(F.lit(whole) | (F.col("_b.c") <= F.lit(side)))
+                   .observe(settled_rows, F.count(F.lit(1)).alias("n")).checkpoint())
         found.append(settled.select(*by, "lon", "lat", F.col("_b.tid").alias("nearest_id"),
                                     F.col("_b.d").alias("distance_km")))
-        if whole:
+        if whole or (pending_rows is not None
+                     and settled_rows.get["n"] == pending_rows.get["n"]):
             break
-        pending = pending.join(settled.select(*by, "lon", "lat"), [*by, "lon", "lat"],
-                               "left_anti").checkpoint()
-        if pending.limit(1).count() == 0:
+        pending_rows = Observation()
+        pending = (pending.join(settled.select(*by, "lon", "lat"), [*by, "lon", "lat"], "left_anti")
+                   .observe(pending_rows, F.count(F.lit(1)).alias("n")).checkpoint())
+        if pending_rows.get["n"] == 0:
             break
         side = min(2.0, side * 3.0)
     out = found[0]

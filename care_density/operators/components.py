@@ -15,7 +15,7 @@ keeps the plan short and lets a lost executor recompute one round only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from care_density.session import work_root
@@ -37,12 +37,15 @@ def connected_components(nodes: DataFrame, memberships: DataFrame,
                        .groupBy("group").agg(F.min("component").alias("_g")))
         offered = (members.join(group_label, "group")
                    .groupBy("node").agg(F.min("_g").alias("_offer")))
+        # Moved labels are counted while the round is checkpointed.
+        moved = Observation()
         updated = (labels.join(offered, "node", "left")
                    .select("node", F.least("component", F.coalesce("_offer", "component"))
                            .alias("component"),
                            (F.col("_offer") < F.col("component")).alias("_moved"))
+                   .observe(moved, F.count_if(F.col("_moved")).alias("n"))
                    .checkpoint())
-        if updated.where(F.col("_moved")).limit(1).count() == 0:
-            return updated.drop("_moved")
         labels = updated.drop("_moved")
+        if moved.get["n"] == 0:
+            return labels
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

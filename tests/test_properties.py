@@ -8,6 +8,7 @@ computation over the same rows.
 from __future__ import annotations
 
 import math
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -346,3 +347,13 @@ def test_hot_keys_give_exact_results(spark):
     got_access = {(r["state"], r["taxonomycode1"]): (r["providers"], r["pop"])
                   for r in access.specialty_access_by_state(census, providers).collect()}
     assert got_access == {k: (n, state_pop.get(k[0])) for k, n in want_access.items()}
+
+
+def test_a_long_chain_of_records_is_one_component(spark):
+    """2000 records in random order, each sharing a value with the next only."""
+    order = list(range(2000))
+    random.Random(3).shuffle(order)
+    rows = [(node, link) for link, pair in enumerate(zip(order, order[1:])) for node in pair]
+    nodes = spark.createDataFrame([(n,) for n in order], "node long")
+    labels = connected_components(nodes, spark.createDataFrame(rows, "node long, group long"))
+    assert {tuple(r) for r in labels.collect()} == {(n, 0) for n in order}

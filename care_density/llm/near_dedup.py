@@ -46,19 +46,24 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
+class WordHashes(dict):
+    """The hash of each word, computed when it is first met."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return value
+
+
 class Shingler:
     """The sorted distinct shingle hashes of texts."""
 
     def __init__(self) -> None:
-        self.words: dict[bytes, int] = {}
+        self.words = WordHashes()
 
     def word_hashes(self, words: list[bytes]) -> np.ndarray:
-        known = self.words
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words) - known.keys():
-            known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        return np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
 
     def shingles(self, text: str) -> np.ndarray:
         """Shorter texts are one shingle as a whole; without words there is none."""

@@ -29,6 +29,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,10 @@ from care_density.operators.components import connected_components
 
 SHINGLE = 5
 PERCENT = 80                    # least similarity of linked documents, in hundredths
-BUCKET_SHINGLES = 4_000_000     # shingles counted together
-REMEMBERED_WORDS = 1_000_000
+BUCKET_SHINGLES = 5_000_000     # shingles counted together
+BATCH_DOCUMENTS = 20_000        # documents numbered together, by two bytes
+REMEMBERED_WORDS = 400_000
+TASK_LINKS = 1_000_000          # links whose components one task finds; more take rounds of joins
 GROUP_DOCUMENTS = 2000          # documents joined inside one task
 # Odd multipliers, one for each word of a shingle.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -89,13 +92,15 @@ def run_lengths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.r_[starts, len(values)])
 
 
-# Two kinds of rows travel together.  The shingles of a bucket: sets (each
-# once, 8 bytes), how many shingles of each follow, and the shingles without the
-# bits that the bucket gives (5 bytes).  And documents, bucket < 0: ids, sets,
-# sizes.  ``part`` is where the sets meet again.
-_TRAVEL = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("ids", pa.binary()),
-                     ("sets", pa.binary()), ("counts", pa.binary()), ("shingles", pa.binary())])
-_TRAVEL_SQL = "bucket int, part int, ids binary, sets binary, counts binary, shingles binary"
+# Two kinds of rows travel together.  The shingles of a bucket that a batch of
+# documents has: for each the document's place in the batch (2 bytes), how many
+# documents have it (4 bytes, once known) and the hash without the bits that the
+# bucket gives (5 bytes).  And the documents of a batch, bucket -1: their ids,
+# the hash of their set, its size and the place of the document that stands for
+# the set in the batch.
+_TRAVEL = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("places", pa.binary()),
+                     ("counts", pa.binary()), ("shingles", pa.binary()), ("ids", pa.binary())])
+_TRAVEL_SQL = "bucket int, batch long, places binary, counts binary, shingles binary, ids binary"
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -104,36 +109,48 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
         schema=schema)
 
 
-def _to_buckets(bits: int, parts: int):
+def five_bytes(values: np.ndarray) -> bytes:
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def from_five_bytes(data: bytes) -> np.ndarray:
+    eight = np.zeros((len(data) // 5, 8), np.uint8)
+    eight[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return eight.view("<u8").ravel()
+
+
+def _to_buckets(bits: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            sets, documents = {}, []
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-                own = shingler.shingles(text.as_py() or "")
-                name = int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(),
-                                      "little", signed=True)
-                documents.append((doc_id, name, len(own)))
-                if len(own):
-                    sets[name] = own
-            table = np.array(documents, np.int64).reshape(-1, 3)
-            out = [(-1, part, *(packed(c, "<i8") for c in table[table[:, 1] % parts == part].T), None)
-                   for part in np.unique(table[:, 1] % parts).tolist()]
-            if sets:
-                shingles = np.concatenate(list(sets.values()))
-                owner = np.repeat(np.fromiter(sets, np.int64, len(sets)), [*map(len, sets.values())])
-                bucket = (shingles >> np.uint64(63) >> np.uint64(1) if not bits
-                          else shingles >> np.uint64(64 - bits)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                starts, sizes = run_lengths(bucket[order])
-                for at, size in zip(starts, sizes):
-                    mine = order[at:at + size]
-                    first, counts = run_lengths(owner[mine])
-                    low = (shingles[mine] << np.uint64(bits) >> np.uint64(24)).astype("<u8")
-                    out.append((int(bucket[mine[0]]), None, None, packed(owner[mine][first], "<i8"),
-                                packed(counts, "<i4"),
-                                low.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()))
-            yield _rows(out, _TRAVEL)
+            for at in range(0, batch.num_rows, BATCH_DOCUMENTS):
+                number += 1
+                yield dealt(number, batch.slice(at, BATCH_DOCUMENTS), shingler)
+
+    def dealt(number: int, batch: pa.RecordBatch, shingler: Shingler) -> pa.RecordBatch:
+        first, sets, documents = {}, [], []
+        for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
+            own = shingler.shingles(text.as_py() or "")
+            name = int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(),
+                                  "little", signed=True)
+            if name not in first:
+                first[name] = len(sets)
+                sets.append(own)
+            documents.append((doc_id, name, len(own), first[name]))
+        ids, names, sizes, places = np.array(documents, np.int64).reshape(-1, 4).T
+        out = [(-1, number, packed(places, "<i8"), packed(sizes, "<i8"), packed(names, "<i8"),
+                packed(ids, "<i8"))]
+        shingles = np.concatenate(sets) if sets else np.array([], np.uint64)
+        place = np.repeat(np.arange(len(sets), dtype=np.uint16), [*map(len, sets)])
+        bucket = (shingles >> np.uint64(64 - bits)).astype(np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        low = shingles << np.uint64(bits) >> np.uint64(24)
+        for at, size in zip(*run_lengths(bucket[order])):
+            mine = order[at:at + size]
+            out.append((int(bucket[mine[0]]), number, packed(place[mine], "<u2"), None,
+                        five_bytes(low[mine]), None))
+        return _rows(out, _TRAVEL)
     return run
 
 
@@ -151,51 +168,29 @@ def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int,
         yield current, rows
 
 
-def _count_buckets(parts: int):
-    """Keeps the shingles that two sets or more have, each with their number."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches_of(batches):
-            if isinstance(batch, pa.RecordBatch):
-                yield batch
-                continue
-            bucket, rows = batch
-            owner = np.concatenate([np.repeat(np.frombuffer(r["sets"], "<i8"),
-                                              np.frombuffer(r["counts"], "<i4")) for r in rows])
-            five = np.frombuffer(b"".join(r["shingles"] for r in rows), np.uint8).reshape(-1, 5)
-            eight = np.zeros((len(five), 8), np.uint8)
-            eight[:, :5] = five
-            shingles = eight.view("<u8").ravel()
-            del five, rows
-            order = np.argsort(shingles)
-            starts, sizes = run_lengths(shingles[order])
-            often = np.repeat(sizes, sizes)
-            order, often = order[often > 1], often[often > 1]
-            # Copies of a set came from several tasks: count each set once.
-            order_in = np.lexsort((owner[order], shingles[order]))
-            order = order[order_in]
-            new = np.r_[True, (owner[order][1:] != owner[order][:-1])
-                        | (shingles[order][1:] != shingles[order][:-1])] if len(order) else order > 0
-            order = order[new]
-            starts, sizes = run_lengths(shingles[order])
-            often = np.repeat(sizes, sizes)
-            order, often = order[often > 1], np.minimum(often[often > 1], 2**31 - 1)
-            own, named = owner[order], shingles[order] | np.uint64(bucket) << np.uint64(40)
-            part = own % parts
-            by_part = np.argsort(part, kind="stable")
-            starts, sizes = run_lengths(part[by_part])
-            yield _rows([(bucket, int(part[by_part[at]]), None, packed(own[by_part[at:at + n]], "<i8"),
-                          packed(often[by_part[at:at + n]], "<i4"),
-                          packed(named[by_part[at:at + n]], "<u8"))
-                         for at, n in zip(starts, sizes)], _TRAVEL)
-
-    def batches_of(batches):
-        """Document rows pass as they are; shingle rows are gathered by bucket."""
-        for bucket, rows in grouped(batches, "bucket"):
-            if bucket < 0:
-                yield _rows([tuple(r.values()) for r in rows], _TRAVEL)
-            else:
-                yield bucket, rows
-    return run
+def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keeps the shingles that two documents or more have, each with their
+    number.  Copies within a batch count once."""
+    for bucket, rows in grouped(batches, "bucket"):
+        if bucket < 0:   # documents pass as they are
+            yield _rows([tuple(r.values()) for r in rows], _TRAVEL)
+            continue
+        shingles = from_five_bytes(b"".join(r["shingles"] for r in rows))
+        order = np.argsort(shingles)
+        _, sizes = run_lengths(shingles[order])
+        counts = np.empty(len(shingles), np.uint32)
+        counts[order] = np.repeat(sizes, sizes)
+        del order
+        start, out = 0, []
+        for row in rows:
+            places = np.frombuffer(row["places"], "<u2")
+            own = slice(start, start + len(places))
+            start += len(places)
+            shared = counts[own] > 1
+            if shared.any():
+                out.append((bucket, row["batch"], packed(places[shared], "<u2"),
+                            packed(counts[own][shared], "<u4"), five_bytes(shingles[own][shared]), None))
+        yield _rows(out, _TRAVEL)
 
 
 _SETS = pa.schema([("id", pa.int64()), ("name", pa.int64()), ("size", pa.int64()),
@@ -210,29 +205,29 @@ def least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 def _to_regions(percent: int):
     """Documents, and sets that may have a partner with the regions they lie in."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in grouped(batches, "part"):
-            ids, names, sizes = (np.concatenate([np.frombuffer(r[c], "<i8") for r in rows if r["bucket"] < 0]
-                                                or [np.array([], np.int64)])
-                                 for c in ("ids", "sets", "counts"))
-            for at in range(0, len(ids), 10_000):
-                some = slice(at, at + 10_000)
-                yield _rows([(*d, None, None) for d in zip(
-                    ids[some].tolist(), names[some].tolist(), sizes[some].tolist())], _SETS)
-            size_of = dict(zip(names.tolist(), sizes.tolist()))
+        for _, rows in grouped(batches, "batch"):
+            documents = next(r for r in rows if r["bucket"] < 0)
+            ids, names, sizes, places = (np.frombuffer(documents[c], "<i8")
+                                         for c in ("ids", "shingles", "counts", "places"))
+            yield _rows([(*d, None, None) for d in zip(ids.tolist(), names.tolist(), sizes.tolist())], _SETS)
             rows = [r for r in rows if r["bucket"] >= 0]
             if not rows:
                 continue
-            own, often, shingles = (np.concatenate([np.frombuffer(r[c], kind) for r in rows]) for c, kind in
-                                    (("sets", "<i8"), ("counts", "<i4"), ("shingles", "<u8")))
+            own = np.concatenate([np.frombuffer(r["places"], "<u2") for r in rows])
+            often = np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows])
+            shingles = np.concatenate([from_five_bytes(r["shingles"]) | np.uint64(r["bucket"] << 40)
+                                       for r in rows])
             order = np.lexsort((shingles, often, own))
             own, shingles = own[order], shingles[order]
+            document_at = dict(zip(places.tolist(), range(len(places))))
             out = []
             for start, count in zip(*run_lengths(own)):
-                size = size_of[int(own[start])]
+                at = document_at[int(own[start])]
+                size = int(sizes[at])
                 spare = count - least_common(size, percent)   # how many may be missing in a partner
                 if spare >= 0:
                     mine = shingles[start:start + count]
-                    out.append((None, int(own[start]), size, mine[:spare + 1].astype(np.int64).tolist(),
+                    out.append((None, int(names[at]), size, mine[:spare + 1].astype(np.int64).tolist(),
                                 packed(np.sort(mine), "<u8")))
                 if len(out) == 2000:
                     yield _rows(out, _SETS)
@@ -326,6 +321,34 @@ def links_in_regions(sets: DataFrame, percent: int) -> DataFrame:
     return found
 
 
+def least_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, component) for the links (node, to) of one task."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["node"].to_pylist(), batch["to"].to_pylist()):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+    nodes = list(above)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()),
+                                      pa.array([*map(top, nodes)], pa.int64())], ["node", "component"])
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in the links (node, to)."""
+    links = written(links.distinct())
+    if links.count() <= TASK_LINKS:
+        return written(links.coalesce(1).mapInArrow(least_connected, "node long, component long"))
+    ends = F.explode(F.array("node", "to")).alias("node")
+    return written(connected_components(
+        links.select(ends), links.select(ends, F.struct("node", "to").alias("group"))))
+
+
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """One row per document: its id, n_shingles, component_id.
@@ -341,25 +364,22 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     shingles = (size["bytes"] or 0) // 6
     bits = min(24, max(3, (shingles // BUCKET_SHINGLES).bit_length()))
     parts = 1 << bits
-    counted = (docs.mapInArrow(_to_buckets(bits, parts), _TRAVEL_SQL)
-               .repartition(parts, F.when(F.col("bucket") < 0, -1 - F.col("part")).otherwise(F.col("bucket")))
-               .sortWithinPartitions("bucket").mapInArrow(_count_buckets(parts), _TRAVEL_SQL))
-    sets = written(counted.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(
+    counted = (docs.mapInArrow(_to_buckets(bits), _TRAVEL_SQL)
+               .repartition(parts, F.when(F.col("bucket") < 0, -F.col("batch")).otherwise(F.col("bucket")))
+               .sortWithinPartitions("bucket").mapInArrow(count_buckets, _TRAVEL_SQL))
+    sets = written(counted.repartition(parts, "batch").sortWithinPartitions("batch").mapInArrow(
         _to_regions(percent), "id long, name long, size long, regions array<long>, shared binary"))
     documents = sets.where("id is not null").select("id", "name", "size")
     partners = sets.where("id is null")
-    regions = written(connected_components(
-        partners.select(F.col("name").alias("node")),
-        partners.select(F.col("name").alias("node"), F.explode("regions").alias("group"))))
-    alone = regions.groupBy("component").count().where("count = 1").select("component")
-    members = (partners.join(regions.join(alone, "component", "left_anti")
-                             .select(F.col("node").alias("name"), F.col("component").alias("region")), "name")
+    lying = partners.select("name", F.explode("regions").alias("shingle"))
+    least = lying.groupBy("shingle").agg(F.min("name").alias("to"))
+    regions = components(lying.join(least, "shingle").where("name != to")
+                         .select(F.col("name").alias("node"), "to"))
+    members = (partners.dropDuplicates(["name"])
+               .join(regions.select(F.col("node").alias("name"), F.col("component").alias("region")), "name")
                .select("region", "name", "size", "shared", F.lit(False).alias("settled")))
     links = links_in_regions(written(members), percent)
-    ends = F.explode(F.array("name", "pivot"))
-    joined = connected_components(
-        links.select(ends.alias("node")),
-        links.select(ends.alias("node"), F.struct("name", "pivot").alias("group")))
+    joined = components(links.select(F.col("name").alias("node"), F.col("pivot").alias("to")))
     classed = (documents.join(joined.withColumnRenamed("node", "name"), "name", "left")
                .withColumn("_class", F.when(F.col("size") > 0, F.coalesce("component", "name"))))
     smallest = classed.where("_class is not null").groupBy("_class").agg(F.min("id").alias("_first"))

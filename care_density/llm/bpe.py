@@ -38,7 +38,8 @@ WORD = regex.compile(
 SPACE_RUN = re.compile(r"\s ")
 
 CHUNK_CHARS = 2_000_000     # characters whose token ids are gathered at once
-REMEMBERED_PIECES = 1_000_000
+LEARNED_CHARS = 8_000_000   # characters whose new pieces are merged together
+REMEMBERED_PIECES = 500_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -163,6 +164,12 @@ class PairMerger:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
+        sizes = itertools.accumulate(map(len, texts))
+        return [packed for _, some in itertools.groupby(
+            zip(sizes, texts), lambda x: x[0] // LEARNED_CHARS)
+            for packed in self.encode_together([text for _, text in some])]
+
+    def encode_together(self, texts: list[str]) -> list[bytes]:
         if len(self.pieces) > REMEMBERED_PIECES:
             self.forget()
         known, coded = len(self.pieces), []

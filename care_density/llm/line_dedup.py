@@ -21,7 +21,7 @@ SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_LOG_SIZE / 2)   # three standard errors
 
 def line_hash(line: Column) -> Column:
     """A hash of the line without white space at its ends; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.trim(line, F.lit(" \t\v\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 

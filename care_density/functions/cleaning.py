@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _WS = r"[\x09-\x0D\x20]"
 # An optional sign and ASCII digits, with white space at either end. Leading
 # zeros are split off so the length test below counts significant digits.
-_INT_TEXT = rf"^{_WS}*([+-]?)0*([0-9]+){_WS}*$"
+_INT_TEXT = rf"^{_WS}*([+-]?)0*([0-9]+){_WS}*\z"
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 

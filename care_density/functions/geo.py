@@ -26,5 +26,5 @@ def unit_vector(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
 
 
 def grid_cell(c: Column) -> Column:
-    """One-degree map cell index of a coordinate."""
-    return F.floor(c).cast("int")
+    """One-degree map cell index of a coordinate; null beyond the range of an integer."""
+    return F.floor(c.cast("double")).try_cast("int")

@@ -40,6 +40,8 @@ def percent_decode(c: Column) -> Column:
     whose bytes are not valid UTF-8 give null.
     """
     escaped = F.regexp_replace(F.regexp_replace(c, "%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B")
+    # Bytes that are not UTF-8 decode to U+FFFD; so the value is valid if it has no
+    # more of them than were sent, as a character or as its three bytes.
     decoded = F.try_url_decode(escaped)
-    bad = F.contains(decoded, F.lit("�")) & ~F.contains(c, F.lit("�"))
-    return F.when(~bad, decoded)
+    sent = F.regexp_count(c, F.lit("(?i)\uFFFD|%EF%BF%BD"))
+    return F.when(F.regexp_count(decoded, F.lit("\uFFFD")) <= sent, decoded)

@@ -211,7 +211,9 @@ def specialty_deserts(census: DataFrame, providers: DataFrame, top: int = 10) ->
 def provider_practice_grid(providers_with_xy: DataFrame) -> DataFrame:
     """Providers per one-degree cell of their practice coordinates (text)."""
     return (practice_coordinates(providers_with_xy)
-            .groupBy(F.floor("lon").cast("int").alias("cell_x"), F.floor("lat").cast("int").alias("cell_y"))
+            .select(grid_cell(F.col("lon")).alias("cell_x"), grid_cell(F.col("lat")).alias("cell_y"))
+            .where("cell_x is not null and cell_y is not null")
+            .groupBy("cell_x", "cell_y")
             .agg(F.count(F.lit(1)).alias("providers")))
 
 
@@ -219,7 +221,7 @@ def practice_coordinates(providers_with_xy: DataFrame, carry: list[str] | None =
     """Loaded providers whose practice x and y (text) read, after trimming
     spaces, as finite decimal numbers: (npi, zipcode, lon, lat), plus the
     ``carry`` columns."""
-    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
     x = F.trim(F.col("businesspracticelocationx"))
     y = F.trim(F.col("businesspracticelocationy"))
     xd, yd = x.try_cast("double"), y.try_cast("double")

@@ -61,10 +61,10 @@ def duplicate_census_zips(raw: DataFrame) -> DataFrame:
 
 def postal_code_form(c) -> F.Column:
     return (F.when(c.isNull() | (c == ""), "missing")
-            .when(c.rlike("^[0-9]{5}$"), "five_digit")
-            .when(c.rlike("^[0-9]{9}$"), "nine_digit")
-            .when(c.rlike("^[0-9]{5}-[0-9]{4}$"), "hyphen_plus4")
-            .when(c.rlike("^[0-9]{1,4}$"), "short_digits")
+            .when(c.rlike("^[0-9]{5}\\z"), "five_digit")
+            .when(c.rlike("^[0-9]{9}\\z"), "nine_digit")
+            .when(c.rlike("^[0-9]{5}-[0-9]{4}\\z"), "hyphen_plus4")
+            .when(c.rlike("^[0-9]{1,4}\\z"), "short_digits")
             .when(c.rlike(r"^[\x09-\x0D\x20]"), "leading_space")
             .otherwise("other"))
 
@@ -76,7 +76,7 @@ def postal_code_forms(raw: DataFrame) -> DataFrame:
 
 def taxonomy_spelling_variants(raw: DataFrame) -> DataFrame:
     """Exact spellings whose trimmed, lower-cased form has several spellings."""
-    normalized = F.lower(F.regexp_replace("taxonomycode1", r"^[ \t]+|[ \t]+$", ""))
+    normalized = F.lower(F.trim("taxonomycode1", F.lit(" \t")))
     spellings = (raw.where(F.col("taxonomycode1").isNotNull())
                  .groupBy(normalized.alias("normalized"), F.col("taxonomycode1").alias("spelling"))
                  .agg(F.count(F.lit(1)).alias("providers")))
@@ -101,9 +101,9 @@ def hospitals_outside_census(hospitals: DataFrame, census: DataFrame) -> DataFra
 
 
 def providers_outside_census(providers: DataFrame, census: DataFrame) -> DataFrame:
-    return (providers.select(F.col(POSTAL).alias("zipcode"))
-            .join(census.select("zipcode"), "zipcode", "left_anti")
-            .groupBy("zipcode").agg(F.count(F.lit(1)).alias("providers")))
+    return (providers.groupBy(F.col(POSTAL).alias("zipcode"))
+            .agg(F.count(F.lit(1)).alias("providers"))
+            .join(census.select("zipcode"), "zipcode", "left_anti"))
 
 
 def provider_rejects_by_rule(raw: DataFrame) -> DataFrame:

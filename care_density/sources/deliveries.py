@@ -26,20 +26,23 @@ def delivery_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_layout(spark: SparkSession, path: str, schema: T.StructType,
-                fmt: str | None = None, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read ``path`` bound by position to ``schema``.
+def read_layout(spark: SparkSession, path: str | list[str], schema: T.StructType,
+                fmt: str | None = None, mode: str = "PERMISSIVE",
+                multi_line: bool = False) -> DataFrame:
+    """Read ``path`` (or the parts of one delivery) bound by position to ``schema``.
 
     CSV is read with the declared schema (empty fields are null, doubled
     quotes escape); Parquet columns are renamed by position and converted
-    with ``try_cast``.
+    with ``try_cast``.  ``multi_line`` accepts line breaks inside quoted CSV
+    fields, at the cost of one task for each file.
     """
-    fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
+    paths = [path] if isinstance(path, str) else path
+    fmt = fmt or ("csv" if paths[0].endswith(".csv") else "parquet")
     if fmt == "csv":
         return (spark.read.schema(schema)
                 .option("header", True).option("escape", '"').option("mode", mode)
-                .csv(path))
-    df = spark.read.parquet(path)
+                .option("multiLine", multi_line).csv(paths))
+    df = spark.read.parquet(*paths)
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"{path}: expected {len(schema.fields)} columns, got {len(df.columns)}")
     return df.select(*[F.col(f"`{src}`").try_cast(f.dataType).alias(f.name)

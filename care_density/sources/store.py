@@ -28,6 +28,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("tag", T.LongType(), True),
+    T.StructField("stream", T.StringType(), True),
 ])
 
 _STARTED: set[str] = set()
@@ -42,11 +43,12 @@ def _next_version() -> int:
 
 
 def _log_entry(spark: SparkSession, name: str, version: int, path: str,
-               tag: int | None) -> DataFrame:
+               tag: int | None, stream: str | None = None) -> DataFrame:
     """One log row, built in the JVM (no Python worker for a single row)."""
     return spark.range(0, 1, 1, 1).select(F.lit(name).alias("name"),
                                  F.lit(version).cast("long").alias("version"),
-                                 F.lit(path).alias("path"), F.lit(tag).cast("long").alias("tag"))
+                                 F.lit(path).alias("path"), F.lit(tag).cast("long").alias("tag"),
+                                 F.lit(stream).cast("string").alias("stream"))
 
 
 class TableStore:
@@ -71,10 +73,14 @@ class TableStore:
         row = self._newest(name)
         return (row["version"], row["path"]) if row else None
 
-    def current_tag(self, name: str) -> int | None:
-        """The tag written with the newest version (a streaming batch id)."""
-        row = self._newest(name)
-        return row["tag"] if row else None
+    def applied(self, name: str, stream: str, tag: int) -> bool:
+        """Whether batch ``tag`` of ``stream`` has been written to the table.
+
+        Batch numbers count within one stream, so other streams that write to
+        the table don't matter."""
+        return not (self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+                    .where((F.col("name") == name) & (F.col("stream") == stream)
+                           & (F.col("tag") >= tag)).isEmpty())
 
     def exists(self, name: str) -> bool:
         return self._newest(name) is not None
@@ -86,19 +92,20 @@ class TableStore:
         return self.spark.read.parquet(cur[1])
 
     def write(self, df: DataFrame, name: str, sort_by: list[str] | None = None,
-              tag: int | None = None) -> str:
+              tag: int | None = None, stream: str | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and make it current.
 
         ``sort_by`` clusters rows by those columns inside each file, so a
-        Parquet reader skips row groups for key lookups.  ``tag`` is stored
-        with the version; streaming jobs record their batch id there so a
-        batch replayed after a failure is recognised.
+        Parquet reader skips row groups for key lookups.  ``tag`` and
+        ``stream`` are stored with the version; streaming jobs record their
+        batch number and their id there, so that a batch replayed after a
+        failure is recognised.
         """
         version = _next_version()
         path = f"{self.root}/{name}/v{version:d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
-        (_log_entry(self.spark, name, version, path, tag)
+        (_log_entry(self.spark, name, version, path, tag, stream)
          .write.mode("append").partitionBy("name").json(self.log_path))
         return path
 

@@ -1,33 +1,17 @@
 """Structured Streaming jobs: deliveries arriving as files, and the request log.
 
-Every job keeps its progress in a checkpoint folder and applies each
-micro-batch to a versioned stored table tagged with the batch id, so a job
-stopped at any point resumes where it stopped and never applies a batch
-twice.
+Every job keeps its progress in a checkpoint folder and marks what it writes
+with its stream id and batch number, so a job stopped at any point resumes
+where it stopped and never applies a batch twice.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Start a stream with ``partitions`` shuffle and state-store partitions.
-
-    A streaming query copies the session's settings when it starts and pins
-    the partition count of its state in the checkpoint, so the setting is
-    changed only around ``start()`` and restored at once.  None keeps the
-    session's setting."""
-    if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream of ``checkpoint_dir`` at its first start."""
+    metadata = spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata")
+    return metadata.select(F.get_json_object("value", "$.id")).first()[0]

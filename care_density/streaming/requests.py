@@ -1,17 +1,13 @@
 """The lookup request log as a stream.
 
-Files of the log arrive in ``logged_at`` order.  Repeated log rows are exact
-copies (same request_id and times), so they are dropped with
-``dropDuplicatesWithinWatermark`` on a short ``logged_at`` watermark; the
-de-duplication state stays bounded by that window.
-
-``partitions`` sets the state and shuffle partitions of a stream on its
-first start (later restarts keep what the checkpoint recorded).
-
-Traffic measures are additive, so each micro-batch's counts are merged into
-a stored table (a new version per batch, tagged with the batch id).  A
-request logged days late simply adds to the hour or day it was made; no
-event-time watermark has to wait for it.
+Repeated log rows are exact copies (same request_id and times).  The ids of all
+requests met so far are stored by the day they were logged, and a batch keeps
+only requests that its days do not have yet.  So a file may arrive at any time
+and in any order, a repeated row counts once, and reading the log again adds
+nothing.
+
+Traffic measures are additive: each batch's counts are merged into a stored
+table.  A request logged days late simply adds to the hour or day it was made.
 """
 
 from __future__ import annotations
@@ -24,92 +20,89 @@ from pyspark.sql import functions as F
 from care_density.functions.requests import target_fields
 from care_density.plans.reports import REPORTS_SQL_BASE
 from care_density.plans.requests import REQUESTS_SQL_CTE, specialty_key
-from care_density.sources.deliveries import LOOKUP_REQUESTS
 from care_density.session import work_root
+from care_density.sources.deliveries import LOOKUP_REQUESTS
 from care_density.sources.store import TableStore
-from care_density.streaming import state_partitions
-
-DEDUP_WINDOW = "1 hour"
-
-
-def request_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Parsed, de-duplicated requests from the log files in ``landing_dir``."""
-    raw = (spark.readStream.schema(LOOKUP_REQUESTS)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+from care_density.streaming import stream_id
+
+SEEN = "request_id long, batch string, logged_day date"
+
+
+def new_requests(rows: DataFrame, seen_dir: str, batch: str) -> DataFrame:
+    """Parsed requests of a batch that no other batch has had, each once.
+
+    Their ids are stored under ``seen_dir`` in a folder of the batch; a batch
+    that is tried again replaces its folder and gives the same requests."""
+    spark = rows.sparkSession
+    once = (rows.dropDuplicates(["request_id"])
+            .withColumn("logged_day", F.coalesce(utc_day("logged_at"), F.lit("1970-01-01").cast("date"))))
+    # An empty append creates the folder, or leaves it as it is.
+    (spark.createDataFrame([], SEEN).write.mode("append").partitionBy("batch", "logged_day")
+     .parquet(seen_dir))
+    days = [row[0] for row in once.select("logged_day").distinct().collect()]
+    seen = (spark.read.schema(SEEN).parquet(seen_dir)
+            .where((F.col("batch") != batch) & F.col("logged_day").isin(days)))
+    fresh = once.join(seen.select("logged_day", "request_id"), ["logged_day", "request_id"], "left_anti")
+    (fresh.select("request_id", "logged_day").write.mode("overwrite").partitionBy("logged_day")
+     .parquet(f"{seen_dir}/batch={batch}"))
+    ids = spark.read.schema(SEEN).parquet(seen_dir).where(F.col("batch") == batch).select("request_id")
     route, zipcode, specialty = target_fields(F.col("path"))
-    return (raw.withWatermark("logged_at", DEDUP_WINDOW)
-            .dropDuplicatesWithinWatermark(["request_id"])
+    return (once.join(ids, "request_id", "left_semi")
             .select("request_id", "requested_at", "logged_at", route.alias("route"),
                     zipcode.alias("zipcode"), specialty.alias("specialty")))
 
 
-INDEX_ROW_BYTES = 256
-
+def _each_batch(spark: SparkSession, landing_dir: str, checkpoint_dir: str, seen_dir: str,
+                apply: Callable[[DataFrame, str, int], None]) -> None:
+    """Call ``apply`` with the new requests, stream id and number of each batch."""
+    def run(rows: DataFrame, batch_id: int) -> None:
+        stream = stream_id(spark, checkpoint_dir)
+        apply(new_requests(rows, seen_dir, f"{stream}-{batch_id}"), stream, batch_id)
 
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30,
-          "gb": 1 << 30}
-
-
-def broadcast_row_limit(spark: SparkSession, row_bytes: int = INDEX_ROW_BYTES) -> int:
-    """Rows of ``row_bytes`` that fit the session's broadcast threshold
-    (0 when broadcasting is switched off)."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number = text.rstrip("kmgb")
-    size = int(number) * _UNITS.get(text[len(number):], 1)
-    return max(0, size // row_bytes)
+    (spark.readStream.schema(LOOKUP_REQUESTS).parquet(landing_dir)
+     .writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def answer_requests(spark: SparkSession, landing_dir: str, answer_index: DataFrame,
-                    output_dir: str, checkpoint_dir: str,
-                    partitions: int | None = None) -> DataFrame:
+                    output_dir: str, checkpoint_dir: str) -> DataFrame:
     """Answer each arrived request with a route against the static reports.
 
     ``answer_index`` has (route, zipcode, spec_key, rows_found) with one row
-    per key that finds rows.  Results go to a Parquet file sink, which with
-    its checkpoint commits each batch exactly once.  Returns the answers
-    written so far."""
-    keys = ["route", "zipcode", "spec_key"]
-    # The reports are static: compute the index once into the shared folder
-    # instead of re-deriving the four reports in every micro-batch.  It is
-    # broadcast only when its counted rows fit the session's broadcast
-    # threshold at a generous size per row; otherwise each batch joins it
-    # with a shuffle.
-    work_root(spark)
-    index = answer_index.checkpoint()
-    if index.count() <= broadcast_row_limit(spark):
-        index = F.broadcast(index)
-    requests = request_stream(spark, landing_dir).where(F.col("route").isNotNull())
-    keyed = requests.withColumn("spec_key", specialty_key(F.col("route"), F.col("specialty")))
-    answered = (keyed.join(index, keys, "left")
-                .select("request_id", "route", "zipcode", "specialty",
-                        F.coalesce("rows_found", F.lit(0)).cast("bigint").alias("rows_found")))
-    with state_partitions(spark, partitions):
-        query = (answered.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", checkpoint_dir).option("path", output_dir)
-                 .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(output_dir)
+    per key that finds rows; pass a stored table, as every batch reads it.
+    Each batch writes a folder of its own under ``output_dir``, so a batch that
+    is tried again replaces its answers.  Returns the answers written so far."""
+    def answer(requests: DataFrame, stream: str, batch_id: int) -> None:
+        keyed = (requests.where(F.col("route").isNotNull())
+                 .withColumn("spec_key", specialty_key(F.col("route"), F.col("specialty"))))
+        (keyed.join(answer_index, ["route", "zipcode", "spec_key"], "left")
+         .select("request_id", "route", "zipcode", "specialty",
+                 F.coalesce("rows_found", F.lit(0)).cast("bigint").alias("rows_found"))
+         .write.mode("overwrite").parquet(f"{output_dir}/batch={stream}-{batch_id}"))
+
+    _each_batch(spark, landing_dir, checkpoint_dir, f"{output_dir.rstrip('/')}-seen", answer)
+    return spark.read.parquet(output_dir).drop("batch")
+
+
+def store_answer_index(spark: SparkSession, answer_index: DataFrame) -> DataFrame:
+    """The index as a stored table, whose real size decides how it is joined."""
+    return TableStore(spark, f"{work_root(spark)}/answers").replace(answer_index, "answer_index")
 
 
 def _merge_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table: str,
                   keys: list[str], count: Callable[[DataFrame], DataFrame],
-                  store: TableStore, partitions: int | None) -> DataFrame:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        done = store.current_tag(table)
-        if done is not None and done >= batch_id:
-            return  # already merged before a restart
-        fresh = count(batch)
+                  store: TableStore) -> DataFrame:
+    def merge(requests: DataFrame, stream: str, batch_id: int) -> None:
+        if store.applied(table, stream, batch_id):
+            return  # merged before a restart
+        fresh = count(requests)
         if store.exists(table):
             current = store.read(table)
             sums = [F.sum(c).alias(c) for c in current.columns if c not in keys]
             fresh = current.unionByName(fresh).groupBy(*keys).agg(*sums)
-        store.write(fresh, table, sort_by=keys, tag=batch_id)
+        store.write(fresh, table, sort_by=keys, tag=batch_id, stream=stream)
 
-    with state_partitions(spark, partitions):
-        query = (request_stream(spark, landing_dir).writeStream.foreachBatch(apply)
-                 .option("checkpointLocation", checkpoint_dir)
-                 .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _each_batch(spark, landing_dir, checkpoint_dir, f"{store.root}/{table}-seen", merge)
     return store.read(table)
 
 
@@ -129,27 +122,25 @@ def utc_day(ts: str) -> F.Column:
 
 
 def hourly_route_traffic(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-                         store: TableStore | None = None,
-                         partitions: int | None = None) -> DataFrame:
+                         store: TableStore | None = None) -> DataFrame:
     """Distinct requests per (route, hour made), kept current as files arrive."""
     def count(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("route").isNotNull())
                 .groupBy("route", utc_hour("requested_at").alias("hour"))
                 .agg(F.count(F.lit(1)).alias("requests")))
     return _merge_counts(spark, landing_dir, checkpoint_dir, "requests_per_route_hourly",
-                         ["route", "hour"], count, store or TableStore(spark), partitions)
+                         ["route", "hour"], count, store or TableStore(spark))
 
 
 def daily_late_share(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-                     store: TableStore | None = None,
-                     partitions: int | None = None) -> DataFrame:
+                     store: TableStore | None = None) -> DataFrame:
     """Requests per day made, and those logged more than an hour late."""
     def count(batch: DataFrame) -> DataFrame:
         late = (F.unix_micros("logged_at") - F.unix_micros("requested_at")) > MICROS_PER_HOUR
         return (batch.groupBy(utc_day("requested_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late")))
     totals = _merge_counts(spark, landing_dir, checkpoint_dir, "late_request_share_daily",
-                           ["day"], count, store or TableStore(spark), partitions)
+                           ["day"], count, store or TableStore(spark))
     return totals.withColumn("late_share", F.col("late") / F.col("requests"))
 
 

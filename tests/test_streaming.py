@@ -7,9 +7,11 @@ arrival and started again from its checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from care_density import schemas
@@ -17,6 +19,7 @@ from care_density.operators.keyed import upsert
 from care_density.plans.loads import clean_hospitals, clean_providers
 from care_density.plans.reports import doctors_by_zip
 from care_density.sources.store import TableStore
+from care_density.streaming import deliveries
 from care_density.streaming.deliveries import load_provider_deliveries, track_doctor_totals
 from care_density.streaming.requests import answer_requests, daily_late_share, hourly_route_traffic
 
@@ -53,10 +56,70 @@ def test_provider_deliveries_resume_and_never_apply_twice(spark, tmp_path):
     second = clean_providers(spark.read.schema(schemas.PROVIDERS_RAW).parquet(str(landing / "00001.parquet")))
     want = sorted(tuple(r) for r in upsert(first, second, ["npi"]).collect())
     assert sorted(tuple(r) for r in after.collect()) == want
-    # A lost checkpoint replays both files: their batch ids are already applied.
+    # A lost checkpoint replays both files in order, which changes nothing.
     replay = load_provider_deliveries(spark, str(landing), str(tmp_path / "ckpt2"), store)
     assert sorted(tuple(r) for r in replay.collect()) == want
-    assert store.current_tag("providers") == 1
+
+
+def test_a_new_folder_with_a_new_checkpoint_is_applied_too(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    for name, rows in [("a", FIRST), ("b", SECOND)]:
+        (tmp_path / name).mkdir()
+        _provider_file(str(tmp_path / name / "file.parquet"), rows)
+        after = load_provider_deliveries(spark, str(tmp_path / name), str(tmp_path / f"ckpt-{name}"), store)
+    assert {r["npi"]: r["credential"] for r in after.collect()} == {"1": "MD", "2": "DO", "4": "MD"}
+
+
+def test_a_delivery_in_parts_with_other_header_names(spark, tmp_path):
+    """The greatest row of a repeated npi stays, whichever part it is in."""
+    folder = tmp_path / "landing" / "first"
+    folder.mkdir(parents=True)
+    rows = [("2", c, "2 Oak", None, "Alder", "CA", "92521", "555", "Oncology") for c in ("MD", "DO")]
+    for i, row in enumerate(rows):
+        _provider_file(str(folder / f"{i}.parquet"), [row])
+        table = pq.read_table(folder / f"{i}.parquet")
+        pq.write_table(table.rename_columns([f"c{k}" for k in range(67)]), folder / f"{i}.parquet")
+    after = load_provider_deliveries(spark, str(tmp_path / "landing"), str(tmp_path / "ckpt"),
+                                     TableStore(spark, str(tmp_path / "tables")))
+    assert [(r["npi"], r["credential"]) for r in after.collect()] == [("2", "MD")]
+
+
+def test_log_files_of_any_age_and_order_count_once(spark, tmp_path):
+    """Six made-up log files with equal modification times, latest first, then
+    all of them again with a new checkpoint."""
+    landing = tmp_path / "log"
+    landing.mkdir()
+    start = dt.datetime(2026, 1, 5, 12, tzinfo=dt.timezone.utc)
+    for i in range(6):
+        at = start - dt.timedelta(hours=5 * i)
+        row = {"request_id": [i, i], "requested_at": [at] * 2, "logged_at": [at] * 2, "path": ["/1a&92521"] * 2}
+        pq.write_table(pa.table(row), landing / f"{i}.parquet")
+        os.utime(landing / f"{i}.parquet", (1_800_000_000, 1_800_000_000))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    for checkpoint in ("one", "two"):
+        out = daily_late_share(spark, str(landing), str(tmp_path / checkpoint), store)
+        assert sum(r["requests"] for r in out.collect()) == 6
+
+
+def test_totals_catch_up_after_a_stop_between_the_two_writes(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = [f.name for f in schemas.HOSPITALS_RAW.fields]
+    row = ("H1", "A", None, None, None, "11111", None, 1.0, 1.0, None, "5")
+    pq.write_table(pa.table({n: pa.array([v], pa.float32() if n in ("x", "y") else pa.string())
+                             for n, v in zip(names, row)}), landing / "0.parquet")
+    store = TableStore(spark, str(tmp_path / "tables"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "write_totals", stop)
+        with pytest.raises(Exception, match="stopped"):
+            track_doctor_totals(spark, str(landing), str(tmp_path / "ckpt"), store)
+    assert store.exists("hospitals") and not store.exists("doctor_totals")
+    totals = track_doctor_totals(spark, str(landing), str(tmp_path / "ckpt"), store)
+    assert [tuple(r) for r in totals.collect()] == [("11111", 1, 5)]
 
 
 def test_doctor_totals_follow_moving_hospitals(spark, tmp_path):

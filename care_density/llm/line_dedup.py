@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from care_density.llm.storage import written
 
-SKETCH_LOG_SIZE = 7                                  # 128 registers
+SKETCH_LOG_SIZE = 9                                  # 512 registers; a few dozen sites are listed as they are
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_LOG_SIZE / 2)   # three standard errors
 
 

@@ -81,3 +81,15 @@ def test_target_fields(spark, path, route, zipcode, specialty):
 ])
 def test_percent_decode(spark, text, expected):
     assert _one(spark, percent_decode, text) == expected
+
+
+def test_whole_values_end_at_the_end_of_the_text(spark):
+    """Made-up values with a line end behind them."""
+    from care_density.functions.geo import grid_cell
+    from care_density.functions.requests import percent_decode
+    from care_density.plans.quality import postal_code_form
+    df = spark.createDataFrame([("92521\n", "%EF%BF%BD", 1e10), ("92521", "�%FF", -1.5)],
+                               "code string, path string, x double")
+    rows = df.select(postal_code_form(F.col("code")), percent_decode(F.col("path")),
+                     grid_cell(F.col("x"))).collect()
+    assert [tuple(r) for r in rows] == [("other", "�", None), ("five_digit", None, -2)]

@@ -29,6 +29,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,9 @@ from care_density.operators.components import connected_components
 
 SHINGLE = 5
 PERCENT = 80                    # least similarity of linked documents, in hundredths
-BUCKET_SHINGLES = 5_000_000     # shingles counted together
+BUCKET_SHINGLES = 1_500_000     # shingles counted together
 BATCH_DOCUMENTS = 20_000        # documents numbered together, by two bytes
+BATCH_BYTES = 8_000_000         # text of such documents, unless one alone has more
 REMEMBERED_WORDS = 400_000
 TASK_LINKS = 1_000_000          # links whose components one task finds; more take rounds of joins
 GROUP_DOCUMENTS = 2000          # documents joined inside one task
@@ -125,8 +127,11 @@ def _to_buckets(bits: int):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_DOCUMENTS):
-                number += 1
-                yield dealt(number, batch.slice(at, BATCH_DOCUMENTS), shingler)
+                part = batch.slice(at, BATCH_DOCUMENTS)
+                ends = np.cumsum(pc.fill_null(pc.binary_length(part["text"]), 0).to_numpy(), dtype=np.int64)
+                for start, size in zip(*run_lengths(ends // BATCH_BYTES)):
+                    number += 1
+                    yield dealt(number, part.slice(start, size), shingler)
 
     def dealt(number: int, batch: pa.RecordBatch, shingler: Shingler) -> pa.RecordBatch:
         first, sets, documents = {}, [], []

@@ -12,11 +12,12 @@ meet within the first few shingles that both order alike, and a document is
 replicated to exactly so many regions.  Documents with too many shingles of
 their own have no partner and drop out here.
 
-Then every connected group of regions is joined by pivot documents.  Documents
-within the bound of the pivot link to it and need no comparison with each
-other.  The rest is joined again with a new pivot; by the triangle inequality
-only those linked documents come along that lie close enough to the rest.
-Large groups do this as Spark steps, small ones inside a task.
+Then every connected group of regions is joined by pivot documents.  Each
+document belongs to the nearer of two pivots, and by the triangle inequality only
+documents near the border need to lie in both regions; these are joined in the
+same way.  Where regions don't separate, each document is a pivot in turn, until
+all that remain are connected.  Groups too large for a task are dealt into blocks
+that meet in pairs.
 
 Shingles and sets are known by 64-bit hashes.
 """
@@ -44,7 +45,7 @@ BATCH_DOCUMENTS = 20_000        # documents numbered together, by two bytes
 BATCH_BYTES = 8_000_000         # text of such documents, unless one alone has more
 REMEMBERED_WORDS = 400_000
 TASK_LINKS = 1_000_000          # links whose components one task finds; more take rounds of joins
-GROUP_DOCUMENTS = 2000          # documents joined inside one task
+GROUP_DOCUMENTS = 3000          # documents joined inside one task
 # Odd multipliers, one for each word of a shingle.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                 0xA0761D6478BD642F], np.uint64)
@@ -241,89 +242,73 @@ def _to_regions(percent: int):
     return run
 
 
-def distances(pivot: tuple[np.ndarray, int], sets: list[np.ndarray], sizes: np.ndarray,
-              ) -> tuple[np.ndarray, np.ndarray]:
-    """Intersection and union sizes of each set with the pivot."""
-    if not len(pivot[0]):
-        return np.zeros(len(sets), int), sizes + pivot[1]
+def join_region(names: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray],
+                percent: int) -> list[tuple[int, int]]:
+    """Links (set, pivot) that connect all sets of a region that links connect."""
+    bound = 1 - percent / 100
+    first = np.cumsum([0, *map(len, sets)])
     every = np.concatenate(sets)
-    at = np.minimum(np.searchsorted(pivot[0], every), len(pivot[0]) - 1)
-    common = np.add.reduceat(pivot[0][at] == every, np.cumsum([0, *map(len, sets)])[:-1], dtype=int)
-    return common, sizes + pivot[1] - common
-
-
-def join_region(names: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], settled: np.ndarray,
-                percent: int) -> Iterator[tuple[int, int]]:
-    """Links (set, pivot) that connect all linked sets of a region.  Settled
-    sets are connected with each other already."""
-    here = np.arange(len(names))
-    settled = settled.copy()
-    while not settled[here].all():
-        pivot = here[np.argmin(settled[here])]
-        common, union = distances((sets[pivot], sizes[pivot]), [sets[i] for i in here], sizes[here])
-        linked = 100 * common >= percent * union
-        for i in here[linked & (here != pivot)]:
-            yield int(names[i]), int(names[pivot])
-        settled[here[linked]] = True
-        settled[pivot] = True
-        away = 1 - common / union
-        rest = ~settled[here]
-        if rest.any():
-            # A settled set can link to one of the rest only if their distances
-            # to the pivot differ by no more than the bound.
-            here = here[rest | (away >= away[rest].min() - (1 - percent / 100) - 1e-9)]
+    order = np.argsort(every, kind="stable")
+    owners = np.repeat(np.arange(len(sets)), np.diff(first))[order]
+    starts, counts = run_lengths(every[order])
+    shingle = np.empty(len(every), int)
+    shingle[order] = np.repeat(np.arange(len(starts)), counts)
+    component = np.arange(len(sets))
+    links = []
+
+    def distances(pivot: int, here: np.ndarray) -> np.ndarray:
+        """Distances to the pivot, whose links are noted."""
+        having = [owners[starts[s]:starts[s] + counts[s]] for s in shingle[first[pivot]:first[pivot + 1]]]
+        common = np.bincount(np.concatenate(having), minlength=len(sets))[here]
+        union = sizes[here] + sizes[pivot] - common
+        for i in here[100 * common >= percent * union]:
+            if component[i] != component[pivot]:
+                links.append((int(names[i]), int(names[pivot])))
+                component[component == component[i]] = component[pivot]
+        return 1 - common / union
+
+    parts = [np.arange(len(sets))]
+    while parts:
+        here = parts.pop()
+        if (component[here] == component[here[0]]).all():
+            continue
+        one = distances(here[0], here)
+        other = distances(here[np.argmax(one)], here)
+        # Each set belongs to the nearer pivot. One that links across the border
+        # is at most two bounds nearer to its own pivot, and lies in both regions.
+        near_one = here[one <= other + 2 * bound + 1e-9]
+        near_other = here[other <= one + 2 * bound + 1e-9]
+        if max(len(near_one), len(near_other)) <= 0.8 * len(here):
+            parts += [near_one, near_other]
+            continue
+        for at, pivot in enumerate(here):   # too close together for regions
+            rest = here[at:]
+            if (component[rest] == component[pivot]).all():
+                break
+            distances(pivot, rest)
+    return links
 
 
 def links_in_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(name, pivot) links of sets (region, name, size, shared, settled)."""
-    spark = sets.sparkSession
-    link_type = "name long, pivot long"
-    links = []
-    while True:
-        large = written(sets.groupBy("region").agg(
-            F.count("*").alias("n"), F.min(F.when(~F.col("settled"), F.col("name"))).alias("pivot"))
-            .where((F.col("n") > GROUP_DOCUMENTS) & F.col("pivot").isNotNull()).drop("n"))
-
-        def join(rows: pd.DataFrame) -> pd.DataFrame:
-            found = join_region(rows["name"].to_numpy(), rows["size"].to_numpy(),
-                                [np.frombuffer(s, "<u8") for s in rows["shared"]],
-                                rows["settled"].to_numpy(), percent)
-            return pd.DataFrame(found, columns=["name", "pivot"])
-
-        small = sets.join(large.select("region"), "region", "left_anti")
-        links.append(written(small.groupBy("region").applyInPandas(join, link_type)))
-        if large.isEmpty():
-            break
-        pivots = large.join(sets.select("region", F.col("name").alias("pivot"), F.col("shared").alias("_shared"),
-                                        F.col("size").alias("_size")), ["region", "pivot"])
-
-        @F.arrow_udf("long")
-        def common_with_pivot(shared: pa.Array, pivot: pa.Array) -> pa.Array:
-            known: dict[bytes, np.ndarray] = {}
-            out = []
-            for own, other in zip(shared.to_pylist(), pivot.to_pylist()):
-                if other not in known:
-                    known = {other: np.frombuffer(other, "<u8")}
-                out.append(len(np.intersect1d(np.frombuffer(own, "<u8"), known[other], assume_unique=True)))
-            return pa.array(out, pa.int64())
-
-        measured = (sets.join(pivots, "region")
-                    .withColumn("_common", common_with_pivot("shared", "_shared"))
-                    .withColumn("_union", F.col("size") + F.col("_size") - F.col("_common"))
-                    .withColumn("_linked", 100 * F.col("_common") >= percent * F.col("_union"))
-                    .withColumn("_away", 1 - F.col("_common") / F.col("_union"))
-                    .drop("_shared", "_size"))
-        measured = written(measured)
-        links.append(measured.where("_linked and name != pivot").select("name", "pivot"))
-        marked = measured.withColumn("settled", F.expr("settled or _linked or name = pivot"))
-        rest = marked.where("not settled").groupBy("region").agg(F.min("_away").alias("_nearest"))
-        sets = written(marked.join(rest, "region").where(
-            ~F.col("settled") | (F.col("_away") >= F.col("_nearest") - (1 - percent / 100) - 1e-9))
-            .select("region", "name", "size", "shared", "settled"))
-    found = spark.createDataFrame([], link_type)
-    for part in links:
-        found = found.unionByName(part)
-    return found
+    """(name, pivot) links of sets (region, name, size, shared).
+
+    The sets of a large region are dealt into blocks, and every two blocks meet
+    in a task."""
+    blocks = F.when(F.col("_n") <= GROUP_DOCUMENTS, 1).otherwise(F.ceil(2 * F.col("_n") / GROUP_DOCUMENTS))
+    dealt = (sets.join(sets.groupBy("region").agg(F.count("*").alias("_n")), "region")
+             .withColumn("_blocks", blocks.cast("int"))
+             .withColumn("_own", F.pmod(F.xxhash64("name"), "_blocks").cast("int"))
+             .withColumn("_other", F.explode(F.expr(
+                 "filter(sequence(0, _blocks - 1), b -> b != _own or _blocks = 1)")))
+             .select("region", F.least("_own", "_other").alias("_low"),
+                     F.greatest("_own", "_other").alias("_high"), "name", "size", "shared"))
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        found = join_region(rows["name"].to_numpy(), rows["size"].to_numpy(),
+                            [np.frombuffer(s, "<u8") for s in rows["shared"]], percent)
+        return pd.DataFrame(found, columns=["name", "pivot"], dtype="int64")
+
+    return written(dealt.groupBy("region", "_low", "_high").applyInPandas(join, "name long, pivot long"))
 
 
 def least_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -382,7 +367,7 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
                          .select(F.col("name").alias("node"), "to"))
     members = (partners.dropDuplicates(["name"])
                .join(regions.select(F.col("node").alias("name"), F.col("component").alias("region")), "name")
-               .select("region", "name", "size", "shared", F.lit(False).alias("settled")))
+               .select("region", "name", "size", "shared"))
     links = links_in_regions(written(members), percent)
     joined = components(links.select(F.col("name").alias("node"), F.col("pivot").alias("to")))
     classed = (documents.join(joined.withColumnRenamed("node", "name"), "name", "left")

@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from care_density.llm import exact_dedup, line_dedup, near_dedup
@@ -99,3 +100,13 @@ def test_shared_lines_go_from_all_but_the_first_document(spark):
     assert all(out[i] == f"own line {i}\n\nend {i}" for i in range(1, 12))
     assert (out[50], out[51], out[52]) == ("All rights reserved.", None, "")
     assert all(out[60 + i] == f"few sites\nown {i}" for i in range(4))
+
+
+def test_links_between_documents_of_two_pivots_are_found():
+    # Sets in a chain: each links to the next only, and both ends come first.
+    chain = [np.arange(start, start + 100, dtype=np.uint64) for start in (0, 30, 10, 20)]
+    links = near_dedup.join_region(np.arange(4), np.full(4, 100), chain, 80)
+    reached = {0}
+    for _ in links:
+        reached |= {n for link in links if reached & set(link) for n in link}
+    assert reached == {0, 1, 2, 3}

@@ -16,11 +16,12 @@ and targets at one spot are represented by their least id (the tie winner).
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from care_density.functions.geo import haversine_km, unit_vector
+from care_density.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from care_density.session import work_root
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
@@ -152,3 +153,19 @@ def nearest_target(queries: DataFrame, targets: DataFrame,
     target_spots = _as_targets(_target_spots(targets, by), by).checkpoint()
     found = _search(spots, target_spots, first_side, skip_same_spot=False, by=by)
     return queries.join(found, [*by, "lon", "lat"])
+
+
+def within_distance(points: DataFrame, centres: DataFrame, km: float) -> DataFrame:
+    """Every pair of a point (lon, lat) and a centre (clon, clat) at most ``km``
+    apart, with the columns of both, which must differ in name.
+
+    Cubes are as wide as the chord of ``km``, so a centre's partners lie in its
+    own and the 26 surrounding cubes."""
+    side = 2 * math.sin(km / (2 * EARTH_RADIUS_KM)) * (1 + 1e-9)
+    unit = unit_vector(F.col("clon"), F.col("clat"))
+    around = centres.select("*", F.explode(F.array(*[
+        F.struct(*[(F.floor(u / side) + shift).alias(f"c{a}") for a, u, shift in zip(_AXES, unit, offset)])
+        for offset in _OFFSETS])).alias("_cell")).select("*", "_cell.*").drop("_cell")
+    pairs = _cells(_with_unit(points), side).join(around, [f"c{a}" for a in _AXES])
+    near = haversine_km(F.col("lon"), F.col("lat"), F.col("clon"), F.col("clat")) <= km
+    return pairs.where(near).select(*points.columns, *centres.columns)

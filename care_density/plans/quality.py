@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from care_density import schemas
+from care_density.functions.cleaning import people_per_doctor
 from care_density.operators.components import connected_components
 from care_density.operators.keyed import keep_greatest
 from care_density.operators.nearest import nearest_neighbour
@@ -146,14 +147,62 @@ def nearest_hospital_distance(hospitals: DataFrame) -> DataFrame:
         "distance_km")
 
 
-def affiliation_counts(provider_raw: DataFrame) -> DataFrame:
-    """Distinct npis (non-empty) naming each hospital number as an affiliation."""
+def affiliations(provider_raw: DataFrame) -> DataFrame:
+    """Distinct (npi, providernumber): the hospitals that a provider names on any row."""
     return (provider_raw.where(F.col("npi").isNotNull() & (F.col("npi") != ""))
             .select("npi", F.explode(F.array(*schemas.AFFILIATION_COLUMNS)).alias("providernumber"))
-            .where(F.col("providernumber").isNotNull()).distinct()
+            .where(F.col("providernumber").isNotNull()).distinct())
+
+
+def affiliation_counts(provider_raw: DataFrame) -> DataFrame:
+    """Distinct npis (non-empty) naming each hospital number as an affiliation."""
+    return (affiliations(provider_raw)
             .groupBy("providernumber").agg(F.count(F.lit(1)).alias("affiliated")))
 
 
+def hospitals_sharing_providers(hospitals: DataFrame, provider_raw: DataFrame) -> DataFrame:
+    """Pairs of loaded hospitals with providers in common, and the share of their
+    providers that is common: hospitals that work as one network.
+
+    Pairs are made within one provider's few affiliations and counted map-side."""
+    links = affiliations(provider_raw).join(hospitals.select("providernumber"), "providernumber", "left_semi")
+    counts = links.groupBy("providernumber").agg(F.count("*").alias("n"))
+    shared = (links.select("npi", F.col("providernumber").alias("hospital_a"))
+              .join(links.select("npi", F.col("providernumber").alias("hospital_b")), "npi")
+              .where("hospital_a < hospital_b")
+              .groupBy("hospital_a", "hospital_b").agg(F.count("*").alias("shared")))
+    return (shared.join(counts.toDF("hospital_a", "_a"), "hospital_a")
+            .join(counts.toDF("hospital_b", "_b"), "hospital_b")
+            .select("hospital_a", "hospital_b", "shared",
+                    (F.col("shared") / (F.col("_a") + F.col("_b") - F.col("shared"))).alias("overlap")))
+
+
+def provider_delivery_profile(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How full and how varied each column of a provider delivery is against the
+    current file, and how many of its values are new: shifted, emptied or re-coded
+    columns stand out before the delivery is applied.
+
+    Equal values of a column are counted map-side, so only distinct values move."""
+    def values(df: DataFrame, is_after: int) -> DataFrame:
+        filled = [F.when(F.col(c) != "", F.col(c)) for c in df.columns]
+        return df.select(F.posexplode(F.array(*filled)).alias("_at", "value")).select(
+            "_at", "value", F.lit(1 - is_after).alias("_b"), F.lit(is_after).alias("_a"))
+
+    per_value = (values(before, 0).unionByName(values(after, 1)).groupBy("_at", "value")
+                 .agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a")))
+    filled, old, new = F.col("value").isNotNull(), F.col("_b") > 0, F.col("_a") > 0
+    profile = per_value.groupBy("_at").agg(
+        F.try_divide(F.sum(F.when(filled, F.col("_b")).otherwise(0)), F.sum("_b")).alias("filled_before"),
+        F.try_divide(F.sum(F.when(filled, F.col("_a")).otherwise(0)), F.sum("_a")).alias("filled_after"),
+        F.count_if(filled & old).alias("distinct_before"), F.count_if(filled & new).alias("distinct_after"),
+        F.count_if(filled & new & ~old).alias("new_values"))
+    names = before.sparkSession.range(0, 1, 1, 1).select(
+        F.posexplode(F.array(*map(F.lit, before.columns))).alias("_at", "column"))
+    return names.join(profile, "_at", "left").select(
+        "column", (F.col("_at") + 1).alias("position"), "filled_before", "filled_after",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("distinct_before", "distinct_after", "new_values")])
+
+
 IMPUTE_METHODS = ("all_median", "state_median", "affiliations")
 
 
@@ -254,6 +303,26 @@ def impute_missing_doctor_counts(hospital_raw: DataFrame, provider_raw: DataFram
                             F.lit(cv_mae).cast("double").alias("cv_mae"))
 
 
+def pop_doctor_ratio_with_estimates(census: DataFrame, hospitals: DataFrame,
+                                    imputed: DataFrame) -> DataFrame:
+    """People per hospital doctor of each ZIP, where hospitals without a usable count
+    take part with their estimate (``impute_missing_doctor_counts``), and the share
+    of the doctors that is estimated."""
+    estimate = F.greatest(F.coalesce(F.col("estimated_doctors").cast("double"), F.lit(0.0)), F.lit(0.0))
+    both = (hospitals.select("zipcode", F.col("numberofdoctors").cast("bigint").alias("_reported"),
+                             F.lit(0.0).alias("_estimate"), F.lit(0).alias("_estimated"))
+            .unionByName(imputed.select("zipcode", F.lit(0).cast("bigint").alias("_reported"),
+                                        estimate.alias("_estimate"), F.lit(1).alias("_estimated"))))
+    by_zip = both.groupBy("zipcode").agg(
+        F.count("*").alias("hospitals"), F.sum("_estimated").alias("estimated_hospitals"),
+        F.sum("_reported").alias("reported_doctors"), F.sum("_estimate").alias("_estimate"))
+    return (census.join(by_zip, "zipcode")
+            .withColumn("doctors", F.col("reported_doctors") + F.col("_estimate"))
+            .select("zipcode", "pop", "meanincome", "hospitals", "estimated_hospitals", "reported_doctors",
+                    "doctors", F.try_divide("_estimate", "doctors").alias("estimated_share"),
+                    people_per_doctor("pop", "doctors").alias("ratio")))
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -312,6 +381,23 @@ def impute_missing_doctor_counts_job(spark, source_dir):
                                         _raw(spark, source_dir, "provider_file"))
 
 
+def hospitals_sharing_providers_job(spark, source_dir):
+    return hospitals_sharing_providers(clean_hospitals(_raw(spark, source_dir, "hospital_file")),
+                                       _raw(spark, source_dir, "provider_file"))
+
+
+def provider_delivery_profile_job(spark, source_dir):
+    return provider_delivery_profile(_raw(spark, source_dir, "provider_file"),
+                                     _raw(spark, source_dir, "provider_update"))
+
+
+def pop_doctor_ratio_with_estimates_job(spark, source_dir):
+    return pop_doctor_ratio_with_estimates(
+        clean_census(_raw(spark, source_dir, "census_file")),
+        clean_hospitals(_raw(spark, source_dir, "hospital_file")),
+        impute_missing_doctor_counts_job(spark, source_dir))
+
+
 # ------------------------------------------ the same results in plain SQL (DuckDB)
 
 _B = REPORTS_SQL_BASE
@@ -408,3 +494,24 @@ d AS (SELECT a.providernumber, b.providernumber AS other,
       FROM p a JOIN p b ON a.providernumber <> b.providernumber)
 SELECT providernumber, other AS nearest_providernumber, dist AS distance_km FROM d
 QUALIFY row_number() OVER (PARTITION BY providernumber ORDER BY dist, other) = 1"""
+
+HOSPITALS_SHARING_PROVIDERS_SQL = f"""{_B},
+links AS (SELECT DISTINCT npi, ccn FROM (
+  SELECT npi, unnest([hospitalaffiliationccn1, hospitalaffiliationccn2, hospitalaffiliationccn3,
+                      hospitalaffiliationccn4, hospitalaffiliationccn5]) AS ccn
+  FROM provider_file WHERE npi <> '') WHERE ccn IN (SELECT providernumber FROM hospitals)),
+n AS (SELECT ccn, count(*) AS n FROM links GROUP BY 1)
+SELECT a.ccn AS hospital_a, b.ccn AS hospital_b, count(*) AS shared,
+       count(*) / CAST(any_value(na.n) + any_value(nb.n) - count(*) AS DOUBLE) AS overlap
+FROM links a JOIN links b ON a.npi = b.npi AND a.ccn < b.ccn
+JOIN n na ON na.ccn = a.ccn JOIN n nb ON nb.ccn = b.ccn GROUP BY 1, 2"""
+
+PROVIDER_DELIVERY_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS "column", {i} AS position,
+  (SELECT count(nullif({c}, '')) / nullif(CAST(count(*) AS DOUBLE), 0) FROM provider_file) AS filled_before,
+  (SELECT count(nullif({c}, '')) / nullif(CAST(count(*) AS DOUBLE), 0) FROM provider_update) AS filled_after,
+  (SELECT count(DISTINCT nullif({c}, '')) FROM provider_file) AS distinct_before,
+  (SELECT count(DISTINCT nullif({c}, '')) FROM provider_update) AS distinct_after,
+  (SELECT count(*) FROM (SELECT {c} FROM provider_update WHERE {c} <> ''
+                         EXCEPT SELECT {c} FROM provider_file)) AS new_values"""
+    for i, c in enumerate(schemas.PROVIDER_RAW_NAMES, 1))

@@ -20,6 +20,12 @@ LOOKUP_REQUESTS = T.StructType([
     T.StructField("path", T.StringType(), True),
 ])
 
+ZIP_LOCATION = T.StructType([
+    T.StructField("zipcode", T.StringType(), True),
+    T.StructField("x", T.DoubleType(), True),
+    T.StructField("y", T.DoubleType(), True),
+])
+
 
 def delivery_path(source_dir: str, table: str) -> str:
     """Path of delivery ``table`` (for example ``census_file``) in ``source_dir``."""
@@ -71,6 +77,6 @@ def read_delivery(spark: SparkSession, source_dir: str, table: str) -> DataFrame
         "census_file": schemas.CENSUS_RAW, "census_update": schemas.CENSUS_RAW,
         "hospital_file": schemas.HOSPITALS_RAW, "hospital_update": schemas.HOSPITALS_RAW,
         "provider_file": schemas.PROVIDERS_RAW, "provider_update": schemas.PROVIDERS_RAW,
-        "lookup_requests": LOOKUP_REQUESTS,
+        "lookup_requests": LOOKUP_REQUESTS, "zip_location": ZIP_LOCATION,
     }
     return read_layout(spark, delivery_path(source_dir, table), layouts[table])

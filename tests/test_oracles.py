@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import pytest
 
-from care_density.plans import access, loads, quality, reports, requests, steps, updates
+from care_density.plans import access, loads, quality, reach, reports, requests, steps, updates
 from tests.compare import assert_same
 
 CASES = {
+    "doctors_within_reach": (reach.doctors_within_reach_job, reach.DOCTORS_WITHIN_REACH_SQL),
+    "hospitals_sharing_providers": (quality.hospitals_sharing_providers_job,
+                                    quality.HOSPITALS_SHARING_PROVIDERS_SQL),
+    "provider_delivery_profile": (quality.provider_delivery_profile_job,
+                                  quality.PROVIDER_DELIVERY_PROFILE_SQL),
     "load_census": (loads.load_census_job, loads.LOADED_CENSUS_SQL),
     "load_hospitals": (loads.load_hospitals_job, loads.LOADED_HOSPITALS_SQL),
     "load_providers": (loads.load_providers_job, loads.LOADED_PROVIDERS_SQL),

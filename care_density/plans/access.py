@@ -17,6 +17,7 @@ from care_density.operators.nearest import nearest_target
 from care_density.operators.ranking import global_row_number, top_n
 from care_density.plans.loads import (PROVIDER_ORDER_SQL, PROVIDER_VALID_SQL, clean_census,
                                       clean_hospitals, clean_providers)
+from care_density.plans.quality import affiliation_counts
 from care_density.plans.reports import (REPORTS_SQL_BASE, doctors_by_zip, pop_doctor_ratio,
                                         taxonomy_count)
 from care_density.sources.deliveries import read_delivery
@@ -174,11 +175,7 @@ def credential_mix_by_zip(providers: DataFrame) -> DataFrame:
 
 def affiliated_providers_per_hospital(hospitals: DataFrame, provider_raw: DataFrame) -> DataFrame:
     """Distinct providers naming each loaded hospital among their affiliations."""
-    links = (provider_raw.where(F.col("npi").isNotNull() & (F.col("npi") != ""))
-             .select("npi", F.explode(F.array(*schemas.AFFILIATION_COLUMNS)).alias("providernumber"))
-             .where(F.col("providernumber").isNotNull())
-             .distinct())
-    counts = links.groupBy("providernumber").agg(F.count(F.lit(1)).alias("affiliated"))
+    counts = affiliation_counts(provider_raw)
     return (hospitals.select("providernumber", "hospitalname", "numberofdoctors")
             .join(counts, "providernumber", "left")
             .withColumn("affiliated", F.coalesce("affiliated", F.lit(0)))

@@ -23,7 +23,7 @@ from care_density.functions.requests import (SPECIALTY_ROUTES, ZIP_ROUTES, perce
 from care_density.operators.lookups import bulk_lookup
 from care_density.operators.ranking import top_n
 from care_density.plans.loads import clean_census, clean_hospitals, clean_providers
-from care_density.plans.reports import (REPORTS_SQL_BASE, pop_doctor_ratio,
+from care_density.plans.reports import (REPORTS_SQL_BASE, doctors_by_zip, pop_doctor_ratio,
                                         pop_doctor_ratio_hospital,
                                         provider_zip, taxonomy_count, taxonomy_count_hospital)
 from care_density.sources.deliveries import read_delivery
@@ -58,24 +58,23 @@ class Reports:
         self.r2 = pop_doctor_ratio_hospital(census, hospitals)
         self.r3 = taxonomy_count(census, providers)
         self.r4 = taxonomy_count_hospital(census, hospitals, providers, counts=self.r3)
+        self.hospitals_by_zip = (doctors_by_zip(hospitals).select("zipcode", "numberofhospitals")
+                                 .join(census.select("zipcode"), "zipcode", "left_semi"))
 
     def answer_index(self) -> DataFrame:
         """(route, zipcode, spec_key, rows_found): how many rows each key gets.
 
         One row per key that finds anything; a key absent here is a miss."""
-        one = F.lit(1).cast("bigint")
-        return (self.r1.select(F.lit("1a").alias("route"), "zipcode",
-                               F.lit("").alias("spec_key"), one.alias("rows_found"))
-                .unionByName(self.r2.groupBy("zipcode").agg(F.count(F.lit(1)).alias("rows_found"))
-                             .select(F.lit("1b").alias("route"), "zipcode",
-                                     F.lit("").alias("spec_key"), "rows_found"))
-                .unionByName(self.r3.select(F.lit("2a").alias("route"), "zipcode",
-                                            F.col("taxonomycode1").alias("spec_key"),
-                                            one.alias("rows_found")))
-                .unionByName(self.r4.groupBy("zipcode", "taxonomycode1")
-                             .agg(F.count(F.lit(1)).alias("rows_found"))
-                             .select(F.lit("2b").alias("route"), "zipcode",
-                                     F.col("taxonomycode1").alias("spec_key"), "rows_found")))
+        one = F.lit(1).cast("bigint").alias("rows_found")
+        # A ZIP's hospitals each give a row, so counting them once is enough.
+        hospitals = self.hospitals_by_zip.withColumnRenamed("numberofhospitals", "rows_found")
+        specialty = F.col("taxonomycode1").alias("spec_key")
+        no_specialty = F.lit("").alias("spec_key")
+        return (self.r1.select(F.lit("1a").alias("route"), "zipcode", no_specialty, one)
+                .unionByName(hospitals.select(F.lit("1b").alias("route"), "zipcode", no_specialty, "rows_found"))
+                .unionByName(self.r3.select(F.lit("2a").alias("route"), "zipcode", specialty, one))
+                .unionByName(self.r3.join(hospitals, "zipcode").select(
+                    F.lit("2b").alias("route"), "zipcode", specialty, "rows_found")))
 
 
 def _requests(spark: SparkSession, source_dir: str) -> DataFrame:

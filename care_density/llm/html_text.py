@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 MIN_PAGES = 5        # pages a host needs before repeated text counts as template
 SPANNED = 0.9        # share of the host's pages that a template class is on
+SENTENCE = 60        # characters of a block that is more than a label
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|$)"
@@ -37,6 +38,8 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              " s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that end an open paragraph, and elements that only their like closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+# Elements that stand inside a slot and don't divide it.
+PARAGRAPHS = SELF_CLOSING | set("h1 h2 h3 h4 h5 h6 ul ol dl table tbody blockquote pre figure hr br img".split())
 ASIDE = set("nav header footer aside form button select dialog menu head".split())
 # Words in class, id and role values that mark what isn't the article.
 ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav"
@@ -115,15 +118,13 @@ def templates(pages: DataFrame) -> DataFrame:
 
     Only classes that span the host's pages are valid.  They are nested by
     place: a piece of text belongs to the template if the tag around it does.
-    So a template is never larger than a page.  Text inside an article is
-    content even where all pages repeat it."""
+    So a template is never larger than a page."""
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
             rows = []
             for host, page, content in zip(*(batch[c].to_pylist() for c in ("_host", "_page", "_html"))):
-                found = Counter((place, text) for place, text, in_article, _ in blocks(content or "")
-                                if not (text and in_article))
+                found = Counter((place, text) for place, text, *_ in blocks(content or ""))
                 rows += [(host, page, token_hash(*t), token_hash(t[0], ""), n) for t, n in found.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
@@ -144,11 +145,28 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The text in the slots of a page that hold its article, a block a line."""
-    slots = [(text, in_article) for place, text, in_article, off in blocks(page)
-             if text and not off and (in_article or token_hash(place, text) not in template)]
-    marked = any(in_article for _, in_article in slots)
-    return "\n".join(text for text, in_article in slots if in_article or not marked)
+    """The text in the slots of a page that hold its article, a block a line.
+
+    Tags and text of the template divide the page into slots.  All slots count
+    unless an ``article`` or ``main`` holds most of the text; then slots outside
+    it need a sentence to count."""
+    slots: list[tuple[bool, list[str]]] = []
+    ended = True
+    for place, text, in_article, off in blocks(page):
+        known = token_hash(place, text) in template
+        if text and not off and not known:
+            if ended or slots[-1][0] != in_article:
+                slots.append((in_article, []))
+            slots[-1][1].append(text)
+            ended = False
+        elif text or known and place.rpartition("/")[2] not in PARAGRAPHS:
+            ended = True
+    sizes = {True: 0, False: 0}
+    for in_article, texts in slots:
+        sizes[in_article] += sum(map(len, texts))
+    marked = sizes[True] >= sizes[False]
+    return "\n".join(text for in_article, texts in slots
+                     if in_article or not marked or max(map(len, texts)) >= SENTENCE for text in texts)
 
 
 def extract_text(df: DataFrame, url: str = "url", page: str = "html",

@@ -18,6 +18,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 MIN_PAGES = 5        # pages a host needs before repeated text counts as template
 SPANNED = 0.9        # share of the host's pages that a template class is on
+WRAPPED = 0.9        # share of a page's possible text that an element must hold to count despite its name
 SENTENCE = 60        # characters of a block that is more than a label
 
 TOKEN = re.compile(
@@ -41,7 +43,7 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 # Elements that stand inside a slot and don't divide it.
 PARAGRAPHS = SELF_CLOSING | set("h1 h2 h3 h4 h5 h6 ul ol dl table tbody blockquote pre figure hr br img".split())
 ASIDE = set("nav header footer aside form button select dialog menu head".split())
-# Words in class, id and role values that mark what isn't the article.
+# Words in class, id and role values of what often isn't the article.
 ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav"
                   " navbar navigation breadcrumb breadcrumbs sidebar footer header cookie cookies consent"
                   " notice notices alert newsletter subscribe signup share sharing social related recommended"
@@ -50,7 +52,7 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor spons
 
 
 def aside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
+    """Whether an element seems to hold something other than the article."""
     if name in ASIDE and not (in_article and name == "header"):
         return True
     if not attributes or name in ("html", "body", "article", "main"):
@@ -59,17 +61,29 @@ def aside(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & ASIDE_NAMES)
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """(place, text, in an article, aside) of each block of text, and (place,
-    "", ...) for each opening tag.  Unclosed and cut-off tags are let pass."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+class Block(NamedTuple):
+    """A block of text, or an opening tag (without text), and what is around it."""
+
+    place: str
+    text: str
+    above: tuple[int, ...] | None   # marked elements around the article it is in; None outside articles
+    marks: tuple[int, ...]          # all marked elements around it, from the outermost
+
+
+def blocks(page: str) -> Iterator[Block]:
+    """The blocks of text and the opening tags in page order.  Marked elements
+    are those that seem to hold something other than the article, by number:
+    below 0 if their tag says so, above 0 if only a name does or they are a
+    form.  Unclosed and cut-off tags are let pass."""
+    stack: list[tuple[str, Block]] = [("", Block("", "", None, ()))]
     text: list[str] = []
+    number = 0
 
-    def block() -> Iterator[tuple[str, str, bool, bool]]:
+    def block() -> Iterator[Block]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            yield stack[-1][1], words, *stack[-1][2:]
+            yield stack[-1][1]._replace(text=words)
 
     for token in TOKEN.finditer(page):
         closing, name, attributes = token[2], token[3], token[4]
@@ -78,8 +92,8 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 text.append(token[0])
             continue
         name = name.lower()
-        boxed = name in INLINE and not aside(name, attributes, stack[-1][2])
-        if boxed:
+        in_article = stack[-1][1].above is not None
+        if name in INLINE and not aside(name, attributes, in_article):
             text.append(" " if name == "br" else "")
             continue
         yield from block()
@@ -92,16 +106,40 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             continue
         if name in SELF_CLOSING and stack[-1][0] == name or stack[-1][0] == "p":
             stack.pop()
-        _, place, in_article, off = stack[-1]
-        place = f"{place}/{name}"
-        off = off or aside(name, attributes, in_article)
-        in_article = in_article or name in ("article", "main")
-        yield place, "", in_article, off
+        place, _, above, marks = stack[-1][1]
+        if above is None and name in ("article", "main"):
+            above = marks
+        if aside(name, attributes, above is not None):
+            number += 1
+            marks += (-number if name in ASIDE and name != "form" else number,)
+        opened = Block(f"{place}/{name}", "", above, marks)
+        yield opened
         if name not in VOID and not attributes.rstrip().endswith("/"):
-            stack.append((name, place, in_article, off))
+            stack.append((name, opened))
     yield from block()
 
 
+def wrappers(found: list[Block]) -> set[int]:
+    """The marked elements that hold the article after all: those around most
+    of the text in articles, if that is more than a teaser, and those marked by
+    name that hold nearly all text that could be the article."""
+    inside, under = Counter(), Counter()
+    for _, text, above, marks in found:
+        inside.update(dict.fromkeys(above or (), len(text)))
+        if all(mark > 0 for mark in marks):
+            under.update(dict.fromkeys(marks, len(text)))
+    articles = sum(len(b.text) for b in found if b.above is not None)
+    least = max(articles / 2, sum(len(b.text) for b in found) / 4)
+    overruled = {mark for mark, size in inside.items() if size > least}
+    for mark, size in under.most_common():   # the outermost of equal ones first
+        free = sum(len(b.text) for b in found if overruled.issuperset(b.marks))
+        if mark not in overruled:
+            if size < WRAPPED * (size + free):
+                break
+            overruled.add(mark)
+    return overruled
+
+
 def token_hash(place: str, text: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{place}\0{text}".encode(), digest_size=8).digest(),
                           "little", signed=True)
@@ -150,11 +188,13 @@ def main_text(page: str, template: set[int]) -> str:
     Tags and text of the template divide the page into slots.  All slots count
     unless an ``article`` or ``main`` holds most of the text; then slots outside
     it need a sentence to count."""
+    found = [(block, token_hash(block.place, block.text) in template) for block in blocks(page)]
+    overruled = wrappers([block for block, known in found if block.text and not known])
     slots: list[tuple[bool, list[str]]] = []
     ended = True
-    for place, text, in_article, off in blocks(page):
-        known = token_hash(place, text) in template
-        if text and not off and not known:
+    for (place, text, above, marks), known in found:
+        in_article = above is not None and overruled.issuperset(above)
+        if text and not known and overruled.issuperset(marks):
             if ended or slots[-1][0] != in_article:
                 slots.append((in_article, []))
             slots[-1][1].append(text)

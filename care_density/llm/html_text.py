@@ -156,22 +156,24 @@ def templates(pages: DataFrame) -> DataFrame:
 
     Only classes that span the host's pages are valid.  They are nested by
     place: a piece of text belongs to the template if the tag around it does.
-    So a template is never larger than a page."""
+    So a template is never larger than a page.  Copies of a page count once."""
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+        fields = pa.list_(pa.struct({"_token": pa.int64(), "_around": pa.int64(), "_count": pa.int64()}))
         for batch in batches:
-            rows = []
-            for host, page, content in zip(*(batch[c].to_pylist() for c in ("_host", "_page", "_html"))):
-                found = Counter((place, text) for place, text, *_ in blocks(content or ""))
-                rows += [(host, page, token_hash(*t), token_hash(t[0], ""), n) for t, n in found.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
-                ["_host", "_page", "_token", "_around", "_count"])
-
-    sizes = (pages.groupBy("_host").agg(F.count("*").alias("_pages"))
+            found = []
+            for content in batch["_html"]:
+                counts = Counter((place, text) for place, text, *_ in blocks(content.as_py()))
+                found.append([{"_token": token_hash(*t), "_around": token_hash(t[0], ""), "_count": n}
+                              for t, n in counts.items()])
+            yield pa.RecordBatch.from_arrays([batch["_host"], batch["_page"], pa.array(found, fields)],
+                                             ["_host", "_page", "_tokens"])
+
+    pages = pages.where("trim(_html) != ''")
+    sizes = (pages.select("_host", "_page").distinct().groupBy("_host").agg(F.count("*").alias("_pages"))
              .where(F.col("_pages") >= MIN_PAGES))
     tokens = (pages.select("_host", "_page", "_html").mapInArrow(
-        occurrences, "_host string, _page long, _token long, _around long, _count long")
+        occurrences, "_host string, _page long, _tokens array<struct<_token: long, _around: long, _count: long>>")
+        .dropDuplicates(["_host", "_page"]).select("_host", "_page", F.inline("_tokens"))
         .groupBy("_host", "_token", "_around")
         .agg(F.count("*").alias("_on"), F.bit_xor(F.xxhash64("_page", "_count")).alias("_vector")))
     classes = (tokens.join(sizes, "_host").where(F.col("_on") >= SPANNED * F.col("_pages"))
@@ -218,7 +220,7 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html",
     space, and blocks are joined by line breaks in page order.  Null and empty
     pages have an empty text; pages without a host are taken as one host."""
     columns = [c for c in df.columns if c != into]
-    hosted = df.withColumns({"_host": host_of(F.col(url)), "_page": F.xxhash64(url, page)})
+    hosted = df.withColumns({"_host": host_of(F.col(url)), "_page": F.xxhash64(page)})
     learned = templates(hosted.select("_host", "_page", F.col(page).alias("_html")))
 
     @F.arrow_udf("string")

@@ -3,9 +3,9 @@
 Pages of one host share a template.  A page is a sequence of tokens: tags with
 their place in the tree, and pieces of text.  A token's occurrence vector says
 how often it stands on each page of the host; tokens with equal vectors form
-an equivalence class.  Classes that span the host's pages are nested by their
-place into the template, and the text between template tokens fills its slots.
-The slots that hold the article are the page's main text.
+an equivalence class.  Classes that span the host's pages are its template;
+classes on a part of them are the layouts nested in it.  The text between these
+tokens fills the slots, and those that hold the article are the page's main text.
 
 Vectors are never built: the exclusive or of the hashes of all (page, count) is
 equal for equal vectors and merges by aggregation, so a host may hold any share of the pages.
@@ -24,8 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MIN_PAGES = 5        # pages a host needs before repeated text counts as template
+MIN_PAGES = 5        # pages that a class of a template or layout is on; fewer if they are all of the host
 SPANNED = 0.9        # share of the host's pages that a template class is on
+LAYOUT_PAGES = 0.4   # share of the host's pages from which on a single token makes a layout
+LAYOUT_TOKENS = 3    # tokens that a class on fewer pages must have
+COPIED = 0.75        # share of a page's text from which on it isn't layout but a story told again
 WRAPPED = 0.9        # share of a page's possible text that an element must hold to count despite its name
 SENTENCE = 60        # characters of a block that is more than a label
 
@@ -152,45 +155,56 @@ def host_of(url: Column) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(_host, _template): hashes of the tokens in the template of each host.
+    """(_host, _template, _layouts): hashes of the tokens of each host's classes.
 
-    Only classes that span the host's pages are valid.  They are nested by
-    place: a piece of text belongs to the template if the tag around it does.
-    So a template is never larger than a page.  Copies of a page count once."""
+    A class on nearly all pages is template.  One on a part of the pages is of a
+    layout if it has several tokens or is on many pages.  All tokens
+    of a class are on the same pages, so a page has those of its own layout only.
+    Of tags, only those that are equally often on each of their pages count: the
+    others are part of what fills the slots.  Copies of a page count once."""
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = pa.list_(pa.struct({"_token": pa.int64(), "_around": pa.int64(), "_count": pa.int64()}))
+        fields = pa.list_(pa.struct({"_token": pa.int64(), "_tag": pa.bool_(), "_count": pa.int64()}))
         for batch in batches:
             found = []
             for content in batch["_html"]:
                 counts = Counter((place, text) for place, text, *_ in blocks(content.as_py()))
-                found.append([{"_token": token_hash(*t), "_around": token_hash(t[0], ""), "_count": n}
+                found.append([{"_token": token_hash(*t), "_tag": not t[1], "_count": n}
                               for t, n in counts.items()])
             yield pa.RecordBatch.from_arrays([batch["_host"], batch["_page"], pa.array(found, fields)],
                                              ["_host", "_page", "_tokens"])
 
     pages = pages.where("trim(_html) != ''")
-    sizes = (pages.select("_host", "_page").distinct().groupBy("_host").agg(F.count("*").alias("_pages"))
-             .where(F.col("_pages") >= MIN_PAGES))
+    sizes = pages.select("_host", "_page").distinct().groupBy("_host").agg(F.count("*").alias("_pages"))
     tokens = (pages.select("_host", "_page", "_html").mapInArrow(
-        occurrences, "_host string, _page long, _tokens array<struct<_token: long, _around: long, _count: long>>")
+        occurrences, "_host string, _page long, _tokens array<struct<_token: long, _tag: boolean, _count: long>>")
         .dropDuplicates(["_host", "_page"]).select("_host", "_page", F.inline("_tokens"))
-        .groupBy("_host", "_token", "_around")
-        .agg(F.count("*").alias("_on"), F.bit_xor(F.xxhash64("_page", "_count")).alias("_vector")))
-    classes = (tokens.join(sizes, "_host").where(F.col("_on") >= SPANNED * F.col("_pages"))
-               .groupBy("_host", "_on", "_vector")
-               .agg(F.collect_list(F.struct("_token", "_around")).alias("_class")))
-    return (classes.groupBy("_host").agg(F.flatten(F.collect_list("_class")).alias("_all"))
-            .select("_host", F.filter("_all", lambda t: F.array_contains("_all._token", t["_around"]))
-                    .getField("_token").alias("_template")))
-
-
-def main_text(page: str, template: set[int]) -> str:
+        .groupBy("_host", "_token", "_tag")
+        .agg(F.count("*").alias("_on"), F.bit_xor(F.xxhash64("_page", "_count")).alias("_vector"),
+             F.min("_count").alias("_least"), F.max("_count").alias("_most"))
+        .where("_on > 1 and (not _tag or _least = _most)"))
+    spans = F.col("_on") >= SPANNED * F.col("_pages")
+    often = F.col("_on") >= MIN_PAGES
+    classes = (tokens.groupBy("_host", "_on", "_vector").agg(F.collect_list("_token").alias("_class"))
+               .join(sizes, "_host")
+               .where(spans | often & ((F.size("_class") >= LAYOUT_TOKENS) | (F.col("_on") >= LAYOUT_PAGES * F.col("_pages")))))
+    return classes.groupBy("_host").agg(
+        F.flatten(F.collect_list(F.when(spans & often, F.col("_class")))).alias("_template"),
+        F.flatten(F.collect_list(F.when(~(spans & often), F.col("_class")))).alias("_layouts"))
+
+
+def main_text(page: str, template: set[int], layouts: set[int] = frozenset()) -> str:
     """The text in the slots of a page that hold its article, a block a line.
 
     Tags and text of the template divide the page into slots.  All slots count
     unless an ``article`` or ``main`` holds most of the text; then slots outside
-    it need a sentence to count."""
-    found = [(block, token_hash(block.place, block.text) in template) for block in blocks(page)]
+    it need a sentence to count.  Outside articles, text of ``layouts`` is template,
+    too, unless it is nearly all that the page says."""
+    hashed = [(block, token_hash(block.place, block.text)) for block in blocks(page)]
+    said = [(len(block.text), block.above is None and token in layouts) for block, token in hashed
+            if token not in template and all(mark > 0 for mark in block.marks)]
+    if sum(size for size, known in said if known) >= COPIED * sum(size for size, _ in said):
+        layouts = frozenset()
+    found = [(block, token in template or block.above is None and token in layouts) for block, token in hashed]
     overruled = wrappers([block for block, known in found if block.text and not known])
     slots: list[tuple[bool, list[str]]] = []
     ended = True
@@ -224,12 +238,12 @@ def extract_text(df: DataFrame, url: str = "url", page: str = "html",
     learned = templates(hosted.select("_host", "_page", F.col(page).alias("_html")))
 
     @F.arrow_udf("string")
-    def text_of(pages: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array([main_text(content.as_py() or "", set(template.as_py() or ()))
-                         for content, template in zip(pages, known)], pa.string())
+    def text_of(pages: pa.Array, *known: pa.Array) -> pa.Array:
+        return pa.array([main_text(content.as_py() or "", *(set(tokens.as_py() or ()) for tokens in sets))
+                         for content, *sets in zip(pages, *known)], pa.string())
 
     return (hosted.join(learned, "_host", "left")
-            .select(*columns, text_of(F.col(page), F.col("_template")).alias(into)))
+            .select(*columns, text_of(page, "_template", "_layouts").alias(into)))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from care_density.llm import bpe, line_dedup, mixing, near_dedup, quality
+from care_density.llm.storage import written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -30,10 +31,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_dedup.near_duplicates(docs.select("doc_id", "text"))
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may repeat.  It is
+    written down, so that it stays the same whenever the rows are read."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_dedup.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    kept = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
+    others = groups.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from care_density.llm import exact_dedup, line_dedup, near_dedup
+from care_density.llm import corpus, exact_dedup, line_dedup, near_dedup
 
 DOCS = "doc_id long, text string, source string, points int"
 
@@ -110,3 +110,11 @@ def test_links_between_documents_of_two_pivots_are_found():
     for _ in links:
         reached |= {n for link in links if reached & set(link) for n in link}
     assert reached == {0, 1, 2, 3}
+
+
+def test_one_row_of_near_duplicates_stays_where_ids_repeat(spark):
+    one, two = (" ".join(f"{word}{i}" for i in range(40)) for word in "ab")
+    rows = [(5, one), (5, one), (5, two), (3, one), (7, "alone"), (None, two), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(3, one), (5, two), (7, "alone"), (8, None), (8, None)]

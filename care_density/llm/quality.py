@@ -24,8 +24,8 @@ CHUNK = 256          # bytes that a chunk adds; it also sees WIDTH - STRIDE byte
 FILTERS = 32
 CHANNELS = 4         # learned numbers that stand for a byte
 SAMPLE_TEXTS = 4000  # labelled texts to learn from, at most
-SAMPLE_CHUNKS = 12   # evenly spread chunks of each, in training only
 GROUP_CHUNKS = 4096  # chunks scored at once
+POOLED_CHUNKS = 512  # chunks whose answers at all places are in memory at once
 ACCEPTED = 0.3       # texts from this probability on are good
 
 SEES = CHUNK + WIDTH - STRIDE
@@ -60,10 +60,15 @@ class ByteNetwork:
         return places.reshape(-1, WIDTH * CHANNELS)
 
     def pooled(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest answer in each chunk, and where it was."""
-        answers = self.windows(chunks) @ self.weights["filters"]
-        answers = answers.reshape(len(chunks), -1, FILTERS)
-        return np.maximum(answers.max(axis=1) + self.weights["offsets"], 0), answers
+        """Each filter's strongest answer in each chunk, and the place where it was."""
+        highest = np.empty((len(chunks), FILTERS), np.float32)
+        places = np.empty((len(chunks), FILTERS), np.int64)
+        for at in range(0, len(chunks), POOLED_CHUNKS):
+            own = slice(at, at + POOLED_CHUNKS)
+            answers = self.windows(chunks[own]) @ self.weights["filters"]
+            answers = answers.reshape(len(chunks[own]), -1, FILTERS)
+            highest[own], places[own] = answers.max(axis=1), answers.argmax(axis=1)
+        return np.maximum(highest + self.weights["offsets"], 0), places
 
     def probabilities(self, texts: Iterable[str]) -> Iterator[float]:
         """One probability per text, over all its chunks, in groups of bounded size."""
@@ -128,7 +133,7 @@ class ByteNetwork:
         sizes = np.array([len(s) for s in samples])
         starts = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(samples)), sizes)
-        pooled, answers = self.pooled(chunks)
+        pooled, place = self.pooled(chunks)
         tops = np.maximum.reduceat(pooled, starts)
         features = np.hstack([np.add.reduceat(pooled, starts) / sizes[:, None], tops,
                               np.ones((len(samples), 1), np.float32)])
@@ -138,7 +143,6 @@ class ByteNetwork:
         at_chunk = (back[owner, :FILTERS] / sizes[owner, None]
                     + back[owner, FILTERS:-1] * (pooled == tops[owner])) * (pooled > 0)
         # Only the place of the strongest answer passes the error on.
-        place = answers.argmax(axis=1)
         under = chunks[np.arange(len(chunks))[:, None, None],
                        place[:, :, None] * STRIDE + np.arange(WIDTH)]   # chunk, filter, byte
         seen = self.weights["channels"][under].reshape(len(chunks), FILTERS, -1)
@@ -164,20 +168,16 @@ def train(df: DataFrame, labels: DataFrame, label: str = "quality", id_column: s
               .groupBy(F.col(id_column).alias("_id")).agg(F.min(label).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(texts))
 
-    def spread_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for value in batch["text"]:
-                chunks = chunks_of(value.as_py() or "")
-                some = np.linspace(0, len(chunks) - 1, min(len(chunks), SAMPLE_CHUNKS)).astype(int)
-                kept.append(chunks[some].tobytes())
+            kept = [chunks_of(value.as_py() or "").tobytes() for value in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(kept, pa.binary())],
                                              ["id", "label", "chunks"])
 
     rows = (df.join(F.broadcast(sample), F.col(id_column) == F.col("_id"))   # ``texts`` rows at most
             .select(F.col("_id").cast("string").alias("id"), F.col("_label").cast("double").alias("label"),
                     F.col(text).alias("text"))
-            .mapInArrow(spread_chunks, "id string, label double, chunks binary").collect())
+            .mapInArrow(all_chunks, "id string, label double, chunks binary").collect())
     rows.sort(key=lambda row: (row["id"], row["chunks"]))
     network = ByteNetwork()
     targets = np.array([row["label"] for row in rows])

@@ -7,7 +7,7 @@ each join sees at most one row per ZIP on its right-hand side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from care_density import schemas
@@ -341,13 +341,12 @@ def hospital_catchment_ratio(census: DataFrame, providers_with_xy: DataFrame,
                                      F.col("numberofdoctors").cast("double"))))
 
 
-def specialty_travel_distance(census: DataFrame, providers_with_xy: DataFrame,
+def specialty_travel_distance(census: DataFrame, locations: DataFrame, providers_with_xy: DataFrame,
                               top: int = 10) -> DataFrame:
     """For each located census ZIP and each of the ``top`` most common
     primary specialties: the great-circle distance from the ZIP's location
-    (``zip_centroids``) to the nearest practice of that specialty, and its
-    provider (ties to the least NPI).  ZIPs without a located provider have
-    no location and no rows.
+    (zipcode, x, y in ``locations``) to the nearest practice of that specialty,
+    and its provider (ties to the least NPI).  ZIPs without a location have no rows.
 
     The leader list is a ``top``-row result; each located ZIP is paired with
     it by exploding a literal array, and the nearest search runs per
@@ -361,8 +360,8 @@ def specialty_travel_distance(census: DataFrame, providers_with_xy: DataFrame,
     practices = (practice_coordinates(providers_with_xy, carry=["taxonomycode1"])
                  .where(F.col("taxonomycode1").isin(*leaders))
                  .select(F.col("npi").alias("id"), "lon", "lat", "taxonomycode1"))
-    located = census.join(zip_centroids(providers_with_xy), "zipcode").select(
-        "zipcode", "pop", "lon", "lat",
+    located = census.join(locations, "zipcode").select(
+        "zipcode", "pop", F.col("x").alias("lon"), F.col("y").alias("lat"),
         F.explode(F.array(*[F.lit(v) for v in leaders])).alias("taxonomycode1"))
     return nearest_target(located, practices, by=["taxonomycode1"]).select(
         "zipcode", "taxonomycode1", "pop", F.col("nearest_id").alias("nearest_npi"), "distance_km")
@@ -421,13 +420,17 @@ def approx_distinct_providers_by_state(provider_raw: DataFrame) -> DataFrame:
                  F.approx_count_distinct("npi", 0.01).alias("npis")))
 
 
-def all_taxonomy_count(census: DataFrame, providers_with_codes: DataFrame) -> DataFrame:
-    """Providers per census ZIP and each distinct code among their seven."""
-    codes = F.array_distinct(F.filter(
+def specialty_codes() -> Column:
+    """The distinct codes among a provider's seven."""
+    return F.array_distinct(F.filter(
         F.array(*[F.when(F.col(c) != "", F.col(c)) for c in schemas.TAXONOMY_COLUMNS]),
         lambda v: v.isNotNull()))
+
+
+def all_taxonomy_count(census: DataFrame, providers_with_codes: DataFrame) -> DataFrame:
+    """Providers per census ZIP and each distinct code among their seven."""
     pairs = providers_with_codes.select(F.col(POSTAL).alias("zipcode"),
-                                        F.explode(codes).alias("taxonomy"))
+                                        F.explode(specialty_codes()).alias("taxonomy"))
     return (pairs.groupBy("zipcode", "taxonomy").agg(F.count(F.lit(1)).alias("providers"))
             .join(census.select("zipcode"), "zipcode", "left_semi"))
 
@@ -574,6 +577,7 @@ def hospital_catchment_ratio_job(spark, source_dir):
 def specialty_travel_distance_job(spark, source_dir):
     carry = ["businesspracticelocationx", "businesspracticelocationy"]
     return specialty_travel_distance(_load(spark, source_dir, "census_file"),
+                                     read_delivery(spark, source_dir, "zip_location"),
                                      _load(spark, source_dir, "provider_file", carry=carry))
 
 

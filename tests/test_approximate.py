@@ -202,7 +202,8 @@ def test_specialty_distances_match_a_brute_force_search(spark, odd_dir):
     carry = ["businesspracticelocationx", "businesspracticelocationy"]
     providers = loads.clean_providers(read_delivery(spark, odd_dir, "provider_file"), carry=carry)
     leaders = [r["taxonomycode1"] for r in access.top_specialties_overall(providers, 3).collect()]
-    centroids = {r["zipcode"]: (r["lon"], r["lat"]) for r in access.zip_centroids(providers).collect()}
+    locations = read_delivery(spark, odd_dir, "zip_location")
+    centroids = {r["zipcode"]: (r["x"], r["y"]) for r in locations.collect()}
     practices = access.practice_coordinates(providers, carry=["taxonomycode1"]).collect()
 
     def km(lon1, lat1, lon2, lat2):
@@ -222,7 +223,7 @@ def test_specialty_distances_match_a_brute_force_search(spark, odd_dir):
             if cands:
                 want[(r["zipcode"], s)] = min(cands)
     got = {(r["zipcode"], r["taxonomycode1"]): (r["distance_km"], r["nearest_npi"])
-           for r in access.specialty_travel_distance(census, providers, top=3).collect()}
+           for r in access.specialty_travel_distance(census, locations, providers, top=3).collect()}
     assert set(got) == set(want)
     for key, (d, npi) in want.items():
         assert abs(got[key][0] - d) <= 1e-6 and got[key][1] == npi

@@ -14,6 +14,8 @@ All of it is DataFrame expressions: no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,25 +39,60 @@ TEXT_COINCIDENCE = 0.065
 TEXT_CHANGES = 0.08
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of each number and all before it.
+
+    Each step adds what lies 1, 2, 4, ... places back, so the time grows
+    with n log n, where an array that grows number by number takes n squared."""
+    def summed(own: Column) -> Column:
+        steps = F.filter(F.array(*[F.lit(2 ** k) for k in range(31)]), lambda step: step < F.size(own))
+        return F.aggregate(steps, own, lambda sums, step: F.zip_with(
+            sums, F.slice(F.concat(F.array_repeat(F.lit(0), step), sums), 1, F.size(sums)),
+            lambda x, y: x + y))
+
+    return with_value(numbers, summed)
+
+
 def spans(text: Column, pattern: str, kind: str) -> Column:
     """Every match as (start, end, kind, found), in code points, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-    located = F.aggregate(
-        F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, gap: F.struct(
-            m.alias("found"), gap.alias("gap"))),
-        F.struct(F.lit(0).alias("end"), F.array().cast(
-            "array<struct<start:int,end:int,kind:string,found:string>>").alias("all")),
-        lambda done, m: F.struct(
-            (done["end"] + m["gap"] + F.length(m["found"])).alias("end"),
-            F.concat(done["all"], F.array(F.struct(
-                (done["end"] + m["gap"]).alias("start"),
-                (done["end"] + m["gap"] + F.length(m["found"])).alias("end"),
-                F.lit(kind).alias("kind"), m["found"].alias("found")))).alias("all")))["all"]
+    sizes = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.size(found)),
+                       lambda m, gap: F.length(gap) + F.length(m))
+    located = F.zip_with(found, running_totals(sizes), lambda m, end: F.struct(
+        (end - F.length(m)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), m.alias("found")))
     none = F.array().cast("array<struct<start:int,end:int,kind:string,found:string>>")
     return F.when(text.rlike(pattern), located).otherwise(none)
 
 
+def apart(tokens: Column, others: Column) -> Column:
+    """The tokens that no span of ``others`` overlaps.
+
+    A token is free when as many spans begin before its end as end by its start.
+    Both are counted along one sorted list of all ends and beginnings."""
+    def events(own: Column, *kinds: tuple[str, int, int, int]) -> Column:
+        return F.flatten(F.transform(own, lambda s: F.array(*[F.struct(
+            s[at].alias("at"), F.lit(order).alias("order"), F.lit(begun).alias("begun"),
+            F.lit(ended).alias("ended")) for at, order, begun, ended in kinds])))
+
+    # At one place, spans end before a token begins, and tokens end before spans begin.
+    listed = F.array_sort(F.concat(events(tokens, ("start", 1, 0, 0), ("end", 2, 0, 0)),
+                                   events(others, ("start", 3, 1, 0), ("end", 0, 0, 1))))
+
+    def at_tokens(sorted_: Column) -> Column:
+        counted = F.arrays_zip(sorted_["order"].alias("order"), running_totals(sorted_["begun"]).alias("begun"),
+                               running_totals(sorted_["ended"]).alias("ended"))
+        return F.filter(counted, lambda e: e["order"].isin(1, 2))
+
+    free = with_value(with_value(listed, at_tokens), lambda seen: F.filter(
+        tokens, lambda t, i: seen[2 * i + 1]["begun"] == seen[2 * i]["ended"]))
+    return F.when((F.size(tokens) == 0) | (F.size(others) == 0), tokens).otherwise(free)
+
+
 def normal_tail(z: Column) -> Column:
     """P(Z >= z) of the standard normal distribution, by a logistic curve."""
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.070566 * F.pow(z, F.lit(3)))))
@@ -63,13 +100,23 @@ def normal_tail(z: Column) -> Column:
 
 def word_like_p(token: Column) -> Column:
     """How likely word-like text looks as random as ``token`` does (small for keys)."""
-    bare = F.rtrim(token, F.lit("="))
-    n = F.length(bare).cast("double")
+    def with_codes(bare: Column) -> Column:
+        codes = F.transform(F.split(bare, ""), lambda c: F.ascii(c).cast("double"))
+        return F.struct(bare.alias("bare"), F.length(bare).cast("double").alias("n"), codes.alias("codes"))
+
+    def with_mean(t: Column) -> Column:
+        return F.struct(t["bare"].alias("bare"), t["n"].alias("n"), t["codes"].alias("codes"),
+                        (F.aggregate(t["codes"], F.lit(0.0), lambda total, x: total + x) / t["n"]).alias("mean"))
+
+    measured = with_value(with_value(F.rtrim(token, F.lit("=")), with_codes), with_mean)
+    return with_value(measured, lambda t: _word_like_p(t["bare"], t["n"], t["codes"], t["mean"]))
+
+
+def _word_like_p(bare: Column, n: Column, codes: Column, mean: Column) -> Column:
     size = (F.when(bare.rlike(r"^([0-9a-f]+|[0-9A-F]+)$"), 16)
             .when(bare.rlike(r"^([A-Z2-7]+|[a-z2-7]+)$"), 32).otherwise(64).cast("double"))
-    chars = F.split(bare, "")
     squares = F.aggregate(
-        F.array_distinct(chars), F.lit(0.0),
+        F.array_distinct(F.split(bare, "")), F.lit(0.0),
         lambda total, c: total + F.pow(n - F.length(F.replace(bare, c, F.lit(""))), F.lit(2)))
     # Chi-squared distance from equal use; word-like text lies n * excess further out.
     chi = size / n * squares - n
@@ -80,8 +127,6 @@ def word_like_p(token: Column) -> Column:
     changes = ((runs - 1) - (n - 1) * TEXT_CHANGES) / F.sqrt(
         (n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES))
     # Neighbouring codes: letters of one case lie close together, random ones do not.
-    codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, x: total + x) / n
     spread = F.aggregate(codes, F.lit(0.0), lambda total, x: total + F.pow(x - mean, F.lit(2)))
     lagged = F.aggregate(
         F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)),
@@ -130,8 +175,7 @@ def find_secrets(df: DataFrame, id_column: str = "doc_id", text: str = "text") -
     rows = df.select(F.col(id_column).alias("_id"), base.alias("_base"),
                      spans(body, TOKEN, "random").alias("_tokens"))
     tested = F.transform(
-        F.filter("_tokens", lambda t: ~F.exists(
-            "_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))),
+        apart(F.col("_tokens"), F.col("_base")),
         lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"),
                            length_class(t["found"]).alias("length"),
                            p_bin(word_like_p(t["found"])).alias("bin")))

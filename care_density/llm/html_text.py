@@ -30,21 +30,18 @@ LAYOUT_PAGES = 0.4   # share of the host's pages from which on a single token ma
 LAYOUT_TOKENS = 3    # tokens that a class on fewer pages must have
 COPIED = 0.75        # share of a page's text from which on it isn't layout but a story told again
 WRAPPED = 0.9        # share of a page's possible text that an element must hold to count despite its name
-SENTENCE = 60        # characters of a block that is more than a label
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[/!?a-zA-Z][^>]*(?:>|$)"
     r"|[^<]+|<", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q"
              " s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that end an open paragraph, and elements that only their like closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-# Elements that stand inside a slot and don't divide it.
-PARAGRAPHS = SELF_CLOSING | set("h1 h2 h3 h4 h5 h6 ul ol dl table tbody blockquote pre figure hr br img".split())
 ASIDE = set("nav header footer aside form button select dialog menu head".split())
 # Words in class, id and role values of what often isn't the article.
 ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner menu nav"
@@ -55,12 +52,14 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor spons
 
 
 def aside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element seems to hold something other than the article."""
+    """Whether an element seems to hold something other than the article.  In an
+    article an id is an anchor of one of its parts and says nothing."""
     if name in ASIDE and not (in_article and name == "header"):
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    words = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+    words = {w for kind, *value in NAMES.findall(attributes) if not (in_article and kind.lower() == "id")
+             for w in re.split(r"[^a-z]+", "".join(value).lower())}
     return bool(words & ASIDE_NAMES)
 
 
@@ -193,12 +192,11 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, template: set[int], layouts: set[int] = frozenset()) -> str:
-    """The text in the slots of a page that hold its article, a block a line.
+    """The text of a page that is its own, a block a line.
 
-    Tags and text of the template divide the page into slots.  All slots count
-    unless an ``article`` or ``main`` holds most of the text; then slots outside
-    it need a sentence to count.  Outside articles, text of ``layouts`` is template,
-    too, unless it is nearly all that the page says."""
+    What the template holds goes, and what stands in menus, forms and the like;
+    all other text stays, however short.  Outside articles, text of
+    ``layouts`` is template, too, unless it is nearly all that the page says."""
     hashed = [(block, token_hash(block.place, block.text)) for block in blocks(page)]
     said = [(len(block.text), block.above is None and token in layouts) for block, token in hashed
             if token not in template and all(mark > 0 for mark in block.marks)]
@@ -206,23 +204,8 @@ def main_text(page: str, template: set[int], layouts: set[int] = frozenset()) ->
         layouts = frozenset()
     found = [(block, token in template or block.above is None and token in layouts) for block, token in hashed]
     overruled = wrappers([block for block, known in found if block.text and not known])
-    slots: list[tuple[bool, list[str]]] = []
-    ended = True
-    for (place, text, above, marks), known in found:
-        in_article = above is not None and overruled.issuperset(above)
-        if text and not known and overruled.issuperset(marks):
-            if ended or slots[-1][0] != in_article:
-                slots.append((in_article, []))
-            slots[-1][1].append(text)
-            ended = False
-        elif text or known and place.rpartition("/")[2] not in PARAGRAPHS:
-            ended = True
-    sizes = {True: 0, False: 0}
-    for in_article, texts in slots:
-        sizes[in_article] += sum(map(len, texts))
-    marked = sizes[True] >= sizes[False]
-    return "\n".join(text for in_article, texts in slots
-                     if in_article or not marked or max(map(len, texts)) >= SENTENCE for text in texts)
+    return "\n".join(block.text for block, known in found
+                     if block.text and not known and overruled.issuperset(block.marks))
 
 
 def extract_text(df: DataFrame, url: str = "url", page: str = "html",

@@ -18,7 +18,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from care_density.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
@@ -169,3 +169,28 @@ def within_distance(points: DataFrame, centres: DataFrame, km: float) -> DataFra
     pairs = _cells(_with_unit(points), side).join(around, [f"c{a}" for a in _AXES])
     near = haversine_km(F.col("lon"), F.col("lat"), F.col("clon"), F.col("clat")) <= km
     return pairs.where(near).select(*points.columns, *centres.columns)
+
+
+def nearest_several(points: DataFrame, k: int, first_km: float = 40.0) -> DataFrame:
+    """(id, other, distance_km, place) of the ``k`` nearest other points of each
+    point (id, lon, lat), ties to the least id; all others where there are fewer.
+
+    Points that have ``k`` others within the first distance are settled; the
+    rest look three times as far, and so on around the sphere."""
+    work_root(points.sparkSession)
+    others = points.select(F.col("id").alias("other"), F.col("lon").alias("clon"), F.col("lat").alias("clat"))
+    distance = haversine_km(F.col("lon"), F.col("lat"), F.col("clon"), F.col("clat")).alias("distance_km")
+    order = Window.partitionBy("id").orderBy("distance_km", "other")
+    found, pending, km = None, points.select("id", "lon", "lat"), first_km
+    while True:
+        whole = km >= math.pi * EARTH_RADIUS_KM
+        near = (within_distance(pending, others, min(km, math.pi * EARTH_RADIUS_KM)).where("id != other")
+                .select("id", "other", distance).withColumn("place", F.row_number().over(order))
+                .where(F.col("place") <= k).checkpoint())
+        settled = near.where(F.col("place") == k).select("id")
+        ranked = near if whole else near.join(settled, "id", "left_semi")
+        found = ranked if found is None else found.unionByName(ranked)
+        pending = pending.join(settled, "id", "left_anti").checkpoint()
+        if whole or pending.isEmpty():
+            return found
+        km *= 3

@@ -13,6 +13,7 @@ before; replaying old deliveries in order gives the same table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,10 @@ def arrived_deliveries(files: DataFrame, landing_dir: str) -> list[list[str]]:
     """The files (path, modificationTime) of a batch by delivery, in order.
 
     Only file names reach the driver."""
-    folder = landing_dir.rstrip("/").rsplit("/", 1)[-1]
-    name = F.regexp_extract("path", rf"/\Q{folder}\E/([^/]+)", 1)
+    # Paths come with their file system in front, the landing folder perhaps without it.
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", landing_dir).rstrip("/")
+    above = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?" if folder.startswith("/") else "^.*?/"
+    name = F.regexp_extract("path", rf"{above}\Q{folder}\E/+([^/]+)", 1)
     rows = (files.groupBy(name.alias("name"))
             .agg(F.max("modificationTime").alias("arrived"), F.sort_array(F.collect_set("path")).alias("paths"))
             .orderBy("arrived", "name").collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from care_density import schemas
 from care_density.operators.parts import read_parts, replace_keys, write_parts
 from care_density.plans import changed_zips, updates
-from care_density.plans.changed_zips import REPORTS, TABLES, StoredReports
+from care_density.plans.changed_zips import TABLES, StoredReports
 from tests.compare import assert_same
 
 

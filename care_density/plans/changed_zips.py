@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from care_density import schemas
+from care_density.operators.keyed import upsert
 from care_density.operators.parts import hashed_part, read_parts, replace_keys, write_parts
 from care_density.plans.reports import (pop_doctor_ratio, pop_doctor_ratio_hospital, taxonomy_count,
                                         taxonomy_count_hospital)
@@ -75,24 +76,27 @@ class StoredReports:
         """Apply cleaned correction batches to the tables and bring the reports up to date.
 
         Returns a row for each report and ZIP that changed: report, zipcode,
-        rows_before, rows_after.  The touched ZIPs are written down
-        first.  If a run stops, repeating it with the same batches finishes the
-        tables; call ``refresh`` with the ZIPs of the stopped run for its reports."""
+        rows_before, rows_after.  The tables are replaced last, because the
+        touched ZIPs are found with them; so a run that stops can be
+        repeated with the same batches and leaves nothing out."""
         work_root(self.spark)
         batches = {name: batch.checkpoint() for name, batch in batches.items()}
-        touched = self.touched_zips(batches).checkpoint()
+        changes = self._refresh(self.touched_zips(batches).checkpoint(), batches)
         for name, batch in batches.items():
             key = schemas.KEYS[name]
             replace_keys(self.spark, f"{self.folder}/{name}", batch.select(key), batch,
                          hashed_part(key[0], self.parts))
-        return self.refresh(touched)
+        return changes
 
-    def refresh(self, zips: DataFrame) -> DataFrame:
-        """Compute the reports of ``zips`` anew and replace those that differ."""
+    def _refresh(self, zips: DataFrame, batches: dict[str, DataFrame]) -> DataFrame:
+        """Compute the reports of ``zips`` over the corrected tables and replace those that differ."""
         tables = {}
         for name in TABLES:
+            rows = self.table(name)
+            if name in batches:
+                rows = upsert(rows, batches[name], schemas.KEYS[name])
             own = zips.withColumnRenamed("zipcode", ZIP_COLUMN[name])
-            tables[name] = self.table(name).join(own, ZIP_COLUMN[name], "left_semi")
+            tables[name] = rows.join(own, ZIP_COLUMN[name], "left_semi")
         changes = []
         for name, rows in reports(**tables).items():
             after = rows.checkpoint()

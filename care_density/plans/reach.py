@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from care_density.functions.geo import haversine_km
+from care_density.operators.even_shares import spread_evenly
 from care_density.operators.nearest import within_distance
 from care_density.plans.loads import HOSPITALS_SQL_CTE, CENSUS_SQL_CTE, clean_census, clean_hospitals
 from care_density.session import work_root
@@ -78,6 +79,24 @@ def new_clinic_sites(census: DataFrame, locations: DataFrame, hospitals: DataFra
     return spark.createDataFrame(chosen, "site int, zipcode string, people bigint, unserved bigint")
 
 
+def even_hospital_load(census: DataFrame, locations: DataFrame, hospitals: DataFrame,
+                       km: float = REACH_KM) -> DataFrame:
+    """People per doctor at each located hospital with doctors when people choose the
+    least crowded hospital within ``km`` of their ZIP.
+
+    ZIPs without people, location or hospital in reach count nowhere; a hospital
+    that no ZIP reaches has no people."""
+    centres = hospital_centres(hospitals).where("numberofdoctors > 0")
+    links = within_distance(located_census(census, locations).where("pop > 0"), centres, km).select(
+        F.col("zipcode").alias("origin"), F.col("pop").alias("people"), F.col("providernumber").alias("place"),
+        F.col("numberofdoctors").alias("capacity"), F.col("clon").alias("lon"), F.col("clat").alias("lat"))
+    people = spread_evenly(links).groupBy("place").agg(F.sum("share").alias("_people"))
+    return (centres.join(people.withColumnRenamed("place", "providernumber"), "providernumber", "left")
+            .withColumn("people", F.coalesce("_people", F.lit(0.0)))
+            .select("providernumber", "numberofdoctors", "people",
+                    (F.col("people") / F.col("numberofdoctors")).alias("ratio")))
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -95,6 +114,10 @@ def new_clinic_sites_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return new_clinic_sites(*_inputs(spark, source_dir))
 
 
+def even_hospital_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return even_hospital_load(*_inputs(spark, source_dir))
+
+
 # ------------------------------------------ the same results in plain SQL (DuckDB)
 
 DOCTORS_WITHIN_REACH_SQL = f"""WITH {CENSUS_SQL_CTE}, {HOSPITALS_SQL_CTE},

@@ -15,6 +15,7 @@ from care_density.functions.cleaning import people_per_doctor
 from care_density.operators.components import connected_components
 from care_density.operators.keyed import keep_greatest
 from care_density.operators.nearest import nearest_neighbour
+from care_density.operators.networks import networks
 from care_density.plans.reports import REPORTS_SQL_BASE
 from care_density.plans.loads import (clean_census, clean_hospitals, clean_providers,
                                       narrow_providers, providers_valid, quarantine_providers)
@@ -177,6 +178,15 @@ def hospitals_sharing_providers(hospitals: DataFrame, provider_raw: DataFrame) -
                     (F.col("shared") / (F.col("_a") + F.col("_b") - F.col("shared"))).alias("overlap")))
 
 
+def hospital_networks(shared: DataFrame) -> DataFrame:
+    """The network of each hospital in ``shared`` (pairs of hospitals with providers in
+    common): its hospitals share many providers with each other and few with the rest."""
+    found = networks(shared.select(F.col("hospital_a").alias("a"), F.col("hospital_b").alias("b"),
+                                   F.col("shared").alias("weight")))
+    sizes = found.groupBy("network").agg(F.count("*").alias("hospitals"))
+    return found.join(sizes, "network").select(F.col("node").alias("providernumber"), "network", "hospitals")
+
+
 def provider_delivery_profile(before: DataFrame, after: DataFrame) -> DataFrame:
     """How full and how varied each column of a provider delivery is against the
     current file, and how many of its values are new: shifted, emptied or re-coded
@@ -386,6 +396,10 @@ def hospitals_sharing_providers_job(spark, source_dir):
                                        _raw(spark, source_dir, "provider_file"))
 
 
+def hospital_networks_job(spark, source_dir):
+    return hospital_networks(hospitals_sharing_providers_job(spark, source_dir))
+
+
 def provider_delivery_profile_job(spark, source_dir):
     return provider_delivery_profile(_raw(spark, source_dir, "provider_file"),
                                      _raw(spark, source_dir, "provider_update"))

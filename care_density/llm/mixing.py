@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from care_density.llm.storage import written
+
 
 def uniform(seed: int, *columns: str) -> Column:
     """A number in (0, 1) that depends on the columns and the seed."""
@@ -61,8 +63,10 @@ def mix(df: DataFrame, weights: dict[str, float] | None = None, total: int | Non
     that name is replaced).  Sources missing from ``weights`` weigh nothing;
     null is a source of its own, without a weight when weights are given.
     Rows that repeat an id are repeated alike."""
-    rates = repetition_rates(df, source, weights, total).withColumn(
-        "_table", poisson_table(F.col("_rate"))).drop("_rate")
+    # Written first, the one row of each source shows its real size, so that Spark can
+    # send it to the documents rather than shuffle them by source.
+    rates = written(repetition_rates(df, source, weights, total).withColumn(
+        "_table", poisson_table(F.col("_rate"))).drop("_rate"))
     draw = uniform(seed, id_column)
     counted = (df.join(rates, F.col(source).eqNullSafe(F.col("_source")))
                .withColumn("_count", F.size(F.filter("_table", lambda p: p < draw))))

@@ -40,6 +40,8 @@ SPACE_RUN = re.compile(r"\s ")
 CHUNK_CHARS = 2_000_000     # characters whose token ids are gathered at once
 LEARNED_CHARS = 8_000_000   # characters whose new pieces are merged together
 REMEMBERED_PIECES = 500_000
+CUT_PIECES = 50_000         # new pieces that are cut into words at once
+INDEXED_SYMBOLS = 1_000_000  # places whose pairs are looked up at once
 
 
 def byte_characters() -> dict[str, int]:
@@ -64,7 +66,7 @@ class PairMerger:
         to_byte = byte_characters()
         vocab = spec["model"]["vocab"]
         self.token_bytes = {i: bytes(to_byte[c] for c in token) for token, i in vocab.items()}
-        self.byte_id = np.full(256, -1, np.int64)   # bytes that UTF-8 never has end a word
+        self.byte_id = np.full(256, -1, np.int32)   # bytes that UTF-8 never has end a word
         for char, b in to_byte.items():
             if b < 0xFE:
                 self.byte_id[b] = vocab[char]
@@ -98,16 +100,17 @@ class PairMerger:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols, or -1."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.rank_keys, keys), len(self.rank_keys) - 1)
         return np.where((self.rank_keys[at] == keys) & (left >= 0), self.rank_order[at], -1)
 
     def merge(self, symbols: np.ndarray) -> np.ndarray:
         """Merge a sequence in which negative symbols end words.  The place of a
         symbol that joined the one before it holds -2 afterwards."""
-        symbols = np.append(symbols, -1)
-        following = np.arange(1, len(symbols) + 1)
-        before = np.arange(-1, len(symbols) - 1)
+        symbols = np.append(symbols, symbols.dtype.type(-1))
+        place = np.int32 if len(symbols) < 2**31 - 1 else np.int64
+        following = np.arange(1, len(symbols) + 1, dtype=place)
+        before = np.arange(-1, len(symbols) - 1, dtype=place)
         places: list[list[np.ndarray]] = [[] for _ in self.merges]
 
         def index(at: np.ndarray) -> None:
@@ -120,7 +123,8 @@ class PairMerger:
             for first, own in zip(rank[np.r_[0, cuts]] if len(rank) else (), np.split(at, cuts)):
                 places[first].append(own)
 
-        index(np.arange(len(symbols) - 1))
+        for first in range(0, len(symbols) - 1, INDEXED_SYMBOLS):
+            index(np.arange(first, min(first + INDEXED_SYMBOLS, len(symbols) - 1), dtype=place))
         for rank, (left, right, merged) in enumerate(self.merges.tolist()):
             if not places[rank]:
                 continue
@@ -145,8 +149,12 @@ class PairMerger:
         new = list(itertools.islice(self.pieces, first, None))
         if not new:
             return
-        words = WORD.findall(PIECE_END.join(new) + PIECE_END)
-        coded = np.frombuffer(WORD_END.join(words).encode("utf-8", "surrogateescape"), np.uint8)
+        coded = []
+        for start in range(0, len(new), CUT_PIECES):
+            some = [" " + piece if isinstance(piece, str) else piece[1] for piece in new[start:start + CUT_PIECES]]
+            words = WORD.findall(PIECE_END.join(some) + PIECE_END)
+            coded.append(WORD_END.join([*words, ""]).encode("utf-8", "surrogateescape"))
+        coded = np.frombuffer(b"".join(coded), np.uint8)
         symbols = self.merge(self.byte_id[coded])
         kept = symbols >= 0
         counts = np.diff(np.cumsum(kept)[coded == 0xFE], prepend=0)
@@ -154,13 +162,15 @@ class PairMerger:
         self.lengths = np.append(self.lengths, counts)
         self.tokens = np.append(self.tokens, symbols[kept].astype(np.uint32))
 
-    def cut(self, text: str) -> list[str]:
+    def cut(self, text: str) -> list:
         """Pieces whose words are those of ``text``: no word crosses a cut, as a
-        word has a space at its start only."""
+        word has a space at its start only.  The first piece is marked; the
+        others follow a space, which they leave out."""
         if SPACE_RUN.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + piece for piece in rest]]
+            return [("start", text)]
+        pieces = text.split(" ")
+        pieces[0] = ("start", pieces[0])
+        return pieces
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
@@ -178,7 +188,7 @@ class PairMerger:
             pieces = self.cut(parts[0])
             for mark, part in zip(parts[1::2], parts[2::2]):
                 pieces += [("added", mark), *self.cut(part)]
-            coded.append(np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces)))
+            coded.append(np.fromiter(map(self.pieces.__getitem__, pieces), np.int32, len(pieces)))
         self.learn(known)
         out, first = [], 0
         while first < len(texts):

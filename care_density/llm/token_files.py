@@ -35,7 +35,7 @@ from care_density.llm.bpe import PairMerger
 from care_density.llm.storage import new_folder
 
 SHARD_IDS = 4_000_000       # a shard ends with the document that reaches so many ids
-ENCODED_BYTES = 16_000_000  # text that is encoded together, unless one document has more
+ENCODED_BYTES = 8_000_000   # text that is encoded together, unless one document has more
 MARK = "IDS1"               # ends each file
 NO_KEY = -2**63             # stands for a null key
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -33,3 +34,18 @@ def test_empty_table_and_clashing_column(spark, tokenizer_file):
     df = spark.createDataFrame([("a b", 1)], "text string, token_ids int")
     assert bpe.encode(df, tokenizer_file).columns == ["text", "token_ids"]
     assert bpe.encode(df.where("false"), tokenizer_file).count() == 0
+
+
+def test_memory_for_each_merged_symbol_is_bounded(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        merger = bpe.PairMerger(file.read())
+    letters = np.random.default_rng(4).choice(np.frombuffer(b"etaoinshr", np.uint8), 3_000_000)
+    letters[::6] = 0xFF     # ends a word
+    symbols = merger.byte_id[letters]
+    tracemalloc.start()
+    try:
+        merger.merge(symbols)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 45 * len(symbols)

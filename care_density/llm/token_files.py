@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from care_density.llm.bpe import PairMerger
+from care_density.llm.encoding import TextEncoder
 from care_density.llm.storage import new_folder
 
 SHARD_IDS = 4_000_000       # a shard ends with the document that reaches so many ids
@@ -129,19 +129,19 @@ class Shard:
 # --- writing -------------------------------------------------------------
 
 @functools.lru_cache(maxsize=1)
-def _merger(tokenizer_json: str) -> PairMerger:
-    """One merger for each worker process."""
-    return PairMerger(tokenizer_json)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for each worker process."""
+    return TextEncoder(tokenizer_json)
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.Array]]:
     """Keys and texts of some documents at a time."""
     for batch in batches:
         sizes = np.cumsum(batch["size"].to_numpy())
         cuts = np.flatnonzero(np.diff(sizes // ENCODED_BYTES)) + 1
         for first, last in zip([0, *cuts], [*cuts, len(sizes)]):
             part = batch.slice(first, last - first)
-            yield part["key"].to_pylist(), part["text"].to_pylist()
+            yield part["key"].to_pylist(), part["text"]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column: str = "doc_id",
@@ -159,8 +159,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
         shared = spark.sparkContext.broadcast(file.read())
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = _merger(shared.value)
-        kind = np.dtype("<u2" if max(end_id, *merger.token_bytes) < 2**16 else "<u4")
+        encoder = _encoder(shared.value)
+        kind = np.dtype("<u2" if max(end_id, encoder.largest_id) < 2**16 else "<u4")
         end = np.array([end_id], kind)
         number = TaskContext.get().partitionId() << 32
         keys, coded, size = [], [], 0
@@ -172,12 +172,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
                                                "n_ids": [len(ids)], "content": [content]})
 
         for some, texts in _texts(batches):
-            for key, ids in zip(some, merger.encode(texts)):
+            encoded = encoder.encode(texts)
+            ids, ends = encoded.values.to_numpy().astype(kind), encoded.offsets.to_numpy()
+            for key, first, last in zip(some, ends, ends[1:]):
                 if size >= shard_ids and key != keys[-1]:
                     yield packed()
                     number, keys, coded, size = number + 1, [], [], 0
                 keys.append(key)
-                coded.append(np.append(np.frombuffer(ids, "<u4").astype(kind), end))
+                coded.append(np.append(ids[first:last], end))
                 size += len(coded[-1])
         if keys:
             yield packed()

duplicate_npis: shuffle a digest of each row, not the row

Symptom: finding repeated keys wrote 252 MB of shuffle for 0.06 GB of provider file, nearly all of it whole rows of 67 columns.
Evidence: only rows of repeated keys were meant to move, but the list of those keys is too large to broadcast, so the semi-join shuffled and sorted the whole table; the file was also read twice.
Fix: count rows and different rows of a key in one aggregation over the key and a SHA-256 of the row's text, with lengths and nulls in the digest so that only equal rows are equal. Numbers are compared as they are.
Effect: at 1 GB of input CPU 497 -> 373 s, shuffle 2.53 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.61 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 496 -> 235 MB; at 6 GB of input CPU 1237 -> 1238 s, shuffle 15.15 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.68 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 530 -> 403 MB; with hot keys, at 1 GB of input CPU 426 -> 373 s, shuffle 2.52 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.60 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 496 -> 235 MB.

@@ -7,8 +7,9 @@ hospital records that are one site under several numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from care_density import schemas
 from care_density.functions.cleaning import people_per_doctor
@@ -24,18 +25,27 @@ from care_density.sources.deliveries import read_delivery
 POSTAL = schemas.POSTAL
 
 
+def text_digest(columns: list[str]) -> Column:
+    """SHA-256 of the named text columns of a row, equal only where all of them are.
+
+    The lengths come first, with ``-`` for null, so that no two rows join to
+    the same text.  Nulls equal each other."""
+    lengths = F.array(*[F.octet_length(c) for c in columns]).cast("array<string>")
+    return F.unhex(F.sha2(F.concat_ws(":", F.array_join(lengths, ",", "-"), F.concat_ws("", *columns)), 256))
+
+
 def duplicate_keys(raw: DataFrame, key: str, compared: list[str]) -> DataFrame:
     """Keys on two or more raw rows: their row count and distinct ``compared``
     tuples (nulls equal).
 
-    Keys are counted first (combined map-side, so a key on a third of all
-    rows is reduced before the shuffle); only the rows of repeated keys then
-    move whole for the distinct count, not every row of the table."""
-    counts = (raw.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2))
-    repeated = raw.join(counts.select(key), key, "left_semi")
-    distinct = repeated.groupBy(key).agg(F.count_distinct(F.struct(*compared)).alias("_distinct"))
-    return counts.join(distinct, key)
+    Only the key and a digest of the row's text are shuffled, not the row.
+    Equal rows are counted together before the shuffle, and the different rows
+    of a key are dealt over all tasks, so a key on a third of all rows does no harm."""
+    text = [c for c in compared if raw.schema[c].dataType == T.StringType()]
+    values = [F.col(c) for c in compared if c not in text] + ([text_digest(text)] if text else [])
+    return (raw.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*values)).alias("_distinct"))
+            .where(F.col("rows") >= 2))
 
 
 def duplicate_hospital_numbers(raw: DataFrame) -> DataFrame:

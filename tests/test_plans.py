@@ -37,6 +37,12 @@ def test_counts_are_combined_before_the_shuffle(spark, sf001):
     assert "partial_count" in plan and "partial_max" in plan
 
 
+def test_duplicate_keys_do_not_shuffle_whole_rows(spark, sf001):
+    found = quality.duplicate_npis_job(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
 def test_zip_lookup_reaches_the_parquet_scan(spark, sf001):
     stored = reports.pop_doctor_ratio_job(spark, sf001)
     one = stored.where(F.col("zipcode") == "60319")

@@ -48,6 +48,18 @@ def test_keep_greatest_matches_python(spark, rows):
     assert got == sorted(v[1] for v in best.values())
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from(["", "1", "11", "-", ",", None]),
+                          st.sampled_from(["", "1", "11", "-", ",", None]),
+                          st.sampled_from([0.0, -0.0, 1.5, None])), max_size=40))
+def test_duplicate_keys_match_python(spark, rows):
+    """Values that move to another column, empty text and null all count as different."""
+    df = spark.createDataFrame(rows, "k string, x string, y string, z float")
+    got = {tuple(r) for r in quality.duplicate_keys(df, "k", ["k", "x", "y", "z"]).collect()}
+    of_key = {k: [r for r in rows if r[0] == k] for k in ("a", "b")}
+    assert got == {(k, len(found), len(set(found))) for k, found in of_key.items() if len(found) > 1}
+
+
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 5)), max_size=25),
        st.lists(st.tuples(st.integers(0, 12), st.integers(0, 5)), max_size=15))

lookup_providers_by_zip: shuffle providers once, not twice

Symptom: the query wrote 108 MB of shuffle for 0.09 GB of input.
Evidence: providers were shuffled whole by npi to keep one row of each (55 MB), then whole again by postal code (52 MB) to meet the requested ZIP codes, a list that Spark took to be as large as the request log.
Fix: broadcast the requested ZIP codes. Loaded postal codes have five characters at most, so longer requested texts, which match nothing, are left out first and the list stays at about 100,000 ZIP codes however large the tables are.
Effect: at 1 GB of input CPU 338 -> 335 s, shuffle 1.05 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 187 MB; at 6 GB of input CPU 1116 -> 1116 s, shuffle 6.33 -> 3.36 GB, spill 0.24 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 1 GB of input CPU 357 -> 314 s, shuffle 1.05 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 187 MB.

@@ -139,8 +139,11 @@ def lookup_specialty_hospitals_job(spark: SparkSession, source_dir: str) -> Data
 
 def lookup_providers_by_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     providers = clean_providers(read_delivery(spark, source_dir, "provider_file"))
-    keys = _raw_keys(spark, source_dir).where(F.col("route").isNotNull()).select("zipcode")
-    found = bulk_lookup(provider_zip(providers), keys, ["zipcode"])
+    # Postal codes are loaded with five characters at most.  So there are about 100,000 of them at
+    # any table size, and the providers need not be shuffled to meet the requested ones.
+    keys = (_raw_keys(spark, source_dir).where(F.col("route").isNotNull() & (F.length("zipcode") <= 5))
+            .select("zipcode"))
+    found = bulk_lookup(provider_zip(providers), F.broadcast(keys), ["zipcode"])
     return found.withColumnRenamed("zipcode", "businesspracticelocationpostalcode").select(
         *providers.columns)
 

@@ -5,8 +5,8 @@ the first digits of a ZIP code or a hash.  Replacing the rows of some keys
 rewrites the parts that these keys lie in and leaves all other files as they
 are (Spark's dynamic partition overwrite).
 
-Spark leaves a part alone when nothing is written to it, so a part that loses
-all its rows gets one row of nulls, which ``read_parts`` skips.
+Spark leaves a part alone when nothing is written to it, and a part may lose all
+its rows.  So a rewritten part also gets one row of nulls, which ``read_parts`` skips.
 """
 
 from __future__ import annotations
@@ -49,13 +49,12 @@ def replace_keys(spark: SparkSession, path: str, keys: DataFrame, rows: DataFram
     that stops in between can be repeated."""
     work_root(spark)
     keys = keys.distinct()
-    touched = keys.select(part.alias(PART)).distinct()
+    touched = keys.select(part.alias(PART)).distinct()   # never more than the parts of the table
     stored = _stored(spark, path, rows.schema)
     # Parts are found by the files' folders: others aren't read.
-    kept = (stored.join(touched, PART, "left_semi").join(keys, keys.columns, "left_anti")
+    kept = (stored.join(F.broadcast(touched), PART, "left_semi").join(keys, keys.columns, "left_anti")
             .dropna(subset=keys.columns).select(*rows.columns, PART))
-    new = kept.unionByName(rows.withColumn(PART, part))
-    emptied = touched.join(new.select(PART), PART, "left_anti")
-    content = new.unionByName(emptied, allowMissingColumns=True).repartition(PART).checkpoint()
+    content = (kept.unionByName(rows.withColumn(PART, part)).unionByName(touched, allowMissingColumns=True)
+               .repartition(PART).checkpoint())
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(path))

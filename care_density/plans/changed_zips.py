@@ -32,7 +32,8 @@ ZIP_COLUMN = {"census": "zipcode", "hospitals": "zipcode", "providers": schemas.
 
 
 def reports(census: DataFrame, hospitals: DataFrame, providers: DataFrame) -> dict[str, DataFrame]:
-    counts = taxonomy_count(census, providers)
+    """The four reports.  Two of them need the specialty counts, which are written down for both."""
+    counts = taxonomy_count(census, providers).checkpoint()
     return {"pop_doctor_ratio": pop_doctor_ratio(census, hospitals),
             "pop_doctor_ratio_hospital": pop_doctor_ratio_hospital(census, hospitals),
             "taxonomy_count": counts,
@@ -56,6 +57,7 @@ class StoredReports:
 
     def create(self, tables: dict[str, DataFrame]) -> None:
         """Store the first loads and their reports."""
+        work_root(self.spark)
         for name, rows in tables.items():
             write_parts(rows, f"{self.folder}/{name}", hashed_part(schemas.KEYS[name][0], self.parts))
         for name, rows in reports(*(self.table(table) for table in TABLES)).items():
@@ -98,12 +100,14 @@ class StoredReports:
             own = zips.withColumnRenamed("zipcode", ZIP_COLUMN[name])
             tables[name] = rows.join(own, ZIP_COLUMN[name], "left_semi")
         changes = []
+        # There are about 100,000 ZIP codes at any size of the tables.  So lists of them are broadcast,
+        # and the reports, which have many rows for each, aren't shuffled to meet them.
         for name, rows in reports(**tables).items():
-            after = rows.checkpoint()
-            before = self.report(name).join(zips, "zipcode", "left_semi")
+            after = rows if name == "taxonomy_count" else rows.checkpoint()
+            before = self.report(name).join(F.broadcast(zips), "zipcode", "left_semi")
             changed = changed_zips(before, after).checkpoint()
-            replace_keys(self.spark, f"{self.folder}/{name}", changed.select("zipcode"),
-                         after.join(changed, "zipcode", "left_semi"),
+            keys = F.broadcast(changed.select("zipcode"))
+            replace_keys(self.spark, f"{self.folder}/{name}", keys, after.join(keys, "zipcode", "left_semi"),
                          hashed_part("zipcode", self.parts))
             changes.append(changed.select(F.lit(name).alias("report"), "*"))
         return reduce(DataFrame.unionByName, changes)

@@ -62,3 +62,30 @@ def test_replaced_keys_and_emptied_parts(spark, tmp_path):
     replace_keys(spark, f"{tmp_path}/t", keys, new, part)
     found = read_parts(spark, f"{tmp_path}/t", rows.schema, ["k"]).collect()
     assert {tuple(r) for r in found} == {("a1", 10), ("a1", 11), ("a2", 2), ("c1", None)}
+
+
+def test_specialty_counts_are_computed_once(spark, sf001):
+    corrected = {name: updates.upserted(spark, sf001, name) for name in TABLES}
+    both = changed_zips.reports(**corrected)["taxonomy_count_hospital"]
+    assert schemas.POSTAL not in both._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_rows_are_shuffled_only_to_write_them(spark, tmp_path, monkeypatch):
+    """However many rows are stored, they stay where they are to meet a broadcast list of keys."""
+    rows = spark.createDataFrame([("a1", 1), ("a2", 2), ("b1", 3)], "k string, v int")
+    part = F.substring("k", 1, 1)
+    write_parts(rows, f"{tmp_path}/t", part)
+    plans, checkpoint = [], type(rows).checkpoint
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df)
+
+    monkeypatch.setattr(type(rows), "checkpoint", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        replace_keys(spark, f"{tmp_path}/t", F.broadcast(rows.where("v = 1").select("k")), rows.where("v = 4"), part)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0] and plans[0].count("FileScan parquet") == 1
+    assert {r["k"] for r in read_parts(spark, f"{tmp_path}/t", rows.schema, ["k"]).collect()} == {"a2", "b1"}
